@@ -31,3 +31,19 @@ def dashboard_document(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard_from_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.dashboard_from_exports(_lines(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+SOURCE_STATUS_SQL = r"""
+WITH files AS (
+  SELECT path, max(modified_at) AS modified_at,
+         regexp_extract(path, '^(.*)/(exports|sample)/', 1) AS site,
+         regexp_replace(regexp_extract(path, '([^/]+)\.csv$', 1), '_sample$', '') AS dataset,
+         regexp_matches(path, '/sample/[^/]+$') AS is_sample
+  FROM export_lines GROUP BY path
+)
+SELECT site, dataset, arg_max(path, (NOT is_sample, modified_at, path)) AS path,
+       arg_max(modified_at, (NOT is_sample, modified_at, path)) AS updated_at,
+       NOT max(NOT is_sample) AS using_fallback
+FROM files WHERE dataset IN ('throughput', 'by_wiki', 'by_project_family') GROUP BY site, dataset
+"""

@@ -124,3 +124,24 @@ def feed_to_topic(spark: SparkSession, tables_dir: str,
     topic's records (``offset`` is the source line id)."""
     out = _publish_feed(spark, tables_dir, "feed_to_topic", clock)
     return spark.read.parquet(out)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs
+# above whose result is fully determined by simple text rules.
+SSE_DATA_LINES_SQL = r"""
+WITH t AS (
+  SELECT line_id, regexp_replace(line, '^\s+|\s+$', '', 'g') AS s FROM feed_lines
+), p AS (
+  SELECT line_id, regexp_replace(substr(s, 6), '^\s+|\s+$', '', 'g') AS payload FROM t WHERE starts_with(s, 'data:')
+)
+SELECT line_id, payload FROM p
+WHERE payload <> '' AND payload <> '[DONE]' AND json_valid(payload) AND json_type(payload::JSON) = 'OBJECT'
+"""
+
+ISO_MILLIS_SQL = """
+SELECT line_id, strftime(received_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g') || 'Z' AS received_iso FROM feed_lines
+"""
+
+INGEST_LIMIT_SQL = SSE_DATA_LINES_SQL + """
+ORDER BY line_id LIMIT 1000
+"""

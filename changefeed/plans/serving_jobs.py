@@ -177,3 +177,98 @@ def export_dashboard_csvs(spark: SparkSession, tables_dir: str, stamp: str | Non
     return typed.select(
         "dataset", F.col("line_no").__sub__(1).cast("int").alias("row_no"), "window_start", "window_end", "name",
         "edit_count", "bot_edit_count", "batch_written_at")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs
+# above whose result is fully determined.
+ROW_COUNTS_SQL = """
+SELECT 'throughput_revisions' AS table_name, count(*)::BIGINT AS row_count FROM throughput_revisions
+UNION ALL SELECT 'wiki_revisions', count(*)::BIGINT FROM wiki_revisions
+UNION ALL SELECT 'family_revisions', count(*)::BIGINT FROM family_revisions
+"""
+
+SNAPSHOT_SCAN_SQL = """
+SELECT window_start, window_end, edit_count, bot_edit_count, batch_written_at FROM throughput_revisions
+"""
+
+CURRENT_VALUE_PER_KEY_SQL = """
+SELECT window_start, window_end, wiki, edit_count, batch_written_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start, wiki
+                               ORDER BY batch_written_at DESC, edit_count DESC, window_end DESC) AS rn
+  FROM wiki_revisions) WHERE rn = 1
+"""
+
+TOP_N_PER_WINDOW_SQL = """
+WITH cur AS (
+  SELECT window_start, wiki, edit_count FROM (
+    SELECT *, row_number() OVER (PARTITION BY window_start, wiki
+                                 ORDER BY batch_written_at DESC, edit_count DESC) AS rn
+    FROM wiki_revisions) WHERE rn = 1
+)
+SELECT window_start, rank, wiki, edit_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY edit_count DESC, wiki COLLATE "C" ASC)::INT AS rank
+  FROM cur) WHERE rank <= 10
+"""
+
+SNAPSHOT_APPEND_SQL = """
+SELECT DISTINCT dense_rank() OVER (ORDER BY batch_written_at)::BIGINT AS batch_id,
+       window_start, window_end, edit_count, bot_edit_count, batch_written_at
+FROM throughput_revisions
+"""
+
+BATCH_PREVIEW_SQL = """
+SELECT batch_written_at, position, window_start, wiki, edit_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_written_at
+                               ORDER BY window_start DESC, edit_count DESC, wiki COLLATE "C" ASC)::INT AS position
+  FROM wiki_revisions) WHERE position <= 10
+"""
+
+NEWEST_BATCH_ROWS_SQL = """
+SELECT window_start, window_end, wiki, edit_count, batch_written_at FROM wiki_revisions
+WHERE batch_written_at = (SELECT max(batch_written_at) FROM wiki_revisions)
+"""
+
+LATEST_THROUGHPUT_ROW_SQL = """
+SELECT window_start, window_end, edit_count, bot_edit_count, batch_written_at FROM throughput_revisions
+ORDER BY batch_written_at DESC, window_start ASC, edit_count DESC, bot_edit_count DESC LIMIT 1
+"""
+
+BOT_VS_HUMAN_SERIES_SQL = """
+SELECT window_start, window_end, edit_count, bot_edit_count,
+       greatest(edit_count - bot_edit_count, 0)::BIGINT AS human_edit_count,
+       CASE WHEN edit_count > 0 THEN floor((2000 * bot_edit_count + edit_count) / (2 * edit_count)) / 10.0
+            ELSE 0.0 END::DOUBLE AS bot_percentage
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start
+                               ORDER BY batch_written_at DESC, edit_count DESC, bot_edit_count DESC) AS rn
+  FROM throughput_revisions) WHERE rn = 1
+"""
+
+HUMAN_EDIT_COUNT_SQL = """
+SELECT window_start, batch_written_at,
+       greatest(edit_count - bot_edit_count, 0)::BIGINT AS human_edit_count,
+       CASE WHEN edit_count > 0 THEN floor((2000 * bot_edit_count + edit_count) / (2 * edit_count)) / 10.0
+            ELSE 0.0 END::DOUBLE AS bot_percentage
+FROM throughput_revisions
+"""
+
+TIME_LABELS_SQL = """
+SELECT window_start, batch_written_at,
+       coalesce(strftime(window_start AT TIME ZONE 'UTC', '%H:%M'), 'n/a') AS window_label,
+       coalesce(strftime(batch_written_at AT TIME ZONE 'UTC', '%H:%M:%S'), 'n/a') AS written_label
+FROM throughput_revisions
+"""
+
+CSV_LINE_SQL = """
+WITH t AS (
+  SELECT *,
+    strftime(window_start AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S')
+      || coalesce('.' || nullif(rtrim(lpad((epoch_us(window_start) % 1000000)::VARCHAR, 6, '0'), '0'), ''), '') AS ws,
+    strftime(window_end AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S')
+      || coalesce('.' || nullif(rtrim(lpad((epoch_us(window_end) % 1000000)::VARCHAR, 6, '0'), '0'), ''), '') AS we,
+    strftime(batch_written_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S')
+      || coalesce('.' || nullif(rtrim(lpad((epoch_us(batch_written_at) % 1000000)::VARCHAR, 6, '0'), '0'), ''), '') AS bw
+  FROM throughput_revisions
+)
+SELECT concat_ws(',', ws, we, coalesce(edit_count::VARCHAR, ''), coalesce(bot_edit_count::VARCHAR, ''), bw) AS line FROM t
+"""

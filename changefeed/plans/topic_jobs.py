@@ -113,3 +113,91 @@ def batch_stamp(spark: SparkSession, tables_dir: str,
                 written_at: str | datetime | None = config.REPLAY_CLOCK) -> DataFrame:
     """The throughput batch stamped with one write time for all rows."""
     return stamp_batch(metrics.throughput_by_window(accepted(spark, tables_dir)), written_at)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs
+# above whose result is fully determined.  Each builds on the same parse of
+# the topic: a value counts only if it is UTF-8 text holding a JSON object.
+TOPIC_PARSED_CTE = r"""
+WITH rec AS (
+  SELECT topic, "partition", "offset", TRY(decode(value)) AS s FROM topic_records
+), obj AS (
+  SELECT topic, "partition", "offset",
+         CASE WHEN json_valid(s) AND json_type(s::JSON) = 'OBJECT' THEN s::JSON END AS j
+  FROM rec
+), parsed AS (
+  SELECT topic, "partition", "offset", j,
+    CASE WHEN json_type(j, '$.event_time') = 'VARCHAR' THEN json_extract_string(j, '$.event_time') END AS event_time,
+    CASE WHEN json_type(j, '$.schema_version') IN ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT')
+         THEN json_extract_string(j, '$.schema_version') END AS schema_version,
+    CASE WHEN json_type(j, '$.wiki') IN ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT')
+         THEN json_extract_string(j, '$.wiki') END AS wiki,
+    CASE WHEN json_type(j, '$.bot') = 'BOOLEAN' THEN json_extract(j, '$.bot')::BOOLEAN END AS bot
+  FROM obj
+), timed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(event_time, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,3})?Z')
+         THEN TRY_CAST(event_time AS TIMESTAMPTZ) END AS event_ts
+  FROM parsed
+), accepted AS (
+  SELECT *, to_timestamp(floor(epoch_us(event_ts) / 300000000) * 300) AS window_start
+  FROM timed WHERE schema_version = '1.0' AND event_ts IS NOT NULL AND length(wiki) > 0
+)
+"""
+
+FILTER_SCHEMA_VERSION_SQL = TOPIC_PARSED_CTE + """
+SELECT topic, "partition", "offset", wiki FROM timed WHERE schema_version = '1.0'
+"""
+
+PARSE_EVENT_TIME_SQL = TOPIC_PARSED_CTE + """
+SELECT topic, "partition", "offset", event_time, event_ts FROM timed
+"""
+
+FILTER_EVENT_TIME_SQL = TOPIC_PARSED_CTE + """
+SELECT topic, "partition", "offset", event_ts FROM timed WHERE event_ts IS NOT NULL
+"""
+
+FILTER_WIKI_SQL = TOPIC_PARSED_CTE + """
+SELECT topic, "partition", "offset", wiki FROM timed WHERE length(wiki) > 0
+"""
+
+TUMBLING_WINDOW_SQL = TOPIC_PARSED_CTE + """
+SELECT topic, "partition", "offset", window_start, window_start + INTERVAL 5 MINUTE AS window_end FROM accepted
+"""
+
+THROUGHPUT_BY_WINDOW_SQL = TOPIC_PARSED_CTE + """
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end,
+       count(*)::BIGINT AS edit_count, count(*) FILTER (WHERE bot)::BIGINT AS bot_edit_count
+FROM accepted GROUP BY window_start
+"""
+
+COUNTS_BY_WIKI_SQL = TOPIC_PARSED_CTE + """
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, wiki, count(*)::BIGINT AS edit_count
+FROM accepted GROUP BY window_start, wiki
+"""
+
+ENRICHMENT_DEFAULTS_SQL = TOPIC_PARSED_CTE + """
+SELECT topic, "partition", "offset", wiki, 'Other' AS project_family, 'unknown' AS language, 'unknown' AS region
+FROM accepted a WHERE NOT EXISTS (SELECT 1 FROM wiki_lookup l WHERE l.wiki = a.wiki)
+"""
+
+LOOKUP_SCAN_SQL = """
+SELECT wiki, project_family, language, region FROM wiki_lookup
+"""
+
+REJECTED_MESSAGES_SQL = TOPIC_PARSED_CTE + """
+SELECT topic, "partition", "offset",
+  CASE WHEN j IS NULL THEN 'not_json'
+       WHEN schema_version IS DISTINCT FROM '1.0' THEN 'schema_version'
+       WHEN event_ts IS NULL THEN 'event_time'
+       ELSE 'wiki' END AS reason
+FROM timed
+WHERE NOT (j IS NOT NULL AND schema_version = '1.0' AND event_ts IS NOT NULL AND coalesce(length(wiki), 0) > 0)
+"""
+
+BATCH_STAMP_SQL = TOPIC_PARSED_CTE + """
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end,
+       count(*)::BIGINT AS edit_count, count(*) FILTER (WHERE bot)::BIGINT AS bot_edit_count,
+       TIMESTAMPTZ '2026-04-01 00:00:00+00' AS batch_written_at
+FROM accepted GROUP BY window_start
+"""
