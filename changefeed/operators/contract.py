@@ -1,9 +1,14 @@
 """Contract messages on the topic: parse, validate, reject.
 
 A topic record's value is UTF-8 JSON with the 13 contract fields.  It is
-parsed once with ``from_json`` and the fixed schema; Catalyst prunes the
-schema to the fields a query uses.  Type mismatches give null for that field
-only, and text that is not a JSON object gives all-null fields.
+parsed once with ``from_json`` and the fixed schema, pruned to the fields a
+job needs.  Type mismatches give null for that field only, and text that is
+not a JSON object gives all-null fields.
+
+The parsed message is unpacked with ``inline(array(...))``.  Filters on the
+unpacked columns cannot be pushed below that generator, so every record is
+parsed exactly once; with a plain projection Catalyst would copy the parse
+into each predicate that reads a field (five parses for the checks below).
 
 Accepted events are those the counting jobs keep: version ``1.0``, an event
 time in one of the two accepted forms, and a non-empty wiki.  The checks run
@@ -14,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changefeed import config
 from changefeed.functions.timetext import parse_event_time
@@ -28,15 +34,33 @@ def decoded_value(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def parse_contract(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Record identity plus the 13 contract fields as flat columns.
+# Fields the acceptance checks and the counts read.
+COUNTING_FIELDS = ["event_time", "schema_version", "wiki", "bot"]
+
+
+def contract_schema(fields: list[str] | None = None) -> T.StructType:
+    """The contract schema, or the part of it holding ``fields`` (wire order)."""
+    if fields is None:
+        return CONTRACT_SCHEMA
+    unknown = set(fields) - set(CONTRACT_FIELDS)
+    if unknown:
+        raise ValueError(f"not contract fields: {sorted(unknown)}")
+    return T.StructType([f for f in CONTRACT_SCHEMA.fields if f.name in fields])
+
+
+def parse_contract(records: DataFrame, keep: list[str] | None = None,
+                   fields: list[str] | None = None) -> DataFrame:
+    """Record identity plus the contract fields as flat columns.
 
     One row per record, unparsable ones included (all fields null); nothing
-    is filtered.  ``keep`` lists extra record columns to carry along.
+    is filtered.  ``keep`` lists extra record columns to carry along and
+    ``fields`` limits the parse to some contract fields (default all 13).
     """
     carry = RECORD_ID + [c for c in (keep or []) if c not in RECORD_ID]
-    msg = F.from_json(decoded_value(F.col("value")), CONTRACT_SCHEMA)
-    return records.select(*carry, msg.alias("m")).select(*carry, *[F.col("m." + f).alias(f) for f in CONTRACT_FIELDS])
+    schema = contract_schema(fields)
+    msg = F.from_json(decoded_value(F.col("value")), schema)
+    empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return records.select(*carry, F.inline(F.array(F.coalesce(msg, empty))))
 
 
 def with_event_ts(parsed: DataFrame) -> DataFrame:
@@ -67,9 +91,16 @@ def filter_wiki(parsed: DataFrame) -> DataFrame:
     return parsed.where(wiki_ok())
 
 
-def accepted_events(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Parsed records that pass all three checks, with ``event_ts``."""
-    return filter_wiki(filter_event_time(with_event_ts(filter_schema_version(parse_contract(records, keep)))))
+def accepted_events(records: DataFrame, keep: list[str] | None = None,
+                    fields: list[str] | None = None) -> DataFrame:
+    """Parsed records that pass all three checks, with ``event_ts``.
+
+    ``fields`` limits the parse (the checked fields are always included).
+    """
+    if fields is not None:
+        fields = sorted(set(fields) | {"event_time", "schema_version", "wiki"}, key=CONTRACT_FIELDS.index)
+    parsed = parse_contract(records, keep, fields)
+    return filter_wiki(filter_event_time(with_event_ts(filter_schema_version(parsed))))
 
 
 def rejected_messages(records: DataFrame) -> DataFrame:
@@ -79,7 +110,8 @@ def rejected_messages(records: DataFrame) -> DataFrame:
     second look at the text (``json_object_keys``, null unless the text is
     a JSON object) runs on the rejected minority, not on every record.
     """
-    parsed = parse_contract(records, keep=["value"]).withColumn("event_ts", parse_event_time(F.col("event_time")))
+    parsed = parse_contract(records, keep=["value"], fields=["event_time", "schema_version", "wiki"])
+    parsed = parsed.withColumn("event_ts", parse_event_time(F.col("event_time")))
     text = decoded_value(F.col("value"))
     not_object = F.col("schema_version").isNull() & F.json_object_keys(text).isNull()
     reason = (

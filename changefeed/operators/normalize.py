@@ -73,7 +73,9 @@ def contract_columns(v: Column, clock: Column) -> list[Column]:
 
 
 def with_raw_object(events: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Adds ``raw``, the payload parsed as a variant."""
+    """Adds ``raw``, the payload parsed as a variant, unless it is there already."""
+    if "raw" in events.columns:
+        return events
     return events.withColumn("raw", F.try_parse_json(F.col(payload_col)))
 
 

@@ -25,7 +25,7 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event lines with ``raw``, the payload parsed as a variant."""
-    return normalize.with_raw_object(data_lines(_lines(spark, tables_dir)))
+    return data_lines(_lines(spark, tables_dir), with_raw=True)
 
 
 def sse_data_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def sse_data_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_events(spark: SparkSession, tables_dir: str,
                      clock: str | datetime | None = config.REPLAY_CLOCK) -> DataFrame:
-    return normalize.normalize_events(data_lines(_lines(spark, tables_dir)), clock, keep=["line_id"])
+    return normalize.normalize_events(data_lines(_lines(spark, tables_dir), with_raw=True), clock, keep=["line_id"])
 
 
 def resolve_event_time(spark: SparkSession, tables_dir: str,
@@ -99,7 +99,7 @@ def ingest_limit(spark: SparkSession, tables_dir: str, n: int = config.INGEST_LI
 
 def _publish_feed(spark: SparkSession, tables_dir: str, job: str,
                   clock: str | datetime | None) -> str:
-    events = data_lines(_lines(spark, tables_dir), keep=["line_id", "received_at"])
+    events = data_lines(_lines(spark, tables_dir), keep=["line_id", "received_at"], with_raw=True)
     messages = normalize.normalize_events(events, clock, keep=["line_id", "received_at"])
     keyed = normalize.keyed_messages(messages, keep=["line_id", "received_at"]).withColumnRenamed(
         "received_at", "timestamp")

@@ -25,8 +25,9 @@ def _lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_lookup(spark, table_path(tables_dir, "wiki_lookup"))
 
 
-def accepted(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
-    return contract.accepted_events(_records(spark, tables_dir), keep)
+def accepted(spark: SparkSession, tables_dir: str, keep: list[str] | None = None,
+             fields: list[str] | None = contract.COUNTING_FIELDS) -> DataFrame:
+    return contract.accepted_events(_records(spark, tables_dir), keep, fields)
 
 
 def stream_source(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,21 +48,23 @@ def parse_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_schema_version(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return contract.filter_schema_version(contract.parse_contract(_records(spark, tables_dir))).select(*RECORD_ID, "wiki")
+    parsed = contract.parse_contract(_records(spark, tables_dir), fields=["schema_version", "wiki"])
+    return contract.filter_schema_version(parsed).select(*RECORD_ID, "wiki")
 
 
 def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return contract.with_event_ts(contract.parse_contract(_records(spark, tables_dir))).select(
-        *RECORD_ID, "event_time", "event_ts")
+    parsed = contract.parse_contract(_records(spark, tables_dir), fields=["event_time"])
+    return contract.with_event_ts(parsed).select(*RECORD_ID, "event_time", "event_ts")
 
 
 def filter_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = contract.with_event_ts(contract.parse_contract(_records(spark, tables_dir)))
+    parsed = contract.with_event_ts(contract.parse_contract(_records(spark, tables_dir), fields=["event_time"]))
     return contract.filter_event_time(parsed).select(*RECORD_ID, "event_ts")
 
 
 def filter_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return contract.filter_wiki(contract.parse_contract(_records(spark, tables_dir))).select(*RECORD_ID, "wiki")
+    parsed = contract.parse_contract(_records(spark, tables_dir), fields=["wiki"])
+    return contract.filter_wiki(parsed).select(*RECORD_ID, "wiki")
 
 
 def lookup_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

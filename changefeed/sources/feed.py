@@ -19,20 +19,26 @@ def read_feed_lines(spark, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def sse_data_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
+def sse_data_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None,
+                   with_raw: bool = False) -> DataFrame:
     """Payloads of event lines: ``line_id`` (or ``keep``) and ``payload``.
 
     A line counts when, stripped, it starts with ``data:``; the payload is the
     stripped rest.  Empty payloads, ``[DONE]``, invalid JSON and JSON that is
     not an object are dropped.  A payload that starts with ``{`` and parses
     is an object, so the check needs no second look at the parsed value.
+
+    With ``with_raw`` the parsed payload is kept as the variant column
+    ``raw``.  Payload and parse are produced by one generator so that the
+    filter cannot be pushed below it: each line is stripped and parsed once.
     """
     keep = keep if keep is not None else ["line_id"]
     text = ustrip(F.col(line_col))
     payload = ustrip(F.substring(text, 6, 1 << 30))
-    is_object = payload.startswith("{") & F.try_parse_json(payload).isNotNull()
-    return (
-        lines.where(text.startswith("data:"))
-        .select(*keep, payload.alias("payload"))
-        .where(is_object)
+    parsed = F.inline(F.array(F.struct(payload.alias("payload"), F.try_parse_json(payload).alias("raw"))))
+    out = (
+        lines.where(F.col(line_col).contains("data:"))
+        .select(*keep, text.startswith("data:").alias("_is_data"), parsed)
+        .where(F.col("_is_data") & F.col("payload").startswith("{") & F.col("raw").isNotNull())
     )
+    return out.select(*keep, "payload", "raw") if with_raw else out.select(*keep, "payload")

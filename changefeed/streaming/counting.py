@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefeed import config
-from changefeed.operators.contract import accepted_events
+from changefeed.operators.contract import COUNTING_FIELDS, accepted_events
 from changefeed.operators.enrich import enrich_lookup
 from changefeed.operators.metrics import counts_by_project_family, counts_by_wiki, throughput_by_window
 from changefeed.sources.sinks import append_revision_batch
@@ -48,7 +48,7 @@ def run_id_for(checkpoint: str) -> str:
 def watermarked_events(records: DataFrame, delay: str = config.WATERMARK_DELAY) -> DataFrame:
     """Accepted events behind the event-time watermark.  Validation comes
     first so that a malformed row can never move the watermark."""
-    return accepted_events(records).withWatermark("event_ts", delay)
+    return accepted_events(records, fields=COUNTING_FIELDS).withWatermark("event_ts", delay)
 
 
 def counting_aggregates(records: DataFrame, lookup: DataFrame | None, *,
