@@ -19,9 +19,17 @@ from changefeed import config
 _EDGE_SPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
 
 
+_SPACE_CHAR = r"(?U)^[\s\x{1C}-\x{1F}]$"
+
+
 def ustrip(text: Column) -> Column:
-    """Strip Unicode white space from both ends (``trim`` strips only spaces)."""
-    return F.regexp_replace(text, _EDGE_SPACE, "")
+    """Strip Unicode white space from both ends (``trim`` strips only spaces).
+
+    The regular expression runs only when the first or last character is
+    white space; most text has none, and then only two characters are read.
+    """
+    edges = F.substring(text, 1, 1).rlike(_SPACE_CHAR) | F.substring(text, -1, 1).rlike(_SPACE_CHAR)
+    return F.when(edges, F.regexp_replace(text, _EDGE_SPACE, "")).otherwise(text)
 
 
 def json_kind(value: Column) -> Column:

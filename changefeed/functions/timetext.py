@@ -82,7 +82,12 @@ def normalize_iso_text(dt_text: Column) -> Column:
     dropped, not applied); other text with a ``T`` gets ``Z`` appended.
     Anything else, and blank text, is null: the caller falls back to the clock.
     """
-    s = F.replace(ustrip(dt_text), F.lit(" "), F.lit("T"))
+    return iso_from_stripped(F.replace(ustrip(dt_text), F.lit(" "), F.lit("T")))
+
+
+def iso_from_stripped(s: Column) -> Column:
+    """The rules of ``normalize_iso_text`` for text already stripped and with
+    spaces turned into ``T``."""
     return (
         F.when(s == "", F.lit(None).cast("string"))
         .when(s.endswith("Z"), s)

@@ -24,52 +24,51 @@ from changefeed.functions.loose_json import (
     truthy_flag,
     ustrip,
 )
-from changefeed.functions.timetext import clock_column, epoch_to_iso, iso_millis, normalize_iso_text
+from changefeed.functions.timetext import clock_column, epoch_to_iso, iso_from_stripped, iso_millis, normalize_iso_text
 from changefeed.schemas import CONTRACT_FIELDS
 
 
+# Where each raw field lives in a change object.
+RAW_PATHS = {
+    "dt": "$.meta.dt", "timestamp": "$.timestamp", "domain": "$.meta.domain", "title": "$.title",
+    "namespace": "$.namespace", "type": "$.type", "user": "$.user", "bot": "$.bot", "minor": "$.minor",
+    "comment": "$.comment", "uri": "$.meta.uri",
+}
+
+
 def _field(v: Column, path: str) -> Column:
     return F.variant_get(v, path, "variant")
 
 
-def meta_dt_text(v: Column) -> Column:
-    """``meta.dt`` when ``meta`` is an object and ``dt`` is non-blank text, else null."""
-    dt = _field(v, "$.meta.dt")
+def dt_text_of(dt: Column) -> Column:
+    """``dt`` (a variant) when it is non-blank text, else null."""
     text = F.try_variant_get(dt, "$", "string")
     return F.when((json_kind(dt) == "string") & (ustrip(text) != ""), text)
 
 
-def resolve_event_time(v: Column, clock: Column) -> Column:
-    """Contract ``event_time`` text of a raw object held in a variant.
+def meta_dt_text(v: Column) -> Column:
+    """``meta.dt`` when ``meta`` is an object and ``dt`` is non-blank text, else null."""
+    return dt_text_of(_field(v, "$.meta.dt"))
+
+
+def event_time_from(dt_text: Column, timestamp: Column, clock: Column, dt_stripped: Column | None = None) -> Column:
+    """Contract ``event_time`` from a usable ``meta.dt`` text (or null) and the
+    raw ``timestamp`` variant.
 
     A usable ``meta.dt`` decides alone: its normalised text, or the clock if
     it cannot be normalised (the epoch ``timestamp`` is then not consulted).
     Without one, the epoch ``timestamp``; failing that, the clock.
     """
-    dt = meta_dt_text(v)
     clock_iso = iso_millis(clock)
-    from_dt = F.coalesce(normalize_iso_text(dt), clock_iso)
-    from_epoch = F.coalesce(epoch_to_iso(_field(v, "$.timestamp")), clock_iso)
-    return F.when(dt.isNotNull(), from_dt).otherwise(from_epoch)
+    iso = normalize_iso_text(dt_text) if dt_stripped is None else iso_from_stripped(dt_stripped)
+    from_dt = F.coalesce(iso, clock_iso)
+    from_epoch = F.coalesce(epoch_to_iso(timestamp), clock_iso)
+    return F.when(dt_text.isNotNull(), from_dt).otherwise(from_epoch)
 
 
-def contract_columns(v: Column, clock: Column) -> list[Column]:
-    """The 13 contract fields, in wire order, for a raw object ``v``."""
-    return [
-        resolve_event_time(v, clock).alias("event_time"),
-        iso_millis(clock).alias("ingest_time"),
-        F.lit(config.SOURCE_TAG).alias("source"),
-        F.lit(config.SCHEMA_VERSION).alias("schema_version"),
-        text_or_default(_field(v, "$.meta.domain"), config.UNKNOWN_WIKI, keep_empty=False).alias("wiki"),
-        text_or_default(_field(v, "$.title"), "").alias("title"),
-        int_or_zero(_field(v, "$.namespace")).alias("namespace_id"),
-        text_or_default(_field(v, "$.type"), config.UNKNOWN_EVENT_TYPE).alias("event_type"),
-        stringify_nullable(_field(v, "$.user")).alias("user"),
-        truthy_flag(_field(v, "$.bot")).alias("bot"),
-        truthy_flag(_field(v, "$.minor")).alias("minor"),
-        truncate_comment(_field(v, "$.comment")).alias("comment"),
-        stringify_nullable(_field(v, "$.meta.uri")).alias("meta_uri"),
-    ]
+def resolve_event_time(v: Column, clock: Column) -> Column:
+    """Contract ``event_time`` text of a raw object held in a variant."""
+    return event_time_from(meta_dt_text(v), _field(v, "$.timestamp"), clock)
 
 
 def with_raw_object(events: DataFrame, payload_col: str = "payload") -> DataFrame:
@@ -84,10 +83,36 @@ def normalize_events(events: DataFrame, clock: str | datetime | None = config.RE
     """Maps every event payload to a contract message; never drops a row.
 
     ``keep`` lists input columns carried in front of the contract fields.
+    The raw fields are first pulled out of the variant into columns, and the
+    event-time text staged, so that each contract expression reads small
+    column references instead of repeating the extraction inside itself.
     """
+    keep = list(keep or [])
     clk = clock_column(clock)
-    v = F.col("raw")
-    return with_raw_object(events, payload_col).select(*(keep or []), *contract_columns(v, clk))
+    raw = with_raw_object(events, payload_col)
+    fields = raw.select(*keep, *[_field(F.col("raw"), p).alias("_" + k) for k, p in RAW_PATHS.items()])
+    staged = fields.withColumn("_dt_text", dt_text_of(F.col("_dt")))
+    staged = staged.withColumn("_dt_s", F.replace(ustrip(F.col("_dt_text")), F.lit(" "), F.lit("T")))
+
+    def f(k: str) -> Column:
+        return F.col("_" + k)
+
+    return staged.select(
+        *keep,
+        event_time_from(f("dt_text"), f("timestamp"), clk, f("dt_s")).alias("event_time"),
+        iso_millis(clk).alias("ingest_time"),
+        F.lit(config.SOURCE_TAG).alias("source"),
+        F.lit(config.SCHEMA_VERSION).alias("schema_version"),
+        text_or_default(f("domain"), config.UNKNOWN_WIKI, keep_empty=False).alias("wiki"),
+        text_or_default(f("title"), "").alias("title"),
+        int_or_zero(f("namespace")).alias("namespace_id"),
+        text_or_default(f("type"), config.UNKNOWN_EVENT_TYPE).alias("event_type"),
+        stringify_nullable(f("user")).alias("user"),
+        truthy_flag(f("bot")).alias("bot"),
+        truthy_flag(f("minor")).alias("minor"),
+        truncate_comment(f("comment")).alias("comment"),
+        stringify_nullable(f("uri")).alias("meta_uri"),
+    )
 
 
 def keyed_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

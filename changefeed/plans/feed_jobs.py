@@ -39,13 +39,13 @@ def normalize_events(spark: SparkSession, tables_dir: str,
 
 def resolve_event_time(spark: SparkSession, tables_dir: str,
                        clock: str | datetime | None = config.REPLAY_CLOCK) -> DataFrame:
-    return _raw(spark, tables_dir).select(
-        "line_id", normalize.resolve_event_time(F.col("raw"), clock_column(clock)).alias("event_time"))
+    return normalize.normalize_events(data_lines(_lines(spark, tables_dir), with_raw=True), clock,
+                                      keep=["line_id"]).select("line_id", "event_time")
 
 
 def normalize_iso_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    dt = normalize.meta_dt_text(F.col("raw"))
-    return _raw(spark, tables_dir).where(dt.isNotNull()).select("line_id", iso_text(dt).alias("iso_text"))
+    staged = _raw(spark, tables_dir).withColumn("_dt", normalize.meta_dt_text(F.col("raw")))
+    return staged.where(F.col("_dt").isNotNull()).select("line_id", iso_text(F.col("_dt")).alias("iso_text"))
 
 
 def epoch_to_iso(spark: SparkSession, tables_dir: str) -> DataFrame:

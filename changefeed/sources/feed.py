@@ -33,12 +33,10 @@ def sse_data_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | N
     filter cannot be pushed below it: each line is stripped and parsed once.
     """
     keep = keep if keep is not None else ["line_id"]
-    text = ustrip(F.col(line_col))
-    payload = ustrip(F.substring(text, 6, 1 << 30))
+    stripped = F.inline(F.array(F.struct(ustrip(F.col(line_col)).alias("_text"))))
+    text = (lines.where(F.col(line_col).contains("data:")).select(*keep, stripped)
+            .where(F.col("_text").startswith("data:")))
+    payload = ustrip(F.substring(F.col("_text"), 6, 1 << 30))
     parsed = F.inline(F.array(F.struct(payload.alias("payload"), F.try_parse_json(payload).alias("raw"))))
-    out = (
-        lines.where(F.col(line_col).contains("data:"))
-        .select(*keep, text.startswith("data:").alias("_is_data"), parsed)
-        .where(F.col("_is_data") & F.col("payload").startswith("{") & F.col("raw").isNotNull())
-    )
+    out = text.select(*keep, parsed).where(F.col("payload").startswith("{") & F.col("raw").isNotNull())
     return out.select(*keep, "payload", "raw") if with_raw else out.select(*keep, "payload")
