@@ -34,9 +34,9 @@ METRICS = ["throughput", "by_wiki", "by_project_family"]
 
 # Preview order of each metric's batch: newest window first, then highest count.
 PREVIEW_ORDER = {
-    "throughput": [F.col("window_start").desc()],
-    "by_wiki": [F.col("window_start").desc(), F.col("edit_count").desc()],
-    "by_project_family": [F.col("window_start").desc(), F.col("edit_count").desc()],
+    "throughput": ["window_start"],
+    "by_wiki": ["window_start", "edit_count"],
+    "by_project_family": ["window_start", "edit_count"],
 }
 
 
@@ -77,7 +77,8 @@ class RevisionWriter:
     Empty batches are skipped; every row of a batch shares one
     ``batch_written_at``; the batch is stored as partition
     ``(run_id, batch_id)`` so a retried batch replaces itself.  With
-    ``preview_rows`` the batch is also shown in ``preview_order``.
+    ``preview_rows`` the batch is also shown, ordered by the columns of
+    ``preview_order``, each descending.
     """
 
     path: str
@@ -91,33 +92,53 @@ class RevisionWriter:
         preview = None
         if self.preview_rows > 0:
             def preview(df: DataFrame) -> None:
-                df.orderBy(*self.preview_order).show(self.preview_rows, truncate=False)
+                df.orderBy(*[F.col(c).desc() for c in self.preview_order]).show(self.preview_rows, truncate=False)
         written_at = self.clock() if self.clock is not None else None
         append_revision_batch(batch, self.path, self.run_id, batch_id, written_at=written_at,
                               files=self.files, preview=preview)
 
 
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
 def start_counting_streams(records: DataFrame, lookup: DataFrame | None, tables_root: str,
                            checkpoint_root: str, *, trigger: dict | None = None,
                            window: str = config.WINDOW_DURATION, delay: str = config.WATERMARK_DELAY,
                            metrics: list[str] | None = None, name_prefix: str = "changefeed",
-                           preview_rows: int = 0, files: int = 1) -> dict[str, object]:
+                           preview_rows: int = 0, files: int = 1,
+                           no_data_batches: bool = False) -> dict[str, object]:
     """Starts one named update-mode query per metric; returns them by metric.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: every
     ``config.TRIGGER_INTERVAL``).  Tables go to ``<tables_root>/<metric>`` and
     checkpoints to ``<checkpoint_root>/<metric>``.
+
+    Batches without data are off by default.  In update mode such a batch
+    emits nothing; it only advances the watermark and evicts state.  Without
+    them a query that is stopped and restarted sees exactly the triggers of
+    an uninterrupted run (a run that ends with ``availableNow`` would
+    otherwise close windows that the next data batch could still update).
+    The setting is captured by each query when it starts.
     """
     trig = trigger or {"processingTime": config.TRIGGER_INTERVAL}
     aggs = counting_aggregates(records, lookup, window=window, delay=delay, metrics=metrics)
+    spark = records.sparkSession
+    before = spark.conf.get(NO_DATA_BATCHES, None)
+    spark.conf.set(NO_DATA_BATCHES, str(no_data_batches).lower())
     queries = {}
-    for metric, agg in aggs.items():
-        ckpt = f"{checkpoint_root.rstrip('/')}/{metric}"
-        writer = RevisionWriter(f"{tables_root.rstrip('/')}/{metric}", run_id_for(ckpt), files=files,
-                                preview_rows=preview_rows, preview_order=PREVIEW_ORDER[metric])
-        queries[metric] = (agg.writeStream.queryName(f"{name_prefix}_{metric}").outputMode("update")
-                           .option("checkpointLocation", ckpt).trigger(**trig)
-                           .foreachBatch(writer).start())
+    try:
+        for metric, agg in aggs.items():
+            ckpt = f"{checkpoint_root.rstrip('/')}/{metric}"
+            writer = RevisionWriter(f"{tables_root.rstrip('/')}/{metric}", run_id_for(ckpt), files=files,
+                                    preview_rows=preview_rows, preview_order=PREVIEW_ORDER[metric])
+            queries[metric] = (agg.writeStream.queryName(f"{name_prefix}_{metric}").outputMode("update")
+                               .option("checkpointLocation", ckpt).trigger(**trig)
+                               .foreachBatch(writer).start())
+    finally:
+        if before is None:
+            spark.conf.unset(NO_DATA_BATCHES)
+        else:
+            spark.conf.set(NO_DATA_BATCHES, before)
     return queries
 
 
