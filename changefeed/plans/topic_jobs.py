@@ -204,3 +204,29 @@ SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end,
        TIMESTAMPTZ '2026-04-01 00:00:00+00' AS batch_written_at
 FROM accepted GROUP BY window_start
 """
+
+PARSE_CONTRACT_SQL = r"""
+WITH rec AS (
+  SELECT topic, "partition", "offset", TRY(decode(value)) AS s FROM topic_records
+), obj AS (
+  SELECT topic, "partition", "offset",
+         CASE WHEN json_valid(s) AND json_type(s::JSON) = 'OBJECT' THEN s::JSON END AS j
+  FROM rec
+)
+SELECT topic, "partition", "offset",
+  CASE WHEN json_type(j, '$.event_time') IN ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract_string(j, '$.event_time') END AS event_time,
+  CASE WHEN json_type(j, '$.ingest_time') IN ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract_string(j, '$.ingest_time') END AS ingest_time,
+  CASE WHEN json_type(j, '$.source') IN ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract_string(j, '$.source') END AS source,
+  CASE WHEN json_type(j, '$.schema_version') IN ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract_string(j, '$.schema_version') END AS schema_version,
+  CASE WHEN json_type(j, '$.wiki') IN ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract_string(j, '$.wiki') END AS wiki,
+  CASE WHEN json_type(j, '$.title') IN ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract_string(j, '$.title') END AS title,
+  CASE WHEN json_type(j, '$.namespace_id') IN ('UBIGINT', 'BIGINT')
+       THEN TRY_CAST(json_extract_string(j, '$.namespace_id') AS INTEGER) END AS namespace_id,
+  CASE WHEN json_type(j, '$.event_type') IN ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract_string(j, '$.event_type') END AS event_type,
+  CASE WHEN json_type(j, '$.user') IN ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract_string(j, '$.user') END AS "user",
+  CASE WHEN json_type(j, '$.bot') = 'BOOLEAN' THEN json_extract(j, '$.bot')::BOOLEAN END AS bot,
+  CASE WHEN json_type(j, '$.minor') = 'BOOLEAN' THEN json_extract(j, '$.minor')::BOOLEAN END AS minor,
+  CASE WHEN json_type(j, '$.comment') IN ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract_string(j, '$.comment') END AS comment,
+  CASE WHEN json_type(j, '$.meta_uri') IN ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract_string(j, '$.meta_uri') END AS meta_uri
+FROM obj
+"""

@@ -35,6 +35,9 @@ CASES = [
     (feed_jobs.iso_millis, feed_jobs.ISO_MILLIS_SQL),
     (feed_jobs.ingest_limit, feed_jobs.INGEST_LIMIT_SQL),
     (export_jobs.source_status, export_jobs.SOURCE_STATUS_SQL),
+    (topic_jobs.parse_contract, topic_jobs.PARSE_CONTRACT_SQL),
+    (export_jobs.typed_snapshot_rows, export_jobs.TYPED_SNAPSHOT_ROWS_SQL),
+    (export_jobs.csv_snapshot_read, export_jobs.CSV_SNAPSHOT_READ_SQL),
 ]
 
 
