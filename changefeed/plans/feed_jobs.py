@@ -145,3 +145,49 @@ SELECT line_id, strftime(received_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g')
 INGEST_LIMIT_SQL = SSE_DATA_LINES_SQL + """
 ORDER BY line_id LIMIT 1000
 """
+
+EVENT_OBJECTS_CTE = SSE_DATA_LINES_SQL.replace("SELECT line_id, payload FROM p", "SELECT line_id, payload::JSON AS j FROM p", 1)
+
+TEXT_OR_DEFAULT_SQL = "WITH e AS (" + EVENT_OBJECTS_CTE + r""")
+SELECT line_id,
+  CASE WHEN json_type(j, '$.meta') = 'OBJECT' AND json_type(j, '$.meta.domain') = 'VARCHAR'
+            AND json_extract_string(j, '$.meta.domain') <> ''
+       THEN json_extract_string(j, '$.meta.domain') ELSE 'unknown' END AS wiki,
+  CASE WHEN json_type(j, '$.title') = 'VARCHAR' THEN json_extract_string(j, '$.title') ELSE '' END AS title,
+  CASE WHEN json_type(j, '$.type') = 'VARCHAR' THEN json_extract_string(j, '$.type') ELSE 'unknown' END AS event_type
+FROM e
+"""
+
+INT_OR_ZERO_SQL = "WITH e AS (" + EVENT_OBJECTS_CTE + r""")
+SELECT line_id, coalesce(CASE
+    WHEN json_type(j, '$.namespace') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract_string(j, '$.namespace') AS INTEGER)
+    WHEN json_type(j, '$.namespace') = 'DOUBLE' THEN TRY_CAST(trunc(json_extract_string(j, '$.namespace')::DOUBLE) AS INTEGER)
+    WHEN json_type(j, '$.namespace') = 'BOOLEAN' THEN CASE WHEN json_extract(j, '$.namespace')::BOOLEAN THEN 1 ELSE 0 END
+    WHEN json_type(j, '$.namespace') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.namespace'), '\s*[+-]?[0-9]+\s*')
+      THEN TRY_CAST(trim(json_extract_string(j, '$.namespace')) AS INTEGER)
+  END, 0)::INTEGER AS namespace_id
+FROM e
+"""
+
+TRUTHY_FLAG_SQL = "WITH e AS (" + EVENT_OBJECTS_CTE + r""")
+SELECT line_id,
+  coalesce(CASE json_type(j, '$.bot')
+    WHEN 'BOOLEAN' THEN json_extract(j, '$.bot')::BOOLEAN
+    WHEN 'UBIGINT' THEN json_extract_string(j, '$.bot')::DOUBLE <> 0
+    WHEN 'BIGINT' THEN json_extract_string(j, '$.bot')::DOUBLE <> 0
+    WHEN 'DOUBLE' THEN json_extract_string(j, '$.bot')::DOUBLE <> 0
+    WHEN 'VARCHAR' THEN length(json_extract_string(j, '$.bot')) > 0
+    WHEN 'ARRAY' THEN json_array_length(j, '$.bot') > 0
+    WHEN 'OBJECT' THEN len(json_keys(j, '$.bot')) > 0
+  END, false) AS bot,
+  coalesce(CASE json_type(j, '$.minor')
+    WHEN 'BOOLEAN' THEN json_extract(j, '$.minor')::BOOLEAN
+    WHEN 'UBIGINT' THEN json_extract_string(j, '$.minor')::DOUBLE <> 0
+    WHEN 'BIGINT' THEN json_extract_string(j, '$.minor')::DOUBLE <> 0
+    WHEN 'DOUBLE' THEN json_extract_string(j, '$.minor')::DOUBLE <> 0
+    WHEN 'VARCHAR' THEN length(json_extract_string(j, '$.minor')) > 0
+    WHEN 'ARRAY' THEN json_array_length(j, '$.minor') > 0
+    WHEN 'OBJECT' THEN len(json_keys(j, '$.minor')) > 0
+  END, false) AS minor
+FROM e
+"""

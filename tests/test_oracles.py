@@ -36,6 +36,9 @@ CASES = [
     (feed_jobs.ingest_limit, feed_jobs.INGEST_LIMIT_SQL),
     (export_jobs.source_status, export_jobs.SOURCE_STATUS_SQL),
     (topic_jobs.parse_contract, topic_jobs.PARSE_CONTRACT_SQL),
+    (feed_jobs.text_or_default, feed_jobs.TEXT_OR_DEFAULT_SQL),
+    (feed_jobs.int_or_zero, feed_jobs.INT_OR_ZERO_SQL),
+    (feed_jobs.truthy_flag, feed_jobs.TRUTHY_FLAG_SQL),
     (export_jobs.typed_snapshot_rows, export_jobs.TYPED_SNAPSHOT_ROWS_SQL),
     (export_jobs.csv_snapshot_read, export_jobs.CSV_SNAPSHOT_READ_SQL),
 ]
