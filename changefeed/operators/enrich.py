@@ -35,15 +35,13 @@ def sized_broadcast(small: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS)
 
 
 def enrich_lookup(events: DataFrame, lookup: DataFrame, *, dedup: bool = True,
-                  max_broadcast_rows: int | None = config.BROADCAST_MAX_ROWS) -> DataFrame:
+                  max_broadcast_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
     """Left-joins events to the lookup on exact ``wiki`` and fills defaults.
 
-    With ``max_broadcast_rows=None`` the lookup is broadcast without the
-    size check; use that only for a lookup of known small size, such as the
-    static side of a stream.
+    ``dedup=False`` is for a lookup already reduced to one row per wiki.
     """
     side = lookup_dedup(lookup) if dedup else lookup
-    side = F.broadcast(side) if max_broadcast_rows is None else sized_broadcast(side, max_broadcast_rows)
+    side = sized_broadcast(side, max_broadcast_rows)
     return enrichment_defaults(events.join(side, on="wiki", how="left"))
 
 

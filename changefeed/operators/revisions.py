@@ -114,10 +114,12 @@ def recent_windows(throughput_revisions: DataFrame, n: int = config.RECENT_WINDO
     return top_slice(throughput_revisions, order, n)
 
 
-def latest_throughput_row(throughput_revisions: DataFrame) -> DataFrame:
+def latest_throughput_row(throughput_revisions: DataFrame, prefer_newer_window: bool = False) -> DataFrame:
     """The single newest revision: greatest write time, then the earliest
-    window, then the greatest count.  No row for an empty table."""
-    order = [F.col("batch_written_at").desc(), F.col("window_start").asc(), F.col("edit_count").desc(),
+    window (the latest with ``prefer_newer_window``), then the greatest
+    count.  No row for an empty table."""
+    window_order = F.col("window_start").desc() if prefer_newer_window else F.col("window_start").asc()
+    order = [F.col("batch_written_at").desc(), window_order, F.col("edit_count").desc(),
              F.col("bot_edit_count").desc()]
     return top_slice(throughput_revisions, order, 1)
 
@@ -162,7 +164,7 @@ SUMMARY_COLUMNS = [
 
 
 def dashboard_summary(throughput: DataFrame, by_wiki: DataFrame, by_family: DataFrame,
-                      group_cols: list[str] | None = None) -> DataFrame:
+                      group_cols: list[str] | None = None, prefer_newer_window: bool = False) -> DataFrame:
     """The dashboard's eleven figures, one row (or one per ``group_cols``).
 
     The latest throughput row is the greatest ``(batch_written_at, -window_start,
@@ -171,10 +173,13 @@ def dashboard_summary(throughput: DataFrame, by_wiki: DataFrame, by_family: Data
     three picks are one aggregate over the union of the three inputs, so each
     input is read once, reduced in every task, and no join is needed.  With
     no group columns, empty inputs still give one row of zeros and nulls.
+    ``prefer_newer_window`` makes the latest row the newest batch's latest
+    window instead of its earliest.
     """
     keys = list(group_cols or [])
     null_struct = F.lit(None)
-    latest = F.struct(F.col("batch_written_at").alias("b"), (-F.unix_micros("window_start")).alias("o"),
+    sign = 1 if prefer_newer_window else -1
+    latest = F.struct(F.col("batch_written_at").alias("b"), (F.unix_micros("window_start") * sign).alias("o"),
                       F.col("edit_count").alias("e"), F.col("bot_edit_count").alias("bots"),
                       F.col("window_start").alias("ws"), F.col("window_end").alias("we"))
     top_w = F.struct(F.col("batch_written_at").alias("b"), F.col("edit_count").alias("e"), F.col("wiki").alias("k"))

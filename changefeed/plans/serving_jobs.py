@@ -272,3 +272,23 @@ WITH t AS (
 )
 SELECT concat_ws(',', ws, we, coalesce(edit_count::VARCHAR, ''), coalesce(bot_edit_count::VARCHAR, ''), bw) AS line FROM t
 """
+
+
+def catalog_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Creates the three catalog tables under the shared folder, replays the
+    given revision logs into them batch by batch (rows sharing a write time
+    are one batch; a repeated batch replaces itself) and reports per table
+    its rows, batches and columns."""
+    from changefeed.sources import catalog
+
+    base = work_dir(spark, "catalog")
+    database = "changefeed_" + base.rsplit("/", 1)[-1][:12]
+    desc = catalog.create_tables(spark, database, f"{base}/tables")
+    sources = {"throughput": _t, "by_wiki": _w, "by_project_family": _f}
+    for name, read in sources.items():
+        log = read(spark, tables_dir)
+        batches = dense_rank_by_time(log, "batch_written_at", "batch_id").dropDuplicates()
+        catalog.append_batch(batches, database, name, run_id="replay")
+    columns = desc.groupBy("table_name").agg(
+        F.sort_array(F.collect_list(F.struct("column_name", "data_type", "is_partition"))).alias("columns"))
+    return catalog.table_counts(spark, database).join(columns, "table_name")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from changefeed import config
 from changefeed.operators.contract import COUNTING_FIELDS, accepted_events
-from changefeed.operators.enrich import enrich_lookup
+from changefeed.operators.enrich import enrich_lookup, lookup_dedup
 from changefeed.operators.metrics import counts_by_project_family, counts_by_wiki, throughput_by_window
 from changefeed.sources.sinks import append_revision_batch
 
@@ -54,8 +54,14 @@ def watermarked_events(records: DataFrame, delay: str = config.WATERMARK_DELAY)
 def counting_aggregates(records: DataFrame, lookup: DataFrame | None, *,
                         window: str = config.WINDOW_DURATION,
                         delay: str = config.WATERMARK_DELAY,
-                        metrics: list[str] | None = None) -> dict[str, DataFrame]:
-    """The streaming aggregates by metric name (a subset with ``metrics``)."""
+                        metrics: list[str] | None = None,
+                        cache_lookup: bool = False) -> dict[str, DataFrame]:
+    """The streaming aggregates by metric name (a subset with ``metrics``).
+
+    The static lookup is read again for every micro-batch, so edits to it
+    apply to the next batch; ``cache_lookup`` keeps the deduplicated lookup
+    in memory instead, saving that scan per batch.
+    """
     wanted = metrics or METRICS
     events = watermarked_events(records, delay)
     out: dict[str, DataFrame] = {}
@@ -66,7 +72,10 @@ def counting_aggregates(records: DataFrame, lookup: DataFrame | None, *,
     if "by_project_family" in wanted:
         if lookup is None:
             raise ValueError("the family count needs the lookup")
-        out["by_project_family"] = counts_by_project_family(enrich_lookup(events, lookup), window)
+        side = lookup_dedup(lookup)
+        if cache_lookup:
+            side = side.persist()
+        out["by_project_family"] = counts_by_project_family(enrich_lookup(events, side, dedup=False), window)
     return out
 
 
@@ -99,6 +108,9 @@ class RevisionWriter:
 
 
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_counting_streams(records: DataFrame, lookup: DataFrame | None, tables_root: str,
@@ -106,7 +118,8 @@ def start_counting_streams(records: DataFrame, lookup: DataFrame | None, tables_
                            window: str = config.WINDOW_DURATION, delay: str = config.WATERMARK_DELAY,
                            metrics: list[str] | None = None, name_prefix: str = "changefeed",
                            preview_rows: int = 0, files: int = 1,
-                           no_data_batches: bool = False) -> dict[str, object]:
+                           no_data_batches: bool = False, state_partitions: int | None = None,
+                           rocksdb: bool = False, cache_lookup: bool = False) -> dict[str, object]:
     """Starts one named update-mode query per metric; returns them by metric.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: every
@@ -119,12 +132,24 @@ def start_counting_streams(records: DataFrame, lookup: DataFrame | None, tables_
     an uninterrupted run (a run that ends with ``availableNow`` would
     otherwise close windows that the next data batch could still update).
     The setting is captured by each query when it starts.
+
+    ``state_partitions`` sets the number of state partitions (the shuffle
+    partitions of the aggregate), which is fixed for the life of a
+    checkpoint; size it to the cluster, not to the data.  ``rocksdb`` keeps
+    state in RocksDB instead of the JVM heap, for large state.
     """
     trig = trigger or {"processingTime": config.TRIGGER_INTERVAL}
-    aggs = counting_aggregates(records, lookup, window=window, delay=delay, metrics=metrics)
+    aggs = counting_aggregates(records, lookup, window=window, delay=delay, metrics=metrics,
+                               cache_lookup=cache_lookup)
     spark = records.sparkSession
-    before = spark.conf.get(NO_DATA_BATCHES, None)
-    spark.conf.set(NO_DATA_BATCHES, str(no_data_batches).lower())
+    settings = {NO_DATA_BATCHES: str(no_data_batches).lower()}
+    if state_partitions is not None:
+        settings[SHUFFLE_PARTITIONS] = str(int(state_partitions))
+    if rocksdb:
+        settings[STATE_STORE] = ROCKSDB_PROVIDER
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     queries = {}
     try:
         for metric, agg in aggs.items():
@@ -135,10 +160,11 @@ def start_counting_streams(records: DataFrame, lookup: DataFrame | None, tables_
                                .option("checkpointLocation", ckpt).trigger(**trig)
                                .foreachBatch(writer).start())
     finally:
-        if before is None:
-            spark.conf.unset(NO_DATA_BATCHES)
-        else:
-            spark.conf.set(NO_DATA_BATCHES, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     return queries
 
 

@@ -48,15 +48,16 @@ def stream_family_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_streams(spark: SparkSession, records_path: str, lookup: DataFrame, out: str, *,
                 max_files_per_trigger: int | None = 1, file_glob: str | None = None,
-                metrics: list[str] | None = None, name_prefix: str = "cf") -> str:
+                metrics: list[str] | None = None, name_prefix: str = "cf", **options) -> str:
     """Runs the counting streams over a topic folder until its files are read.
 
     Calling it again on the same ``out`` restarts every query on its own
     checkpoint: offsets and state resume and only new files are read.
-    Returns the tables root.
+    Returns the tables root.  ``options`` go to ``start_counting_streams``.
     """
     records = topic_stream(spark, path=records_path, file_glob=file_glob, max_per_trigger=max_files_per_trigger)
     queries = start_counting_streams(records, lookup, f"{out}/tables", f"{out}/checkpoints",
-                                     trigger={"availableNow": True}, metrics=metrics, name_prefix=name_prefix)
+                                     trigger={"availableNow": True}, metrics=metrics, name_prefix=name_prefix,
+                                     **options)
     run_to_end(queries)
     return f"{out}/tables"

@@ -63,12 +63,13 @@ def revisions_by_batch(spark, tables):
     return out
 
 
-def test_late_data_trace(spark, scratch):
+@pytest.mark.parametrize("rocksdb", [False, True])
+def test_late_data_trace(spark, scratch, rocksdb):
     topic = f"{scratch}/topic"
     for i, times in enumerate(BATCHES):
         write_batch(spark, topic, i, times)
     tables = run_streams(spark, topic, None, f"{scratch}/run", metrics=["throughput"], file_glob="b*.parquet",
-                         name_prefix="trace")
+                         name_prefix=f"trace{int(rocksdb)}", rocksdb=rocksdb, state_partitions=3)
     assert revisions_by_batch(spark, tables) == {
         0: {"12:00": 2, "12:05": 1},
         1: {"12:00": 3, "12:20": 1},
