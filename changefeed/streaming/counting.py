@@ -198,3 +198,22 @@ def latest_revisions(spark: SparkSession, tables_root: str, metric: str) -> Data
     pick = F.max(F.struct("batch_written_at", "batch_id", *vals, "window_end")).alias("cur")
     return df.groupBy("window_start", *key).agg(pick).select(
         "window_start", "cur.window_end", *key, *[F.col("cur." + v) for v in vals])
+
+
+def await_first(queries: dict[str, object], poll_seconds: float = 1.0) -> str:
+    """Waits until one of ``queries`` ends and returns its metric name.
+
+    If that query failed, the others are stopped and the failure is raised;
+    if it ended cleanly (as ``availableNow`` queries do) the others keep
+    running.
+    """
+    while True:
+        for metric, q in queries.items():
+            if not q.isActive or q.awaitTermination(poll_seconds / max(len(queries), 1)):
+                err = q.exception()
+                if err is not None:
+                    for other in queries.values():
+                        if other is not q and other.isActive:
+                            other.stop()
+                    raise RuntimeError(f"query {q.name} failed: {err}")
+                return metric

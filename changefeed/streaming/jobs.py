@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changefeed.session import work_dir
 from changefeed.sources.tables import lookup_scan, table_path
 from changefeed.sources.topic import topic_stream
-from changefeed.streaming.counting import latest_revisions, run_to_end, start_counting_streams
+from changefeed.streaming.counting import await_first, latest_revisions, run_to_end, start_counting_streams
 
 
 def run_metric(spark: SparkSession, tables_dir: str, metric: str, *, records_path: str | None = None,
@@ -59,5 +59,6 @@ def run_streams(spark: SparkSession, records_path: str, lookup: DataFrame, out:
     queries = start_counting_streams(records, lookup, f"{out}/tables", f"{out}/checkpoints",
                                      trigger={"availableNow": True}, metrics=metrics, name_prefix=name_prefix,
                                      **options)
+    await_first(queries)
     run_to_end(queries)
     return f"{out}/tables"

@@ -135,3 +135,18 @@ def test_counts_add_up_per_window(spark, sf001):
         assert thr.join(sums, "window_start").where("s != edit_count").count() == 0
     assert thr.where("bot_edit_count > edit_count").count() == 0
     assert enrich_lookup(acc, lookup).count() == acc.count()
+
+
+def test_publisher_stream_equals_batch(spark, sf001, scratch):
+    from changefeed.plans import feed_jobs
+    from changefeed.operators.contract import parse_contract
+    from changefeed.schemas import CONTRACT_FIELDS
+    from changefeed.streaming.publisher import feed_line_stream, start_publisher
+
+    lines = feed_line_stream(spark, sf001, file_glob="feed_lines.parquet")
+    q = start_publisher(lines, f"{scratch}/ckpt", path=f"{scratch}/topic", trigger={"availableNow": True},
+                        clock="2026-04-01T00:00:00Z", query_name="pub_test")
+    q.awaitTermination()
+    streamed = parse_contract(spark.read.parquet(f"{scratch}/topic")).select("offset", *CONTRACT_FIELDS)
+    batch = feed_jobs.normalize_events(spark, sf001).withColumnRenamed("line_id", "offset")
+    assert multiset(streamed.collect()) == multiset(batch.select("offset", *CONTRACT_FIELDS).collect())
