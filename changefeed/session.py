@@ -58,3 +58,25 @@ def delete_own(spark: SparkSession, path: str) -> None:
     """Deletes a path this job created itself in the same run."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
+
+
+def recommended_settings(total_cores: int, executor_memory_gb: float = 16.0) -> dict[str, str]:
+    """Session settings for a cluster of ``total_cores`` task slots.
+
+    Shuffle partitions at three per core keep each reduce task small enough
+    to fit in memory at any input size (adaptive execution then merges
+    small ones); input splits of 128 MiB keep scan tasks even.  Skew handling
+    splits oversized shuffle partitions at run time.  Use these when building
+    the session; the jobs themselves never change them.
+    """
+    cores = max(1, int(total_cores))
+    split_mb = 128 if executor_memory_gb >= 8 else 64
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{split_mb}m",
+        "spark.sql.shuffle.partitions": str(3 * cores),
+        "spark.sql.files.maxPartitionBytes": f"{split_mb}m",
+        "spark.sql.session.timeZone": "UTC",
+    }

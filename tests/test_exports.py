@@ -110,3 +110,10 @@ def test_failed_export_publishes_nothing(spark, tmp_path):
 
 def test_work_dir_uses_shared_folder(spark):
     assert work_dir(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir").rstrip("/"))
+
+
+def test_recommended_settings():
+    from changefeed.session import recommended_settings
+
+    s = recommended_settings(4000)
+    assert s["spark.sql.shuffle.partitions"] == "12000" and s["spark.sql.adaptive.enabled"] == "true"
