@@ -37,13 +37,26 @@ def top_slice(df: DataFrame, order: list[Column], n: int, position: str | None =
     return head.withColumn(position, F.row_number().over(Window.orderBy(*order)))
 
 
+def revision_order(written_at: Column, count: Column) -> Column:
+    """One sortable number for "latest write, then greatest count".
+
+    ``unix_micros(written_at) * 10^19 + count`` as ``DECIMAL(38,0)``: counts
+    are non-negative and below 10^19, so the order is exactly the pair's.  A
+    single fixed-width key lets ``max_by`` run as a hash aggregate, where a
+    ``max`` over a struct would sort every row.
+    """
+    scale = F.lit(str(10 ** 19)).cast("decimal(38,0)")
+    return F.unix_micros(written_at).cast("decimal(38,0)") * scale + count.cast("decimal(38,0)")
+
+
 def current_values(revisions: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
     """One row per ``(window_start, *keys)``: the revision with the greatest
     ``batch_written_at``; ties there (repeats, parallel runs) take the
     greatest ``edit_count``."""
-    pick = F.max(F.struct("batch_written_at", *value_cols, "window_end")).alias("cur")
-    return revisions.groupBy("window_start", *keys).agg(pick).select(
-        "window_start", "cur.window_end", *keys, *[F.col("cur." + c) for c in value_cols], "cur.batch_written_at")
+    ordered = revisions.withColumn("_order", revision_order(F.col("batch_written_at"), F.col("edit_count")))
+    picks = [F.max_by(c, "_order").alias(c) for c in ["window_end", *value_cols, "batch_written_at"]]
+    return ordered.groupBy("window_start", *keys).agg(*picks).select(
+        "window_start", "window_end", *keys, *value_cols, "batch_written_at")
 
 
 def current_wiki_counts(wiki_revisions: DataFrame) -> DataFrame:

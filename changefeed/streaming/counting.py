@@ -28,6 +28,7 @@ from changefeed import config
 from changefeed.operators.contract import COUNTING_FIELDS, accepted_events
 from changefeed.operators.enrich import enrich_lookup, lookup_dedup
 from changefeed.operators.metrics import counts_by_project_family, counts_by_wiki, throughput_by_window
+from changefeed.operators.revisions import current_values
 from changefeed.sources.sinks import append_revision_batch
 
 METRICS = ["throughput", "by_wiki", "by_project_family"]
@@ -190,14 +191,12 @@ def read_revisions(spark: SparkSession, tables_root: str, metric: str) -> DataFr
 
 
 def latest_revisions(spark: SparkSession, tables_root: str, metric: str) -> DataFrame:
-    """The latest revision of every key of a revision table: within a run the
-    greatest batch id; across runs the latest write."""
+    """The latest revision of every key of a revision table (the latest
+    write; counts only rise within a run, so ties take the greatest)."""
     df = read_revisions(spark, tables_root, metric)
     key = {"throughput": [], "by_wiki": ["wiki"], "by_project_family": ["project_family"]}[metric]
     vals = ["edit_count", "bot_edit_count"] if metric == "throughput" else ["edit_count"]
-    pick = F.max(F.struct("batch_written_at", "batch_id", *vals, "window_end")).alias("cur")
-    return df.groupBy("window_start", *key).agg(pick).select(
-        "window_start", "cur.window_end", *key, *[F.col("cur." + v) for v in vals])
+    return current_values(df, key, vals).select("window_start", "window_end", *key, *vals)
 
 
 def await_first(queries: dict[str, object], poll_seconds: float = 1.0) -> str:
