@@ -46,6 +46,10 @@ REPLAY_CLOCK = "2026-04-01T00:00:00Z"
 # joined with a shuffle instead.
 BROADCAST_MAX_ROWS = 1_000_000
 
+# Producer settings for publishing to Kafka: wait for all in-sync replicas
+# and retry transient failures.
+KAFKA_PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "10"}
+
 # Topic layout used when the topic is a folder of files.
 TOPIC_NAME = "recentchange-contract"
 TOPIC_PARTITIONS = 4

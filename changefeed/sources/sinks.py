@@ -22,7 +22,8 @@ def publish_records(records: DataFrame, *, path: str | None = None, brokers: str
     """
     if brokers is not None:
         (records.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
-         .write.format("kafka").option("kafka.bootstrap.servers", brokers).option("topic", topic).save())
+         .write.format("kafka").option("kafka.bootstrap.servers", brokers).option("topic", topic)
+         .options(**config.KAFKA_PRODUCER_OPTIONS).save())
         return
     if path is None:
         raise ValueError("give either brokers or a path")

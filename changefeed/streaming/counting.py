@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefeed import config
-from changefeed.operators.contract import COUNTING_FIELDS, accepted_events
+from changefeed.operators.contract import COUNTING_FIELDS, accepted_events, rejected_messages
 from changefeed.operators.enrich import enrich_lookup, lookup_dedup
 from changefeed.operators.metrics import counts_by_project_family, counts_by_wiki, throughput_by_window
 from changefeed.operators.revisions import current_values
@@ -120,7 +120,8 @@ def start_counting_streams(records: DataFrame, lookup: DataFrame | None, tables_
                            metrics: list[str] | None = None, name_prefix: str = "changefeed",
                            preview_rows: int = 0, files: int = 1,
                            no_data_batches: bool = False, state_partitions: int | None = None,
-                           rocksdb: bool = False, cache_lookup: bool = False) -> dict[str, object]:
+                           rocksdb: bool = False, cache_lookup: bool = False,
+                           quarantine_path: str | None = None) -> dict[str, object]:
     """Starts one named update-mode query per metric; returns them by metric.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: every
@@ -138,6 +139,10 @@ def start_counting_streams(records: DataFrame, lookup: DataFrame | None, tables_
     partitions of the aggregate), which is fixed for the life of a
     checkpoint; size it to the cluster, not to the data.  ``rocksdb`` keeps
     state in RocksDB instead of the JVM heap, for large state.
+
+    With ``quarantine_path`` a fourth query, ``quarantine``, appends every
+    rejected record with its reason to Parquet files partitioned by reason
+    (checkpoint ``<checkpoint_root>/quarantine``).
     """
     trig = trigger or {"processingTime": config.TRIGGER_INTERVAL}
     aggs = counting_aggregates(records, lookup, window=window, delay=delay, metrics=metrics,
@@ -160,6 +165,11 @@ def start_counting_streams(records: DataFrame, lookup: DataFrame | None, tables_
             queries[metric] = (agg.writeStream.queryName(f"{name_prefix}_{metric}").outputMode("update")
                                .option("checkpointLocation", ckpt).trigger(**trig)
                                .foreachBatch(writer).start())
+        if quarantine_path is not None:
+            queries["quarantine"] = (
+                rejected_messages(records).writeStream.queryName(f"{name_prefix}_quarantine")
+                .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/quarantine").trigger(**trig)
+                .partitionBy("reason").format("parquet").option("path", quarantine_path).start())
     finally:
         for k, v in before.items():
             if v is None:

@@ -58,5 +58,6 @@ def start_publisher(lines: DataFrame, checkpoint: str, *, path: str | None = Non
     writer = (records.writeStream.queryName(query_name).option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"processingTime": config.TRIGGER_INTERVAL})))
     if brokers is not None:
-        return writer.format("kafka").option("kafka.bootstrap.servers", brokers).option("topic", topic).start()
+        return (writer.format("kafka").option("kafka.bootstrap.servers", brokers).option("topic", topic)
+                .options(**config.KAFKA_PRODUCER_OPTIONS).start())
     return writer.format("parquet").option("path", path).start()

@@ -150,3 +150,18 @@ def test_publisher_stream_equals_batch(spark, sf001, scratch):
     streamed = parse_contract(spark.read.parquet(f"{scratch}/topic")).select("offset", *CONTRACT_FIELDS)
     batch = feed_jobs.normalize_events(spark, sf001).withColumnRenamed("line_id", "offset")
     assert multiset(streamed.collect()) == multiset(batch.select("offset", *CONTRACT_FIELDS).collect())
+
+
+def test_quarantine_stream_equals_batch_rejects(spark, sf001, scratch):
+    from changefeed.operators.contract import rejected_messages
+    from changefeed.sources.topic import topic_stream
+    from changefeed.streaming.counting import run_to_end, start_counting_streams
+
+    records = topic_stream(spark, path=sf001, file_glob="topic_records.parquet")
+    queries = start_counting_streams(records, None, f"{scratch}/tables", f"{scratch}/ckpt",
+                                     trigger={"availableNow": True}, metrics=["throughput"],
+                                     name_prefix="quarantine_test", quarantine_path=f"{scratch}/quarantine")
+    run_to_end(queries)
+    got = spark.read.parquet(f"{scratch}/quarantine").select("topic", "partition", "offset", "reason")
+    want = rejected_messages(read_table(spark, sf001, "topic_records"))
+    assert multiset(got.collect()) == multiset(want.collect())
