@@ -2,9 +2,10 @@
 
 Event lines of the captured feed carry raw change objects whose fields may
 be absent or of any JSON type.  The payload is parsed once into a
-``VARIANT`` and every contract field is one expression over it; no row is
-ever rejected here.  The mapping is a single projection with no shuffle, so
-it runs at the speed of the scan.
+``VARIANT``; the raw fields are pulled out into columns and every contract
+field is an expression over those columns.  No row is ever rejected here.
+The mapping is projections only, with no shuffle, so it runs at the speed
+of the scan.
 """
 
 from __future__ import annotations

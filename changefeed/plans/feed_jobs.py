@@ -11,7 +11,7 @@ from changefeed import config
 from changefeed.functions import loose_json as lj
 from changefeed.functions.timetext import epoch_to_iso as epoch_iso
 from changefeed.functions.timetext import iso_millis as iso_ms
-from changefeed.functions.timetext import clock_column, normalize_iso_text as iso_text
+from changefeed.functions.timetext import normalize_iso_text as iso_text
 from changefeed.operators import normalize
 from changefeed.session import work_dir
 from changefeed.sources.feed import sse_data_lines as data_lines

@@ -274,7 +274,7 @@ SELECT concat_ws(',', ws, we, coalesce(edit_count::VARCHAR, ''), coalesce(bot_ed
 """
 
 
-def catalog_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Creates the three catalog tables under the shared folder, replays the
     given revision logs into them batch by batch (rows sharing a write time
     are one batch; a repeated batch replaces itself) and reports per table

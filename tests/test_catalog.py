@@ -31,7 +31,7 @@ def test_create_twice_and_replace_a_batch(spark):
 
 
 def test_replay_report(spark, sf001):
-    got = {r.table_name: r for r in serving_jobs.catalog_tables(spark, sf001).collect()}
+    got = {r.table_name: r for r in serving_jobs.create_tables(spark, sf001).collect()}
     snap = serving_jobs.snapshot_append(spark, sf001)
     assert got["throughput"].row_count == snap.count()
     assert got["throughput"].batch_count == snap.select("batch_id").distinct().count()

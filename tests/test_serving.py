@@ -8,7 +8,6 @@ from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from changefeed.operators import analytics, revisions as rev
 from changefeed.plans import serving_jobs
