@@ -56,15 +56,18 @@ def counting_aggregates(records: DataFrame, lookup: DataFrame | None, *,
                         window: str = config.WINDOW_DURATION,
                         delay: str = config.WATERMARK_DELAY,
                         metrics: list[str] | None = None,
-                        cache_lookup: bool = False) -> dict[str, DataFrame]:
+                        cache_lookup: bool = False, parsed: bool = False) -> dict[str, DataFrame]:
     """The streaming aggregates by metric name (a subset with ``metrics``).
 
+    ``records`` are topic records, or with ``parsed=True`` accepted events
+    that already carry ``event_ts``, ``wiki`` and ``bot`` (an event log).
+
     The static lookup is read again for every micro-batch, so edits to it
     apply to the next batch; ``cache_lookup`` keeps the deduplicated lookup
     in memory instead, saving that scan per batch.
     """
     wanted = metrics or METRICS
-    events = watermarked_events(records, delay)
+    events = records.withWatermark("event_ts", delay) if parsed else watermarked_events(records, delay)
     out: dict[str, DataFrame] = {}
     if "throughput" in wanted:
         out["throughput"] = throughput_by_window(events, window)
@@ -121,7 +124,7 @@ def start_counting_streams(records: DataFrame, lookup: DataFrame | None, tables_
                            preview_rows: int = 0, files: int = 1,
                            no_data_batches: bool = False, state_partitions: int | None = None,
                            rocksdb: bool = False, cache_lookup: bool = False,
-                           quarantine_path: str | None = None) -> dict[str, object]:
+                           quarantine_path: str | None = None, parsed: bool = False) -> dict[str, object]:
     """Starts one named update-mode query per metric; returns them by metric.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: every
@@ -142,11 +145,14 @@ def start_counting_streams(records: DataFrame, lookup: DataFrame | None, tables_
 
     With ``quarantine_path`` a fourth query, ``quarantine``, appends every
     rejected record with its reason to Parquet files partitioned by reason
-    (checkpoint ``<checkpoint_root>/quarantine``).
+    (checkpoint ``<checkpoint_root>/quarantine``).  ``parsed=True`` takes an
+    event log stream (see ``event_log``) instead of topic records.
     """
     trig = trigger or {"processingTime": config.TRIGGER_INTERVAL}
+    if parsed and quarantine_path is not None:
+        raise ValueError("an event log holds no rejected records; quarantine the topic instead")
     aggs = counting_aggregates(records, lookup, window=window, delay=delay, metrics=metrics,
-                               cache_lookup=cache_lookup)
+                               cache_lookup=cache_lookup, parsed=parsed)
     spark = records.sparkSession
     settings = {NO_DATA_BATCHES: str(no_data_batches).lower()}
     if state_partitions is not None:

@@ -165,3 +165,26 @@ def test_quarantine_stream_equals_batch_rejects(spark, sf001, scratch):
     got = spark.read.parquet(f"{scratch}/quarantine").select("topic", "partition", "offset", "reason")
     want = rejected_messages(read_table(spark, sf001, "topic_records"))
     assert multiset(got.collect()) == multiset(want.collect())
+
+
+def test_counting_from_the_event_log_equals_counting_from_the_topic(spark, sf001, scratch):
+    from changefeed.sources.topic import topic_stream
+    from changefeed.streaming.counting import run_to_end, start_counting_streams
+    from changefeed.streaming.event_log import event_log_stream, read_event_log, start_event_log
+
+    records = topic_stream(spark, path=sf001, file_glob="topic_records.parquet")
+    q = start_event_log(records, f"{scratch}/log", f"{scratch}/ckpt/log", trigger={"availableNow": True},
+                        query_name="event_log_test")
+    q.awaitTermination()
+    acc = accepted_events(read_table(spark, sf001, "topic_records"))
+    assert read_event_log(spark, f"{scratch}/log").count() == acc.count()
+    lookup = lookup_scan(spark, table_path(sf001, "wiki_lookup"))
+    queries = start_counting_streams(event_log_stream(spark, f"{scratch}/log"), lookup, f"{scratch}/tables",
+                                     f"{scratch}/ckpt", trigger={"availableNow": True}, name_prefix="from_log",
+                                     parsed=True)
+    run_to_end(queries)
+    got = latest_revisions(spark, f"{scratch}/tables", "by_project_family")
+    want = counts_by_project_family(enrich_lookup(acc, lookup))
+    assert multiset(got.collect()) == multiset(want.collect())
+    thr = latest_revisions(spark, f"{scratch}/tables", "throughput")
+    assert multiset(thr.collect()) == multiset(throughput_by_window(acc).collect())
