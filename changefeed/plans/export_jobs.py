@@ -33,7 +33,7 @@ def dashboard_from_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.dashboard_from_exports(_lines(spark, tables_dir))
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# Expected-result SQL (DuckDB, tables as views under their names).
 SOURCE_STATUS_SQL = r"""
 WITH files AS (
   SELECT path, max(modified_at) AS modified_at,

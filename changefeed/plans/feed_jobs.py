@@ -126,7 +126,7 @@ def feed_to_topic(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(out)
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the jobs
+# Expected-result SQL (DuckDB, tables as views under their names) for the jobs
 # above whose result is fully determined by simple text rules.
 SSE_DATA_LINES_SQL = r"""
 WITH t AS (

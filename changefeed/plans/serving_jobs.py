@@ -179,7 +179,7 @@ def export_dashboard_csvs(spark: SparkSession, tables_dir: str, stamp: str | Non
         "edit_count", "bot_edit_count", "batch_written_at")
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the jobs
+# Expected-result SQL (DuckDB, tables as views under their names) for the jobs
 # above whose result is fully determined.
 ROW_COUNTS_SQL = """
 SELECT 'throughput_revisions' AS table_name, count(*)::BIGINT AS row_count FROM throughput_revisions

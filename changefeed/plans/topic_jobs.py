@@ -117,7 +117,7 @@ def batch_stamp(spark: SparkSession, tables_dir: str,
     return stamp_batch(metrics.throughput_by_window(accepted(spark, tables_dir)), written_at)
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the jobs
+# Expected-result SQL (DuckDB, tables as views under their names) for the jobs
 # above whose result is fully determined.  Each builds on the same parse of
 # the topic: a value counts only if it is UTF-8 text holding a JSON object.
 TOPIC_PARSED_CTE = r"""

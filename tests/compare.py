@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with reference SQL run by DuckDB."""
+"""Comparison of a Spark result with expected-result SQL run by DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs whose result is fully determined, checked against reference SQL."""
+"""Jobs whose result is fully determined, checked against expected-result SQL."""
 
 from __future__ import annotations
 

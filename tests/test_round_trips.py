@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked by round trips and properties."""
+"""Queries without expected-result SQL, checked by round trips and properties."""
 
 from __future__ import annotations
 
