@@ -46,7 +46,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, sql, which):
+def test_matches_expected_sql(spark, job, sql, which):
     from tests.conftest import data_dir
 
     d = data_dir(which)
