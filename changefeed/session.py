@@ -66,8 +66,10 @@ def recommended_settings(total_cores: int, executor_memory_gb: float = 16.0) ->
     Shuffle partitions at three per core keep each reduce task small enough
     to fit in memory at any input size (adaptive execution then merges
     small ones); input splits of 128 MiB keep scan tasks even.  Skew handling
-    splits oversized shuffle partitions at run time.  Use these when building
-    the session; the jobs themselves never change them.
+    splits oversized shuffle partitions at run time.  Aggregate pushdown lets
+    the newest-batch lookups (``max(batch_written_at)``) read Parquet footers
+    instead of rows.  Use these when building the session; the jobs
+    themselves never change them.
     """
     cores = max(1, int(total_cores))
     split_mb = 128 if executor_memory_gb >= 8 else 64
@@ -78,5 +80,6 @@ def recommended_settings(total_cores: int, executor_memory_gb: float = 16.0) ->
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{split_mb}m",
         "spark.sql.shuffle.partitions": str(3 * cores),
         "spark.sql.files.maxPartitionBytes": f"{split_mb}m",
+        "spark.sql.parquet.aggregatePushdown": "true",
         "spark.sql.session.timeZone": "UTC",
     }

@@ -117,3 +117,66 @@ def test_recommended_settings():
 
     s = recommended_settings(4000)
     assert s["spark.sql.shuffle.partitions"] == "12000" and s["spark.sql.adaptive.enabled"] == "true"
+
+
+def _py_time(text):
+    import re
+
+    t = text.strip()
+    if not re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?", t):
+        return None
+    t = t.rstrip("Z")
+    base, _, frac = t.partition(".")
+    try:
+        dt = datetime.strptime(base, "%Y-%m-%dT%H:%M:%S").replace(tzinfo=timezone.utc)
+    except ValueError:
+        return None
+    return dt.replace(microsecond=int((frac + "000000")[:6])) if frac else dt
+
+
+def _py_count(text):
+    import re
+
+    t = text.strip()
+    return int(t) if re.fullmatch(r"[+-]?[0-9]+", t) else 0
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_dashboard_from_exports_brute_force(spark, which):
+    import pyarrow.parquet as pq
+    from tests.conftest import data_dir
+
+    d = data_dir(which)
+    lines = pq.read_table(f"{d}/export_lines.parquet").to_pylist()
+    files = {}
+    for r in lines:
+        files.setdefault(r["path"], []).append(r)
+    datasets = ["throughput", "by_wiki", "by_project_family"]
+    folders = {p.rsplit("/", 1)[0] for p in files if "/exports/" in p and p.rsplit("/", 1)[1][:-4] in datasets}
+    want = {}
+    for folder in folders:
+        site = folder.split("/exports/")[0]
+        rows = {}
+        for ds in datasets:
+            path = f"{folder}/{ds}.csv"
+            if path not in files:
+                path = f"{site}/sample/{ds}_sample.csv"
+            data = [r["line"] for r in sorted(files.get(path, []), key=lambda r: r["line_no"])
+                    if r["line_no"] > 1 and r["line"].strip()]
+            parsed = []
+            for line in data:
+                f = (line.split(",") + [""] * 5)[:5]
+                if ds == "throughput":
+                    parsed.append((_py_time(f[0]), _py_count(f[2]), _py_count(f[3]), _py_time(f[4]), None))
+                else:
+                    parsed.append((_py_time(f[0]), _py_count(f[3]), None, _py_time(f[4]), f[2]))
+            rows[ds] = parsed
+        t = [r for r in rows["throughput"] if r[3] is not None]
+        latest = max(t, key=lambda r: (r[3], -r[0].timestamp() if r[0] else 0, r[1])) if t else None
+        w = [r for r in rows["by_wiki"] if r[3] is not None]
+        newest = max((r[3] for r in w), default=None)
+        top_w = max((r for r in w if r[3] == newest), key=lambda r: r[1], default=None)
+        want[folder] = (latest[1] if latest else 0, latest[2] if latest else 0, top_w[1] if top_w else 0)
+    got = {r.folder: (r.latest_edit_count, r.latest_bot_edit_count, r.top_wiki_edit_count)
+           for r in dashboard.dashboard_from_exports(spark.read.parquet(f"{d}/export_lines.parquet")).collect()}
+    assert got == want
