@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from changefeed import config
 from changefeed.functions.kpi import bot_percentage, human_edit_count
 from changefeed.functions.timetext import iso_millis
+from changefeed.operators.enrich import sized_broadcast
 from changefeed.operators.revisions import dashboard_summary
 from changefeed.sources.exports import csv_snapshot_read, export_files, source_status, typed_snapshot_rows
 
@@ -22,7 +23,7 @@ from changefeed.sources.exports import csv_snapshot_read, export_files, source_s
 def served_rows(lines: DataFrame) -> DataFrame:
     """Typed rows of the file served for each site and dataset."""
     status = source_status(lines).select("site", "dataset", "path", "using_fallback")
-    return typed_snapshot_rows(lines).join(status, ["path", "dataset"])
+    return typed_snapshot_rows(lines).join(sized_broadcast(status), ["path", "dataset"])
 
 
 def _family_rows(rows: DataFrame, dataset: str, key: str) -> DataFrame:
@@ -33,7 +34,7 @@ def _family_rows(rows: DataFrame, dataset: str, key: str) -> DataFrame:
 def _newest_top(rows: DataFrame, key: str, n: int) -> DataFrame:
     newest = rows.groupBy("site").agg(F.max("batch_written_at").alias("newest"))
     w = Window.partitionBy("site").orderBy(F.col("edit_count").desc(), F.col("window_start").desc(), F.col(key).asc())
-    return (rows.join(newest, "site").where(F.col("batch_written_at") == F.col("newest"))
+    return (rows.join(sized_broadcast(newest), "site").where(F.col("batch_written_at") == F.col("newest"))
             .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n).drop("newest"))
 
 
