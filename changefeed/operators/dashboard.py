@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from changefeed import config
 from changefeed.functions.kpi import bot_percentage, human_edit_count
 from changefeed.functions.timetext import iso_millis
-from changefeed.operators.enrich import sized_broadcast
+from changefeed.operators.joins import sized_broadcast
 from changefeed.operators.revisions import dashboard_summary
 from changefeed.sources.exports import csv_snapshot_read, export_files, source_status, typed_snapshot_rows
 

@@ -1,8 +1,9 @@
 """Enrichment of events from the wiki lookup dimension.
 
 The lookup is small and static, so it is joined by broadcast.  The broadcast
-is behind a size check: a lookup above ``max_rows`` rows falls back to a
-shuffled join, which Catalyst and adaptive execution plan from statistics.
+is behind a size check (``joins.sized_broadcast``): a lookup above the bound
+falls back to a shuffled join, which Catalyst and adaptive execution plan
+from statistics.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefeed import config
+from changefeed.operators.joins import sized_broadcast
 
 
 def lookup_dedup(lookup: DataFrame) -> DataFrame:
@@ -24,16 +26,6 @@ def lookup_dedup(lookup: DataFrame) -> DataFrame:
     return lookup.groupBy("wiki").agg(best).select("wiki", "best.*")
 
 
-def sized_broadcast(small: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
-    """``small`` with a broadcast hint if it has at most ``max_rows`` rows.
-
-    Counting a dimension table is cheap; it proves the bound before the
-    hint is given.  Above the bound the DataFrame is returned unchanged.
-    """
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
-
-
 def enrich_lookup(events: DataFrame, lookup: DataFrame, *, dedup: bool = True,
                   max_broadcast_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
     """Left-joins events to the lookup on exact ``wiki`` and fills defaults.

@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from changefeed import config
+
+
+def sized_broadcast(small: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+    """``small`` with a broadcast hint if it has at most ``max_rows`` rows.
+
+    The side is counted first (a dimension table or an aggregate over few
+    keys, and the count stops after ``max_rows + 1`` rows), which proves the
+    bound before the hint is given.  Above the bound the DataFrame is
+    returned unchanged and the join is planned as a shuffle join.
+    """
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small

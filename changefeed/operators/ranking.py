@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changefeed.operators.enrich import sized_broadcast
+from changefeed.operators.joins import sized_broadcast
 
 DAY_SECONDS = 86_400
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefeed.functions.loose_json import ustrip
-from changefeed.operators.enrich import sized_broadcast
+from changefeed.operators.joins import sized_broadcast
 from changefeed.functions.timetext import parse_export_time
 
 DATASETS = ["throughput", "by_wiki", "by_project_family"]
