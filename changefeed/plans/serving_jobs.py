@@ -6,12 +6,14 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changefeed import config
 from changefeed.functions.kpi import bot_percentage, human_edit_count as humans
 from changefeed.functions.timetext import csv_timestamp_text, time_label
 from changefeed.operators import analytics, revisions as rev
 from changefeed.operators.ranking import dense_rank_by_time
+from changefeed.schemas import THROUGHPUT_SCHEMA, partitioned
 from changefeed.session import work_dir
 from changefeed.sources.exports import read_export_lines, typed_snapshot_rows
 from changefeed.sources.sinks import publish_csv_set, write_partitions
@@ -62,8 +64,9 @@ def snapshot_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     batches = dense_rank_by_time(_t(spark, tables_dir), "batch_written_at", "batch_id").dropDuplicates()
     for _ in range(2):
         write_partitions(batches, out, ["batch_id"])
-    return spark.read.parquet(out).select("batch_id", "window_start", "window_end", "edit_count",
-                                          "bot_edit_count", "batch_written_at")
+    schema = partitioned(THROUGHPUT_SCHEMA, {"batch_id": T.LongType()})
+    return spark.read.schema(schema).parquet(out).select(
+        "batch_id", "window_start", "window_end", "edit_count", "bot_edit_count", "batch_written_at")
 
 
 def batch_preview(spark: SparkSession, tables_dir: str, n: int = config.PREVIEW_ROWS) -> DataFrame:

@@ -80,3 +80,13 @@ EXPORT_LINE_SCHEMA = T.StructType([
     T.StructField("line_no", T.IntegerType()),
     T.StructField("line", T.StringType()),
 ])
+
+
+def partitioned(schema: T.StructType, partition_cols: dict[str, T.DataType]) -> T.StructType:
+    """``schema`` plus partition columns, for reading a partitioned table with
+    fixed types instead of types inferred from folder names."""
+    return T.StructType(list(schema.fields) + [T.StructField(n, t) for n, t in partition_cols.items()])
+
+
+# Revision tables as the counting streams write them.
+REVISION_PARTITIONS = {"run_id": T.StringType(), "batch_id": T.LongType()}

@@ -29,6 +29,7 @@ from changefeed.operators.contract import COUNTING_FIELDS, accepted_events, reje
 from changefeed.operators.enrich import enrich_lookup, lookup_dedup
 from changefeed.operators.metrics import counts_by_project_family, counts_by_wiki, throughput_by_window
 from changefeed.operators.revisions import current_values
+from changefeed.schemas import REVISION_PARTITIONS, REVISION_TABLES, partitioned
 from changefeed.sources.sinks import append_revision_batch
 
 METRICS = ["throughput", "by_wiki", "by_project_family"]
@@ -202,8 +203,10 @@ def run_to_end(queries: dict[str, object]) -> None:
 
 
 def read_revisions(spark: SparkSession, tables_root: str, metric: str) -> DataFrame:
-    """A revision table written by the counting streams."""
-    return spark.read.parquet(f"{tables_root.rstrip('/')}/{metric}")
+    """A revision table written by the counting streams (partition columns
+    ``run_id`` and ``batch_id`` typed as written, not inferred)."""
+    schema = partitioned(REVISION_TABLES[metric][0], REVISION_PARTITIONS)
+    return spark.read.schema(schema).parquet(f"{tables_root.rstrip('/')}/{metric}")
 
 
 def latest_revisions(spark: SparkSession, tables_root: str, metric: str) -> DataFrame:
