@@ -218,6 +218,12 @@ def latest_revisions(spark: SparkSession, tables_root: str, metric: str) -> Data
     return current_values(df, key, vals).select("window_start", "window_end", *key, *vals)
 
 
+def _stop_others(queries: dict[str, object], failed) -> None:
+    for other in queries.values():
+        if other is not failed and other.isActive:
+            other.stop()
+
+
 def await_first(queries: dict[str, object], poll_seconds: float = 1.0) -> str:
     """Waits until one of ``queries`` ends and returns its metric name.
 
@@ -225,13 +231,17 @@ def await_first(queries: dict[str, object], poll_seconds: float = 1.0) -> str:
     if it ended cleanly (as ``availableNow`` queries do) the others keep
     running.
     """
+    per_query = poll_seconds / max(len(queries), 1)
     while True:
         for metric, q in queries.items():
-            if not q.isActive or q.awaitTermination(poll_seconds / max(len(queries), 1)):
+            try:
+                ended = (not q.isActive) or q.awaitTermination(per_query)
+            except Exception:
+                _stop_others(queries, q)
+                raise
+            if ended:
                 err = q.exception()
                 if err is not None:
-                    for other in queries.values():
-                        if other is not q and other.isActive:
-                            other.stop()
+                    _stop_others(queries, q)
                     raise RuntimeError(f"query {q.name} failed: {err}")
                 return metric

@@ -188,3 +188,19 @@ def test_counting_from_the_event_log_equals_counting_from_the_topic(spark, sf001
     assert multiset(got.collect()) == multiset(want.collect())
     thr = latest_revisions(spark, f"{scratch}/tables", "throughput")
     assert multiset(thr.collect()) == multiset(throughput_by_window(acc).collect())
+
+
+def test_a_failing_query_stops_the_others(spark, scratch):
+    from pyspark.sql import functions as F
+    from changefeed.streaming.counting import await_first
+
+    topic = f"{scratch}/topic"
+    write_batch(spark, topic, 0, BATCHES[0])
+    ok = (spark.readStream.format("rate").option("rowsPerSecond", 1).load().writeStream.format("noop")
+          .queryName("keeps_running").option("checkpointLocation", f"{scratch}/c1").start())
+    bad_stream = spark.readStream.schema(TOPIC_RECORD_SCHEMA).option("pathGlobFilter", "b*.parquet").parquet(topic)
+    bad = (bad_stream.select(F.raise_error(F.lit("boom")).alias("x")).writeStream.format("noop")
+           .queryName("fails").option("checkpointLocation", f"{scratch}/c2").start())
+    with pytest.raises(Exception):
+        await_first({"ok": ok, "bad": bad})
+    assert not ok.isActive
