@@ -94,6 +94,11 @@ def test_export_round_trip(spark, sf001):
         [(r.window_start, r.edit_count, r.bot_edit_count, r.batch_written_at) for r in want]
     fams = {r.name for r in by["by_project_family"]}
     assert all(n is not None for n in fams)
+    for ds, job, key in (("by_wiki", serving_jobs.latest_by_wiki, "wiki"),
+                         ("by_project_family", serving_jobs.latest_by_project_family, "project_family")):
+        src = [(r.window_start, r.window_end, r[key], r.edit_count, r.batch_written_at) for r in job(spark, sf001).collect()]
+        out = [(r.window_start, r.window_end, r.name, r.edit_count, r.batch_written_at) for r in by[ds]]
+        assert sorted(out, key=repr) == sorted(src, key=repr)
 
 
 def test_failed_export_publishes_nothing(spark, tmp_path):
@@ -180,3 +185,15 @@ def test_dashboard_from_exports_brute_force(spark, which):
     got = {r.folder: (r.latest_edit_count, r.latest_bot_edit_count, r.top_wiki_edit_count)
            for r in dashboard.dashboard_from_exports(spark.read.parquet(f"{d}/export_lines.parquet")).collect()}
     assert got == want
+
+
+def test_lookup_csv_keeps_text_as_written(spark, tmp_path):
+    from changefeed.sources.tables import lookup_scan
+
+    # Made-up lookup rows with a trailing space, upper case and an empty family.
+    path = tmp_path / "lookup.csv"
+    path.write_text("wiki,project_family,language,region\n"
+                    "a.example ,Fam ,en,Europe\nB.EXAMPLE,Fam,,Asia\nc.example,,de,\n")
+    got = [tuple(r) for r in lookup_scan(spark, str(path)).collect()]
+    assert got == [("a.example ", "Fam ", "en", "Europe"), ("B.EXAMPLE", "Fam", None, "Asia"),
+                   ("c.example", None, "de", None)]
