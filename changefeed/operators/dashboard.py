@@ -4,7 +4,8 @@ Per site: the file served for each dataset (the newest export, else the
 sample), its typed rows, the eleven-figure summary and the three ordered row
 sets.  Row sets are nested arrays built per site from already bounded data:
 an export holds at most its export limit of rows, and the charts keep the
-top 15 wikis and 12 families of the newest batch.
+top 15 wikis and 12 families of the newest batch.  The document checkpoints
+its two small intermediate tables to the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ from changefeed.operators.revisions import dashboard_summary
 from changefeed.sources.exports import csv_snapshot_read, export_files, source_status, typed_snapshot_rows
 
 
-def served_rows(lines: DataFrame) -> DataFrame:
+def served_rows(lines: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Typed rows of the file served for each site and dataset."""
-    status = source_status(lines).select("site", "dataset", "path", "using_fallback")
+    status = (status if status is not None else source_status(lines)).select("site", "dataset", "path",
+                                                                             "using_fallback")
     return typed_snapshot_rows(lines).join(sized_broadcast(status), ["path", "dataset"])
 
 
@@ -32,10 +34,13 @@ def _family_rows(rows: DataFrame, dataset: str, key: str) -> DataFrame:
 
 
 def _newest_top(rows: DataFrame, key: str, n: int) -> DataFrame:
-    newest = rows.groupBy("site").agg(F.max("batch_written_at").alias("newest"))
-    w = Window.partitionBy("site").orderBy(F.col("edit_count").desc(), F.col("window_start").desc(), F.col(key).asc())
-    return (rows.join(sized_broadcast(newest), "site").where(F.col("batch_written_at") == F.col("newest"))
-            .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n).drop("newest"))
+    """The site's newest-batch rows ranked by count; a site's rows are one
+    served export file, bounded by the export limit."""
+    site = Window.partitionBy("site")
+    order = site.orderBy(F.col("edit_count").desc(), F.col("window_start").desc(), F.col(key).asc())
+    return (rows.withColumn("newest", F.max("batch_written_at").over(site))
+            .where(F.col("batch_written_at") == F.col("newest"))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).drop("newest"))
 
 
 def dashboard_document(lines: DataFrame, generated_at=None,
@@ -45,7 +50,10 @@ def dashboard_document(lines: DataFrame, generated_at=None,
     ``summary``, ``throughput``, ``by_wiki``, ``by_project_family`` and the
     whole document as JSON text in ``document``."""
     gen = F.current_timestamp() if generated_at is None else F.lit(generated_at).cast("timestamp")
-    rows = served_rows(lines)
+    # The status and the served rows are small and read several times below;
+    # a reliable checkpoint computes each once and cuts the lineage.
+    status = source_status(lines).checkpoint()
+    rows = served_rows(lines, status).checkpoint()
     thr = rows.where(F.col("dataset") == "throughput").select(
         "site", "window_start", "window_end", "edit_count", F.col("bot_edit_count"), "batch_written_at")
     wik = _family_rows(rows, "by_wiki", "wiki")
@@ -63,7 +71,6 @@ def dashboard_document(lines: DataFrame, generated_at=None,
     fam_sets = _newest_top(fam, "project_family", family_limit).groupBy("site").agg(F.sort_array(F.collect_list(
         F.struct("rank", "project_family", "edit_count", "window_start", "window_end", "batch_written_at")))
         .alias("by_project_family"))
-    status = source_status(lines)
     sources = status.groupBy("site").agg(F.sort_array(F.collect_list(F.struct(
         "dataset", "path", "updated_at", "using_fallback"))).alias("sources"))
 
