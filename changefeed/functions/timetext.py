@@ -105,6 +105,8 @@ def epoch_to_iso(value: Column) -> Column:
     """
     kind = json_kind(value)
     text = F.try_variant_get(value, "$", "string")
+    # Digit text longer than 20 characters is beyond year 9999 in any case;
+    # the guard only keeps the decimal cast from overflowing.
     seconds = (
         F.when(kind == "number", F.try_variant_get(value, "$", "decimal(38,9)"))
         .when((kind == "string") & text.rlike("^[0-9]+$") & (F.length(text) <= 20),

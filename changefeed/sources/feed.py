@@ -36,7 +36,7 @@ def sse_data_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | N
     stripped = F.inline(F.array(F.struct(ustrip(F.col(line_col)).alias("_text"))))
     text = (lines.where(F.col(line_col).contains("data:")).select(*keep, stripped)
             .where(F.col("_text").startswith("data:")))
-    payload = ustrip(F.substring(F.col("_text"), 6, 1 << 30))
+    payload = ustrip(F.substr(F.col("_text"), F.lit(6)))
     parsed = F.inline(F.array(F.struct(payload.alias("payload"), F.try_parse_json(payload).alias("raw"))))
     out = text.select(*keep, parsed).where(F.col("payload").startswith("{") & F.col("raw").isNotNull())
     return out.select(*keep, "payload", "raw") if with_raw else out.select(*keep, "payload")
