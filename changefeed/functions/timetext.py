@@ -105,12 +105,13 @@ def epoch_to_iso(value: Column) -> Column:
     """
     kind = json_kind(value)
     text = F.try_variant_get(value, "$", "string")
-    # Digit text longer than 20 characters is beyond year 9999 in any case;
-    # the guard only keeps the decimal cast from overflowing.
+    # Without leading zeros, digit text longer than 20 characters is beyond
+    # year 9999 in any case; the guard only keeps the decimal cast in range.
+    digits = F.regexp_replace(text, "^0+(?=[0-9])", "")
     seconds = (
         F.when(kind == "number", F.try_variant_get(value, "$", "decimal(38,9)"))
-        .when((kind == "string") & text.rlike("^[0-9]+$") & (F.length(text) <= 20),
-              text.try_cast("decimal(38,9)"))
+        .when((kind == "string") & text.rlike("^[0-9]+$") & (F.length(digits) <= 20),
+              digits.try_cast("decimal(38,9)"))
     )
     micros = F.bround(seconds * F.lit(1_000_000), 0).try_cast("bigint")
     in_range = micros.between(F.lit(MIN_MICROS), F.lit(MAX_MICROS))

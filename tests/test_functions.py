@@ -66,6 +66,8 @@ def test_normalize_iso_text(spark, dt, expected):
     ('{"timestamp": 1704067200.5}', "2024-01-01T00:00:00.500Z"),
     ('{"timestamp": "1704067200.5"}', "2026-04-01T00:00:00.000Z"),
     ('{"timestamp": 1704067200000}', "2026-04-01T00:00:00.000Z"),
+    ('{"timestamp": "0000000000000000000000001704067200"}', "2024-01-01T00:00:00.000Z"),
+    ('{"timestamp": "99999999999999999999999999999999"}', "2026-04-01T00:00:00.000Z"),
     ('{"timestamp": true}', "2026-04-01T00:00:00.000Z"),
     ('{"meta": "x", "timestamp": 0}', "1970-01-01T00:00:00.000Z"),
     ('{"meta": {"dt": " "}, "timestamp": 60}', "1970-01-01T00:01:00.000Z"),
