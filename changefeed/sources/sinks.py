@@ -45,25 +45,27 @@ def publish_records(records: DataFrame, *, path: str | None = None, brokers: str
 
 
 def stamp_batch(rows: DataFrame, written_at: datetime | str | None = None) -> DataFrame:
-    """Adds ``batch_written_at``, one instant shared by every row of the write."""
+    """Adds ``batch_written_at``, one instant shared by every row of the write.
+
+    The instant is taken once on the driver (now, unless given) and written
+    as a literal, so every task of the write stamps the same value.
+    """
     if written_at is None:
         written_at = datetime.now(timezone.utc)
-    if isinstance(written_at, datetime):
-        if written_at.tzinfo is None:
-            written_at = written_at.replace(tzinfo=timezone.utc)
-        return rows.withColumn("batch_written_at", F.lit(written_at).cast("timestamp"))
+    if isinstance(written_at, datetime) and written_at.tzinfo is None:
+        written_at = written_at.replace(tzinfo=timezone.utc)
     return rows.withColumn("batch_written_at", F.lit(written_at).cast("timestamp"))
 
 
-def write_partitions(rows: DataFrame, path: str, partition_cols: list[str], files_per_partition: int | None = None) -> None:
+def write_partitions(rows: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Writes ``rows`` so that each partition value replaces what was there.
 
     Dynamic partition overwrite makes a rewrite of the same partition
     idempotent and leaves every other partition untouched; an empty input
-    writes no file.
+    writes no file.  Rows are not shuffled by partition value first, so a
+    partition holding most rows is still written by many tasks.
     """
-    out = rows if files_per_partition is None else rows.repartition(files_per_partition, *partition_cols)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
