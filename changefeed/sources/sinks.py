@@ -69,6 +69,11 @@ def write_partitions(rows: DataFrame, path: str, partition_cols: list[str]) -> N
      .partitionBy(*partition_cols).parquet(path))
 
 
+# Rows per output file of a revision batch; a usual micro-batch is far
+# smaller and gives one file, a backfill batch is spread over several tasks.
+ROWS_PER_FILE = 1_000_000
+
+
 def append_revision_batch(batch: DataFrame, path: str, run_id: str, batch_id: int,
                           written_at: datetime | str | None = None, files: int = 1,
                           preview=None) -> int:
@@ -77,7 +82,9 @@ def append_revision_batch(batch: DataFrame, path: str, run_id: str, batch_id: in
     The batch is materialised once (persist and count) so that the write and
     the optional preview do not recompute the stateful batch.  An empty
     batch writes nothing.  Rewriting the same batch id replaces its rows, so
-    a retried batch is stored once.  Returns the number of rows written.
+    a retried batch is stored once.  The batch is written as ``files`` files,
+    or one per ``ROWS_PER_FILE`` rows if it is larger.  Returns the number of
+    rows written.
     """
     rows = batch.persist()
     try:
@@ -86,7 +93,8 @@ def append_revision_batch(batch: DataFrame, path: str, run_id: str, batch_id: in
             return 0
         out = (stamp_batch(rows, written_at).withColumn("run_id", F.lit(run_id))
                .withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")))
-        write_partitions(out.coalesce(files), path, ["run_id", "batch_id"])
+        parts = max(int(files), -(-n // ROWS_PER_FILE))
+        write_partitions(out.coalesce(parts), path, ["run_id", "batch_id"])
         if preview is not None:
             preview(out)
         return n
