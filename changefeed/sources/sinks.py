@@ -105,6 +105,9 @@ def append_revision_batch(batch: DataFrame, path: str, run_id: str, batch_id: in
 def publish_csv_set(spark: SparkSession, datasets: dict[str, DataFrame], exports_root: str, stamp: str) -> str:
     """Writes one headed CSV per dataset and publishes them together.
 
+    The datasets are bounded snapshots (top-N slices of the revision logs),
+    so each is written as a single file.
+
     Each dataset is written to a staging folder first; only when all writes
     have succeeded is the staging folder moved to ``<exports_root>/<stamp>``
     with files named ``<dataset>.csv``.  A failure leaves earlier exports in
