@@ -229,3 +229,28 @@ SELECT topic, "partition", "offset",
   CASE WHEN json_type(j, '$.meta_uri') IN ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract_string(j, '$.meta_uri') END AS meta_uri
 FROM obj
 """
+
+# The lookup reduced to one row per wiki: of differing rows, the least
+# (project_family, language, region) in binary order with nulls first.
+LOOKUP_DEDUP_SQL = """
+SELECT wiki, project_family, language, region FROM (
+  SELECT *, row_number() OVER (PARTITION BY wiki ORDER BY project_family COLLATE "C" ASC NULLS FIRST,
+                                                          language COLLATE "C" ASC NULLS FIRST,
+                                                          region COLLATE "C" ASC NULLS FIRST) AS rn
+  FROM wiki_lookup) WHERE rn = 1
+"""
+
+ENRICH_LOOKUP_SQL = TOPIC_PARSED_CTE + """, lookup AS (""" + LOOKUP_DEDUP_SQL + """)
+SELECT a.topic, a."partition", a."offset", a.wiki,
+       coalesce(l.project_family, 'Other') AS project_family,
+       coalesce(l.language, 'unknown') AS language,
+       coalesce(l.region, 'unknown') AS region
+FROM accepted a LEFT JOIN lookup l ON l.wiki = a.wiki
+"""
+
+COUNTS_BY_PROJECT_FAMILY_SQL = TOPIC_PARSED_CTE + """, lookup AS (""" + LOOKUP_DEDUP_SQL + """)
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end,
+       coalesce(l.project_family, 'Other') AS project_family, count(*)::BIGINT AS edit_count
+FROM accepted a LEFT JOIN lookup l ON l.wiki = a.wiki
+GROUP BY window_start, coalesce(l.project_family, 'Other')
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changefeed.plans.topic_jobs import COUNTS_BY_PROJECT_FAMILY_SQL, COUNTS_BY_WIKI_SQL, THROUGHPUT_BY_WINDOW_SQL
 from changefeed.session import work_dir
 from changefeed.sources.tables import lookup_scan, table_path
 from changefeed.sources.topic import topic_stream
@@ -62,3 +63,10 @@ def run_streams(spark: SparkSession, records_path: str, lookup: DataFrame, out:
     await_first(queries)
     run_to_end(queries)
     return f"{out}/tables"
+
+
+# Expected-result SQL: read in one trigger, nothing is late, so each stream
+# table's latest revisions equal the batch counts.
+STREAM_THROUGHPUT_TABLE_SQL = THROUGHPUT_BY_WINDOW_SQL
+STREAM_WIKI_TABLE_SQL = COUNTS_BY_WIKI_SQL
+STREAM_FAMILY_TABLE_SQL = COUNTS_BY_PROJECT_FAMILY_SQL

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from changefeed.plans import export_jobs, feed_jobs, serving_jobs, topic_jobs
+from changefeed.streaming import jobs as stream_jobs
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -41,6 +42,12 @@ CASES = [
     (feed_jobs.truthy_flag, feed_jobs.TRUTHY_FLAG_SQL),
     (export_jobs.typed_snapshot_rows, export_jobs.TYPED_SNAPSHOT_ROWS_SQL),
     (export_jobs.csv_snapshot_read, export_jobs.CSV_SNAPSHOT_READ_SQL),
+    (topic_jobs.lookup_dedup, topic_jobs.LOOKUP_DEDUP_SQL),
+    (topic_jobs.enrich_lookup, topic_jobs.ENRICH_LOOKUP_SQL),
+    (topic_jobs.counts_by_project_family, topic_jobs.COUNTS_BY_PROJECT_FAMILY_SQL),
+    (stream_jobs.stream_throughput_table, stream_jobs.STREAM_THROUGHPUT_TABLE_SQL),
+    (stream_jobs.stream_wiki_table, stream_jobs.STREAM_WIKI_TABLE_SQL),
+    (stream_jobs.stream_family_table, stream_jobs.STREAM_FAMILY_TABLE_SQL),
 ]
 
 
