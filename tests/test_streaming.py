@@ -204,3 +204,19 @@ def test_a_failing_query_stops_the_others(spark, scratch):
     with pytest.raises(Exception):
         await_first({"ok": ok, "bad": bad})
     assert not ok.isActive
+
+
+def test_batch_preview_is_shown_per_written_batch(spark, scratch, capsys):
+    from changefeed.streaming.counting import RevisionWriter
+
+    rows = spark.createDataFrame(
+        [(datetime(2026, 3, 2, 12, 0, tzinfo=timezone.utc), "a.example", 3),
+         (datetime(2026, 3, 2, 12, 5, tzinfo=timezone.utc), "b.example", 1),
+         (datetime(2026, 3, 2, 12, 5, tzinfo=timezone.utc), "c.example", 7)],
+        "window_start timestamp, wiki string, edit_count long")
+    writer = RevisionWriter(f"{scratch}/by_wiki", "run", preview_rows=2, preview_order=["window_start", "edit_count"])
+    writer(rows, 0)
+    shown = capsys.readouterr().out
+    assert shown.index("c.example") < shown.index("b.example") and "a.example" not in shown
+    writer(rows.limit(0), 1)
+    assert capsys.readouterr().out == ""
