@@ -69,10 +69,12 @@ def with_event_ts(parsed: DataFrame) -> DataFrame:
 
 
 def version_ok(version: str = config.SCHEMA_VERSION) -> Column:
+    """True where ``schema_version`` equals the accepted version."""
     return F.col("schema_version") == F.lit(version)
 
 
 def wiki_ok() -> Column:
+    """True where ``wiki`` is non-null and non-empty."""
     return F.col("wiki").isNotNull() & (F.length("wiki") > 0)
 
 

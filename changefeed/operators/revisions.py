@@ -60,10 +60,12 @@ def current_values(revisions: DataFrame, keys: list[str], value_cols: list[str])
 
 
 def current_wiki_counts(wiki_revisions: DataFrame) -> DataFrame:
+    """Current count per window and wiki."""
     return current_values(wiki_revisions, ["wiki"], ["edit_count"])
 
 
 def current_throughput(throughput_revisions: DataFrame) -> DataFrame:
+    """Current counts per window."""
     return current_values(throughput_revisions, [], ["edit_count", "bot_edit_count"])
 
 
@@ -226,8 +228,10 @@ def dashboard_summary(throughput: DataFrame, by_wiki: DataFrame, by_family: Data
 
 
 def latest_type() -> str:
+    """Type of the summary's latest-row pick."""
     return "struct<b:timestamp,o:bigint,e:bigint,bots:bigint,ws:timestamp,we:timestamp>"
 
 
 def top_w_type() -> str:
+    """Type of the summary's top-key pick."""
     return "struct<b:timestamp,e:bigint,k:string>"

@@ -14,22 +14,27 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every exported CSV data line as a typed row of its dataset."""
     return exports.typed_snapshot_rows(_lines(spark, tables_dir))
 
 
 def csv_snapshot_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export folder and dataset, the data lines the dashboard reads (the folder's file, else the sample)."""
     return exports.csv_snapshot_read(_lines(spark, tables_dir))
 
 
 def source_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and dataset, the file the dashboard serves, when it changed and whether it is the fallback."""
     return exports.source_status(_lines(spark, tables_dir))
 
 
 def dashboard_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One dashboard document per site: sources, summary and the three ordered row sets."""
     return dashboard.dashboard_document(_lines(spark, tables_dir))
 
 
 def dashboard_from_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One dashboard summary per export folder."""
     return dashboard.dashboard_from_exports(_lines(spark, tables_dir))
 
 

@@ -29,26 +29,31 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sse_data_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payload text of every event line of the captured feed (line_id, payload)."""
     return data_lines(_lines(spark, tables_dir))
 
 
 def normalize_events(spark: SparkSession, tables_dir: str,
                      clock: str | datetime | None = config.REPLAY_CLOCK) -> DataFrame:
+    """Every event line mapped to the 13 contract fields, with its line_id."""
     return normalize.normalize_events(data_lines(_lines(spark, tables_dir), with_raw=True), clock, keep=["line_id"])
 
 
 def resolve_event_time(spark: SparkSession, tables_dir: str,
                        clock: str | datetime | None = config.REPLAY_CLOCK) -> DataFrame:
+    """The contract event_time text of every event line (meta.dt, else the epoch timestamp, else the clock)."""
     return normalize.normalize_events(data_lines(_lines(spark, tables_dir), with_raw=True), clock,
                                       keep=["line_id"]).select("line_id", "event_time")
 
 
 def normalize_iso_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For event lines with a usable meta.dt, that text normalised to ISO with a Z (null where the clock would be used)."""
     staged = _raw(spark, tables_dir).withColumn("_dt", normalize.meta_dt_text(F.col("raw")))
     return staged.where(F.col("_dt").isNotNull()).select("line_id", iso_text(F.col("_dt")).alias("iso_text"))
 
 
 def epoch_to_iso(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For event lines whose timestamp is a number or digit text, the epoch seconds as ISO text with milliseconds."""
     ts = F.variant_get(F.col("raw"), "$.timestamp", "variant")
     kind = lj.json_kind(ts)
     text = F.try_variant_get(ts, "$", "string")
@@ -57,6 +62,7 @@ def epoch_to_iso(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def text_or_default(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The contract text fields wiki, title and event_type of every event line."""
     v = F.col("raw")
     return _raw(spark, tables_dir).select(
         "line_id",
@@ -66,11 +72,13 @@ def text_or_default(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def int_or_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The contract namespace_id of every event line, from a loosely typed namespace."""
     return _raw(spark, tables_dir).select(
         "line_id", lj.int_or_zero(F.variant_get(F.col("raw"), "$.namespace", "variant")).alias("namespace_id"))
 
 
 def truthy_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The contract bot and minor flags of every event line, by truthiness."""
     v = F.col("raw")
     return _raw(spark, tables_dir).select(
         "line_id", lj.truthy_flag(F.variant_get(v, "$.bot", "variant")).alias("bot"),
@@ -78,6 +86,7 @@ def truthy_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stringify_nullable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The contract user and meta_uri of every event line (null stays null, non-text is stringified)."""
     v = F.col("raw")
     return _raw(spark, tables_dir).select(
         "line_id", lj.stringify_nullable(F.variant_get(v, "$.user", "variant")).alias("user"),
@@ -85,15 +94,18 @@ def stringify_nullable(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def truncate_comment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The contract comment of every event line, long text cut to 2,048 characters plus an ellipsis."""
     return _raw(spark, tables_dir).select(
         "line_id", lj.truncate_comment(F.variant_get(F.col("raw"), "$.comment", "variant")).alias("comment"))
 
 
 def iso_millis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feed line's receive time as UTC ISO text with milliseconds."""
     return _lines(spark, tables_dir).select("line_id", iso_ms(F.col("received_at")).alias("received_iso"))
 
 
 def ingest_limit(spark: SparkSession, tables_dir: str, n: int = config.INGEST_LIMIT) -> DataFrame:
+    """The first ``n`` event lines in arrival order: what an ingest limited to ``n`` messages publishes."""
     return normalize.ingest_limit(data_lines(_lines(spark, tables_dir)), n)
 
 

@@ -35,19 +35,23 @@ def _f(spark: SparkSession, d: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of each revision table, repeats included."""
     return rev.row_counts({n: read_table(spark, tables_dir, n) for n in REVISION_TABLE_NAMES})
 
 
 def snapshot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The throughput revision log with its five columns."""
     return _t(spark, tables_dir).select("window_start", "window_end", "edit_count", "bot_edit_count",
                                         "batch_written_at")
 
 
 def current_value_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current count of every window and wiki in the by-wiki revision log."""
     return rev.current_wiki_counts(_w(spark, tables_dir))
 
 
 def top_n_per_window(spark: SparkSession, tables_dir: str, n: int = config.TOP_PER_WINDOW) -> DataFrame:
+    """The top ``n`` wikis of every window by current count."""
     return rev.top_n_per_window(rev.current_wiki_counts(_w(spark, tables_dir)), "wiki", n)
 
 
@@ -70,54 +74,67 @@ def snapshot_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_preview(spark: SparkSession, tables_dir: str, n: int = config.PREVIEW_ROWS) -> DataFrame:
+    """The first ``n`` rows of every written by-wiki batch, newest window and highest count first."""
     return rev.batch_preview(_w(spark, tables_dir), "wiki", n)
 
 
 def latest_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest 100 throughput revisions by write time, numbered."""
     return rev.latest_throughput(_t(spark, tables_dir), config.EXPORT_LIMIT_THROUGHPUT)
 
 
 def latest_by_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 25 by-wiki revisions by write time, then count."""
     return rev.latest_by_key(_w(spark, tables_dir), "wiki", config.EXPORT_LIMIT_WIKI)
 
 
 def latest_by_project_family(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 25 family revisions by write time, then count."""
     return rev.latest_by_key(_f(spark, tables_dir), "project_family", config.EXPORT_LIMIT_FAMILY)
 
 
 def throughput_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exported throughput revisions as a time series, numbered."""
     return rev.throughput_series(_t(spark, tables_dir), config.EXPORT_LIMIT_THROUGHPUT)
 
 
 def newest_batch_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every by-wiki row of the newest batch."""
     return rev.newest_batch_rows(_w(spark, tables_dir))
 
 
 def top_wikis_newest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest batch's top 15 wikis by count, for the chart."""
     return rev.top_n_newest_batch(_w(spark, tables_dir), "wiki", config.CHART_LIMIT_WIKI)
 
 
 def top_families_newest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest batch's top 12 project families by count."""
     return rev.top_n_newest_batch(_f(spark, tables_dir), "project_family", config.CHART_LIMIT_FAMILY)
 
 
 def recent_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 48 throughput revisions with the latest windows."""
     return rev.recent_windows(_t(spark, tables_dir), config.RECENT_WINDOWS)
 
 
 def latest_throughput_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The single newest throughput revision (earliest window of the newest batch)."""
     return rev.latest_throughput_row(_t(spark, tables_dir))
 
 
 def dashboard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's one-row summary of eleven figures from the three revision logs."""
     return rev.dashboard_summary(_t(spark, tables_dir), _w(spark, tables_dir), _f(spark, tables_dir))
 
 
 def bot_vs_human_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each window's current bot and human counts and bot percentage."""
     return rev.bot_vs_human_series(_t(spark, tables_dir))
 
 
 def human_edit_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Human count and bot percentage of every throughput revision."""
     t = _t(spark, tables_dir)
     return t.select("window_start", "batch_written_at",
                     humans(F.col("edit_count"), F.col("bot_edit_count")).alias("human_edit_count"),
@@ -125,6 +142,7 @@ def human_edit_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def time_labels(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
+    """24-hour clock labels of every throughput revision's window and write time in ``zone``."""
     t = _t(spark, tables_dir)
     return t.select("window_start", "batch_written_at",
                     time_label(F.col("window_start"), "HH:mm", zone).alias("window_label"),

@@ -26,6 +26,7 @@ def _lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def accepted(spark: SparkSession, tables_dir: str, keep: list[str] | None = None,
              fields: list[str] | None = contract.COUNTING_FIELDS) -> DataFrame:
+    """Accepted events of the topic (version 1.0, valid event time, non-empty wiki) with event_ts."""
     return contract.accepted_events(_records(spark, tables_dir), keep, fields)
 
 
@@ -43,62 +44,75 @@ def stream_source(spark: SparkSession, tables_dir: str, max_files_per_trigger: i
 
 
 def parse_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every topic record's identity and its 13 parsed contract fields (nulls where unparsable)."""
     return contract.parse_contract(_records(spark, tables_dir))
 
 
 def filter_schema_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identity and wiki of the records whose contract version is 1.0."""
     parsed = contract.parse_contract(_records(spark, tables_dir), fields=["schema_version", "wiki"])
     return contract.filter_schema_version(parsed).select(*RECORD_ID, "wiki")
 
 
 def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record's event_time text and its parsed event_ts (null unless in an accepted form)."""
     parsed = contract.parse_contract(_records(spark, tables_dir), fields=["event_time"])
     return contract.with_event_ts(parsed).select(*RECORD_ID, "event_time", "event_ts")
 
 
 def filter_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identity and event_ts of the records whose event time parses."""
     parsed = contract.with_event_ts(contract.parse_contract(_records(spark, tables_dir), fields=["event_time"]))
     return contract.filter_event_time(parsed).select(*RECORD_ID, "event_ts")
 
 
 def filter_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identity and wiki of the records whose wiki is non-null and non-empty."""
     parsed = contract.parse_contract(_records(spark, tables_dir), fields=["wiki"])
     return contract.filter_wiki(parsed).select(*RECORD_ID, "wiki")
 
 
 def lookup_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wiki lookup's four text columns, rows as stored."""
     return _lookup(spark, tables_dir)
 
 
 def lookup_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One lookup row per exact wiki, so that enrichment cannot multiply events."""
     return enrich.lookup_dedup(_lookup(spark, tables_dir))
 
 
 def enrich_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every accepted event with project_family, language and region from the lookup, defaults where missing."""
     events = accepted(spark, tables_dir)
     return enrich.enrich_lookup(events, _lookup(spark, tables_dir)).select(
         *RECORD_ID, "wiki", "project_family", "language", "region")
 
 
 def enrichment_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted events whose wiki has no lookup row, with the default family, language and region."""
     events = accepted(spark, tables_dir)
     return enrich.unmatched_events(events, _lookup(spark, tables_dir)).select(
         *RECORD_ID, "wiki", "project_family", "language", "region")
 
 
 def tumbling_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every accepted event's 5-minute window bounds."""
     return metrics.tumbling_window(accepted(spark, tables_dir)).select(*RECORD_ID, "window_start", "window_end")
 
 
 def throughput_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted events and bot events per 5-minute window."""
     return metrics.throughput_by_window(accepted(spark, tables_dir))
 
 
 def counts_by_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted events per 5-minute window and exact wiki."""
     return metrics.counts_by_wiki(accepted(spark, tables_dir))
 
 
 def counts_by_project_family(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted events per 5-minute window and project family, after enrichment."""
     enriched = enrich.enrich_lookup(accepted(spark, tables_dir), _lookup(spark, tables_dir))
     return metrics.counts_by_project_family(enriched)
 

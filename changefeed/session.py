@@ -33,6 +33,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -49,6 +50,7 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
+    """Files directly under ``folder`` whose names end with ``suffix``, sorted."""
     fs, p = _fs(spark, folder)
     return sorted(str(st.getPath().toString()) for st in fs.listStatus(p)
                   if st.isFile() and str(st.getPath().getName()).endswith(suffix))

@@ -32,19 +32,23 @@ def read_export_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def site_of(path: Column) -> Column:
+    """The site of an export path: everything before ``/exports/`` or ``/sample/``."""
     return F.regexp_extract(path, r"^(.*)/(exports|sample)/", 1)
 
 
 def folder_of(path: Column) -> Column:
+    """The export folder of a path under ``/exports/``."""
     return F.regexp_extract(path, r"^(.*/exports/[^/]+)/[^/]+$", 1)
 
 
 def dataset_of(path: Column) -> Column:
+    """The dataset named by a CSV file (its name without ``.csv`` and ``_sample``)."""
     name = F.regexp_extract(path, r"([^/]+)\.csv$", 1)
     return F.regexp_replace(name, "_sample$", "")
 
 
 def is_sample(path: Column) -> Column:
+    """Whether a path is a sample (fallback) file."""
     return path.rlike(r"/sample/[^/]+$")
 
 

@@ -13,6 +13,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of ``tables_dir``."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 

@@ -33,16 +33,19 @@ def run_metric(spark: SparkSession, tables_dir: str, metric: str, *, records_pat
 
 
 def stream_throughput_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the throughput stream over the topic; returns each window's latest revision."""
     tables = run_metric(spark, tables_dir, "throughput")
     return latest_revisions(spark, tables, "throughput")
 
 
 def stream_wiki_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the by-wiki stream over the topic; returns each window and wiki's latest revision."""
     tables = run_metric(spark, tables_dir, "by_wiki")
     return latest_revisions(spark, tables, "by_wiki")
 
 
 def stream_family_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the by-family stream over the topic; returns each window and family's latest revision."""
     tables = run_metric(spark, tables_dir, "by_project_family")
     return latest_revisions(spark, tables, "by_project_family")
 
