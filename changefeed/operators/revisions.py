@@ -92,14 +92,12 @@ def top_n_newest_batch(revisions: DataFrame, key: str, n: int) -> DataFrame:
 
 
 def export_order(key: str | None) -> list[Column]:
-    """Export order: write time, then count, both descending; ties by
-    window desc, then key asc, then the remaining columns."""
-    order = _desc("batch_written_at", "edit_count", "window_start")
+    """Export order.  Throughput: write time descending.  Keyed tables: write
+    time, then count, both descending.  Ties are broken by window descending,
+    then the key ascending, then the remaining columns."""
     if key is None:
-        order += [F.col("bot_edit_count").desc(), F.col("window_end").desc()]
-    else:
-        order += [F.col(key).asc(), F.col("window_end").desc()]
-    return order
+        return _desc("batch_written_at", "window_start", "edit_count", "bot_edit_count", "window_end")
+    return _desc("batch_written_at", "edit_count", "window_start") + [F.col(key).asc(), F.col("window_end").desc()]
 
 
 def latest_throughput(throughput_revisions: DataFrame, n: int = config.EXPORT_LIMIT_THROUGHPUT) -> DataFrame:

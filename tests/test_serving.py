@@ -135,3 +135,10 @@ def test_spike_flags(spark):
     got = {r.window_start: r.is_spike for r in analytics.traffic_spike_flags(_series_rows(spark, counts)).collect()}
     assert got[ts(5 * 24).replace(tzinfo=None)] is True
     assert not any(v for k, v in got.items() if k != ts(5 * 24).replace(tzinfo=None) and k > ts(60).replace(tzinfo=None))
+
+
+def test_throughput_export_breaks_write_time_ties_by_newer_window(spark):
+    t = spark.createDataFrame([(ts(0), ts(5), 50, 1, ts(7)), (ts(5), ts(10), 3, 0, ts(7)),
+                               (ts(-5), ts(0), 9, 0, ts(6))], THROUGHPUT_SCHEMA)
+    got = [(r.position, r.edit_count) for r in rev.latest_throughput(t, 2).orderBy("position").collect()]
+    assert got == [(1, 3), (2, 50)]
