@@ -58,3 +58,27 @@ def test_matches_expected_sql(spark, job, sql, which):
 
     d = data_dir(which)
     assert_matches_sql(job(spark, d), d, sql)
+
+
+ZONE_SENSITIVE = [
+    (topic_jobs.parse_event_time, topic_jobs.PARSE_EVENT_TIME_SQL),
+    (topic_jobs.throughput_by_window, topic_jobs.THROUGHPUT_BY_WINDOW_SQL),
+    (serving_jobs.time_labels, serving_jobs.TIME_LABELS_SQL),
+    (serving_jobs.csv_line, serving_jobs.CSV_LINE_SQL),
+    (feed_jobs.iso_millis, feed_jobs.ISO_MILLIS_SQL),
+    (export_jobs.typed_snapshot_rows, export_jobs.TYPED_SNAPSHOT_ROWS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ZONE_SENSITIVE, ids=[c[0].__name__ for c in ZONE_SENSITIVE])
+def test_results_do_not_depend_on_session_zone_or_ansi(spark, job, sql):
+    from tests.conftest import data_dir
+
+    d = data_dir("sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert_matches_sql(job(spark, d), d, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        spark.conf.unset("spark.sql.ansi.enabled")
