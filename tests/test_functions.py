@@ -173,3 +173,12 @@ def test_kpis(spark, total, bots, humans, pct):
     df = spark.createDataFrame([(total, bots)], "t long, b long")
     r = df.select(kpi.human_edit_count(F.col("t"), F.col("b")), kpi.bot_percentage(F.col("t"), F.col("b"))).collect()[0]
     assert (r[0], r[1]) == (humans, pct)
+
+
+def test_event_on_a_boundary_starts_the_new_window(spark):
+    from changefeed.operators.metrics import tumbling_window
+
+    df = spark.createDataFrame([(datetime(2026, 3, 2, 12, 5, tzinfo=timezone.utc),),
+                                (datetime(2026, 3, 2, 12, 4, 59, 999999, tzinfo=timezone.utc),)], "event_ts timestamp")
+    got = [(r.window_start.strftime("%H:%M"), r.window_end.strftime("%H:%M")) for r in tumbling_window(df).collect()]
+    assert got == [("12:05", "12:10"), ("12:00", "12:05")]
