@@ -99,10 +99,10 @@ def shingle_hashes(texts: list[bytes], width: int) -> list[np.ndarray]:
         if b - a >= width:
             out.append(np.unique(rolled[a : b - width + 1]))
         elif b > a:
-            short = np.uint64(b - a)
-            for w in words[a:b]:
-                short = mix(np.array([short * np.uint64(3) + w]))[0]
-            out.append(np.array([short], np.uint64))
+            short = np.full(1, b - a, np.uint64)
+            for i in range(a, b):
+                short = mix(short * np.uint64(3) + words[i : i + 1])
+            out.append(short)
         else:
             out.append(np.zeros(0, np.uint64))
     return out

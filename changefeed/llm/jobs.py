@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changefeed.llm import repeats
+from changefeed.llm import jaccard, repeats
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,3 +18,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how much text is covered by 400-byte strings found elsewhere too, and a digest of the rest."""
     return repeats.remove_repeats(spark, _table(spark, folder, "documents"), window=400).drop("kept")
+
+
+def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose three-word shingle sets have a Jaccard similarity of 0.9 or more."""
+    return jaccard.similar_groups(spark, _table(spark, folder, "documents"), width=3, percent=90).drop("text_key")
