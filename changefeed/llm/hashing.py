@@ -73,8 +73,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of ``texts``, lower-cased (A-Z), and each text's first word index (one more than texts).
+def word_edges(texts: list[bytes]) -> tuple[RunningHash, np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes with A-Z as a-z, word starts, word ends, each text's first word and one more) of the texts taken together.
 
     Words are runs of bytes other than ASCII white space.
     """
@@ -83,12 +83,13 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
     bounds = np.cumsum([1, *(len(t) + 1 for t in texts)])
-    return RunningHash(data, lower=True).of(starts, ends), np.searchsorted(starts, bounds)
+    return RunningHash(data, lower=True), starts, ends, np.searchsorted(starts, bounds)
 
 
 def shingle_hashes(texts: list[bytes], width: int) -> list[np.ndarray]:
     """Sorted distinct hashes of each text's ``width``-word shingles; a shorter text is one shingle, no words none."""
-    words, bounds = word_hashes(texts)
+    hashes, starts, ends, bounds = word_edges(texts)
+    words = hashes.of(starts, ends)
     n = max(0, len(words) - width + 1)
     rolled = np.zeros(n, np.uint64)
     for i in range(width):

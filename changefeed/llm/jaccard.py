@@ -6,8 +6,9 @@ first shingles are common takes a longer prefix and then must share more of them
 (Wang, Li and Feng, 2012).  Candidates are compared exactly.
 
 To group documents not every pair in a group of copies has to be compared: each
-prefix shingle first links its documents to one hub, and only documents that are
-still apart afterwards are paired with each other.
+prefix shingle first links its documents to a hub, the one with the fewest words
+of its own, and only documents that are still apart afterwards are paired with
+each other.
 """
 
 from __future__ import annotations
@@ -152,10 +153,10 @@ def similar_groups(spark: SparkSession, documents: DataFrame, width: int = 5, pe
 
     def candidates(pairs: DataFrame) -> DataFrame:
         fits = pairs.filter(f"x.n <= y.most and y.n <= x.most and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")
-        pair = fits.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b"), F.least("x.needed", "y.needed").alias("needed"),
+        pair = fits.select(F.col("x.key").alias("a"), F.col("y.key").alias("b"), F.least("x.needed", "y.needed").alias("needed"),
                            F.expr("least(x.n - x.at, y.n - y.at)").alias("left"), (F.col("x.n") + F.col("y.n")).alias("sizes"))
         return (pair.groupBy("a", "b").agg(F.count("*").alias("shared"), F.max("left").alias("left"), F.first("needed").alias("needed"), F.first("sizes").alias("sizes"))
-                .filter(f"shared >= needed and left * {100 + percent} >= {percent} * sizes").select("a", "b"))
+                .filter(f"shared >= needed and left * {100 + percent} >= {percent} * sizes"))
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         pairs = staged(spark, pairs, name)
@@ -168,15 +169,20 @@ def similar_groups(spark: SparkSession, documents: DataFrame, width: int = 5, pe
         return staged(spark, both.mapInArrow(_compare(percent), "a long, b long"), name + "-links")
 
     hubs = postings.groupBy("shingle").agg(F.min_by(F.struct("key", "at", "n", "needed", "most"), F.struct(F.expr("own / n"), "key")).alias("hub")).select("shingle", "hub.*")
-    to_hubs = postings.alias("x").join(hubs.alias("y"), "shingle").filter("x.key <> y.key")
-    links = linked(candidates(to_hubs), "hub-pairs")
-    joined = components(spark, links)
-
-    apart = postings.join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    split = apart.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("shingle")
-    apart = staged(spark, apart.join(split, "shingle"), "apart")
-    rest = candidates(apart.alias("x").join(apart.alias("y"), "shingle").filter("x.key < y.key and x.component <> y.component"))
-    joined = components(spark, links.unionByName(linked(rest, "other-pairs")))
+    links, joined = None, sets.select(F.col("key").alias("node"), F.col("key").alias("component")).limit(0)
+    for step in ("nearest-hub", "hubs", "all"):
+        named = postings.join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+        split = named.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("shingle")
+        apart = staged(spark, named.join(split, "shingle"), "apart") if links is not None else postings
+        if step == "all":
+            pairs = candidates(apart.alias("x").join(apart.alias("y"), "shingle").filter("x.key < y.key and x.component <> y.component"))
+        else:
+            pairs = candidates(apart.alias("x").join(hubs.alias("y"), "shingle").filter("x.key <> y.key"))
+        if step == "nearest-hub":
+            pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("left", "shared", "b")).alias("b"))
+        found = linked(pairs.select("a", "b"), step)
+        links = links.unionByName(found) if links is not None else found
+        joined = components(spark, links)
 
     groups = sets.join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
