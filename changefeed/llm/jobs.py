@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefeed.llm import credentials, encoding, jaccard, packing, personal, repeats, severity, spans
+from changefeed.llm import credentials, encoding, jaccard, neighbours, packing, personal, repeats, severity, spans, vector_groups
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,7 +25,7 @@ def _vocabulary() -> str:
 
 def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how much text is covered by 400-byte strings found elsewhere too, and a digest of the rest."""
-    return repeats.remove_repeats(spark, _table(spark, folder, "documents"), window=400).drop("kept")
+    return repeats.remove_repeats(spark, _table(spark, folder, "documents"), window=400).drop("kept", "row")
 
 
 def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +62,13 @@ def personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
     found = personal.find_personal_data(_table(spark, folder, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     return found.select("doc_id", *(spans.of_kind(F.col("base"), k).alias(f"n_{k}") for k in personal.BASE),
                         F.sha2(spans.written(F.col("base")), 256).alias("base_sha256"), spans.written(F.col("found")).alias("spans"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more."""
+    return vector_groups.near_groups(spark, _table(spark, folder, "embeddings"), cosine=0.9)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one."""
+    return neighbours.nearest_neighbours(spark, _table(spark, folder, "embeddings"), queries="vec_id % 50 = 0", count=5)

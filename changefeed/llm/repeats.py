@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changefeed.llm.hashing import RunningHash, chunks
 from changefeed.llm.staging import staged
@@ -36,6 +37,7 @@ SORT_SYMBOLS = 60_000
 
 _RUNS = "doc_id long, text_key long, start int, last int, at int, anchor long, body long"
 _CELLS = "doc_id long, text_key long, at int, core long, before binary, after binary"
+_CUT = {"kept": "string", "n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept_sha256": "string"}
 _SPANS = "doc_id long, text_key long, start int, stop int"
 
 
@@ -44,9 +46,10 @@ _ID = "coalesce(doc_id, 0L)"
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key, text; the key tells apart rows that share an id, and rows equal in both share their spans."""
+    """doc_id, text_key, text, row; the key tells apart rows that share an id, and rows equal in both share their spans."""
     text = F.coalesce("text", F.lit(""))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"), F.struct(F.lit(True), *others).alias("row"))
 
 
 def _texts(batch: pa.RecordBatch) -> list[bytes]:
@@ -199,8 +202,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for c, v in zip(out, (rest, len(text), len(text) - len(rest), len(removed), hashlib.sha256(rest).hexdigest())):
                 out[c].append(v)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(out["kept"], pa.binary()), *(pa.array(out[c], pa.int64()) for c in ("n_bytes", "n_removed", "n_spans")),
-             pa.array(out["kept_sha256"], pa.string())], names=["doc_id", *out])
+            [batch.column("doc_id"), batch.column("row"), pa.array([t.decode(errors="ignore") for t in out["kept"]], pa.string()), *(pa.array(out[c], pa.int64()) for c in ("n_bytes", "n_removed", "n_spans")),
+             pa.array(out["kept_sha256"], pa.string())], names=["doc_id", "row", *out])
 
 
 def _split_by_window(cells: DataFrame, window: int) -> DataFrame:
@@ -243,13 +246,16 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, window: int = 400)
 
     Texts are compared as UTF-8 bytes and never across documents; overlapping
     occurrences count, and all strings are judged on the input.  Returns one
-    row per row of ``documents``: doc_id, kept (binary, the rest of the text),
-    n_bytes, n_removed, n_spans (maximal removed runs), kept_sha256.  A null
-    text is empty; texts shorter than ``window`` stay whole; of repeated rows
-    every copy loses the shared text.  Other columns are ignored.
+    row per row of ``documents``: doc_id, row (its other columns as a struct),
+    kept (the rest of the text, without characters cut in half), n_bytes,
+    n_removed, n_spans (maximal removed runs) and kept_sha256 (over the remaining
+    bytes).  A null text is empty; texts shorter than ``window`` stay whole; of
+    repeated rows every copy loses the shared text.
     """
     docs = _keyed(documents)
-    spans = (repeated_spans(spark, docs.withColumn("doc_id", F.expr(_ID)), window).groupBy(F.col("doc_id").alias("id"), "text_key")
+    spans = (repeated_spans(spark, docs.select(F.expr(_ID).alias("doc_id"), "text_key", "text"), window).groupBy(F.col("doc_id").alias("id"), "text_key")
              .agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
-    return (docs.withColumn("id", F.expr(_ID)).join(spans, ["id", "text_key"], "left").select("doc_id", "text", "spans")
-            .mapInArrow(_cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string"))
+    schema = StructType([docs.schema["doc_id"], docs.schema["row"]])
+    for name, kind in _CUT.items():
+        schema = schema.add(name, kind)
+    return (docs.withColumn("id", F.expr(_ID)).join(spans, ["id", "text_key"], "left").select("doc_id", "row", "text", "spans").mapInArrow(_cut, schema))

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changefeed.llm.hashing import chunks, word_edges
 
@@ -24,6 +25,8 @@ STEM_BYTES = 4
 SAMPLE_DOCS, SAMPLE_BYTES = 8_000, 20_000
 #: Toxic documents are graded 1 to TOXIC_GRADES by how dense their toxic vocabulary is.
 TOXIC_GRADES = 3
+#: Probability of a grade above 0 from which a document counts as toxic; below one half, as toxic documents are rare.
+TOXIC_FROM = 0.3
 
 
 @dataclass(frozen=True)
@@ -62,7 +65,7 @@ def toxic_grades(text: np.ndarray, feature: np.ndarray, value: np.ndarray, toxic
     return np.where(toxic, 1 + np.searchsorted(cuts, density, side="left"), 0)
 
 
-def fit_severity(text: np.ndarray, feature: np.ndarray, value: np.ndarray, grade: np.ndarray, steps: int = 60) -> SeverityModel:
+def fit_severity(text: np.ndarray, feature: np.ndarray, value: np.ndarray, grade: np.ndarray, steps: int = 150) -> SeverityModel:
     """Maximum likelihood with a light penalty on the weights, by adaptive gradient steps.
 
     Features count by how much more often they occur in documents above grade 0 (their log odds).
@@ -121,8 +124,8 @@ def train(documents: DataFrame, labels: DataFrame) -> SeverityModel:
 def score(spark: SparkSession, documents: DataFrame, model: SeverityModel) -> DataFrame:
     """``documents`` with severity (expected grade), severity_grade (likeliest side of each threshold) and is_toxic.
 
-    A document is toxic if a grade above 0 is likelier than not.  Null and
-    blank texts are clean.  Columns of ``documents`` with these names are replaced.
+    A document is toxic if a grade above 0 has a probability over TOXIC_FROM.
+    Null and blank texts are clean.  Columns of ``documents`` with these names are replaced.
     """
     shared = spark.sparkContext.broadcast(model)
 
@@ -134,10 +137,10 @@ def score(spark: SparkSession, documents: DataFrame, model: SeverityModel) -> Da
                 text, feature, value = text_features(part)
                 scores.append(np.bincount(text, value * model.weights[feature], len(part)))
             above = model.above(np.concatenate([np.zeros(0), *scores]))
-            columns = [*batch.columns, pa.array(above.sum(axis=1)), pa.array((above > 0.5).sum(axis=1).astype(np.int32)), pa.array(above[:, 0] > 0.5)]
+            columns = [*batch.columns, pa.array(above.sum(axis=1)), pa.array((above > 0.5).sum(axis=1).astype(np.int32)), pa.array(above[:, 0] > TOXIC_FROM)]
             yield pa.RecordBatch.from_arrays(columns, schema=pa.schema([*batch.schema, ("severity", pa.float64()), ("severity_grade", pa.int32()), ("is_toxic", pa.bool_())]))
 
     kept = documents.drop("severity", "severity_grade", "is_toxic")
     text_at = kept.columns.index("text")
-    schema = kept.schema.add("severity", "double").add("severity_grade", "int").add("is_toxic", "boolean")
+    schema = StructType([*kept.schema]).add("severity", "double").add("severity_grade", "integer").add("is_toxic", "boolean")
     return kept.mapInArrow(run, schema)

@@ -40,7 +40,7 @@ def corpus(seed):
 def test_matches_a_count_of_all_windows(spark, monkeypatch, window, group_rows):
     monkeypatch.setattr(repeats, "GROUP_ROWS", group_rows)
     rows = corpus(window)
-    got = repeats.remove_repeats(spark, spark.createDataFrame(rows, SCHEMA).repartition(3), window).drop("kept").collect()
+    got = repeats.remove_repeats(spark, spark.createDataFrame(rows, SCHEMA).repartition(3), window).drop("kept", "row").collect()
     assert sorted(map(tuple, got), key=str) == expected(rows, window)
 
 
