@@ -57,11 +57,11 @@ class RunningHash:
         return mix((self.sums[k:] - self.sums[:n]) * self.down[:n]) if n > 0 else np.zeros(0, np.uint64)
 
 
-def chunks(texts: list[bytes]):
-    """Splits a batch into (first index, texts) of about CHUNK_BYTES each; a longer text stands alone."""
+def chunks(texts: list[bytes], most: int = CHUNK_BYTES):
+    """Splits a batch into (first index, texts) of about ``most`` bytes each; a longer text stands alone."""
     first, size = 0, 0
     for i, t in enumerate(texts):
-        if size and size + len(t) > CHUNK_BYTES:
+        if size and size + len(t) > most:
             yield first, texts[first:i]
             first, size = i, 0
         size += len(t) + 1

@@ -75,13 +75,13 @@ def fit_severity(text: np.ndarray, feature: np.ndarray, value: np.ndarray, grade
         (np.bincount(feature[~bad[text]], minlength=FEATURES) + 0.5) / ((~bad).sum() + 1))
     seen = np.bincount(feature, minlength=FEATURES) >= 3
     odds = np.where(seen, odds, 0.0)
-    value = value * odds[feature]
+    value = value * odds.astype(np.float32)[feature]
     n, top = len(grade), max(1, int(grade.max(initial=0)))
     weights, gaps = np.zeros(FEATURES), np.r_[1.0, np.zeros(top - 1)]  # thresholds: the first, then log gaps
     first, second = np.zeros(FEATURES + top), np.zeros(FEATURES + top)
     for t in range(1, steps + 1):
         thresholds = np.cumsum(np.r_[gaps[0], np.exp(gaps[1:])])
-        edge = _sigmoid(np.bincount(text, value * weights[feature], n)[:, None] - thresholds)
+        edge = _sigmoid(np.bincount(text, value * weights.astype(np.float32)[feature], n)[:, None] - thresholds)
         # P(grade = g) is the difference of two neighbouring edges.
         full = np.c_[np.ones(n), edge, np.zeros(n)]
         slope = full * (1 - full)
@@ -93,7 +93,7 @@ def fit_severity(text: np.ndarray, feature: np.ndarray, value: np.ndarray, grade
         by_edge[rows, grade + 1] += slope[rows, grade + 1] / p
         by_threshold = by_edge[:, 1:-1].sum(axis=0)
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.r_[1.0, np.exp(gaps[1:])]
-        up = np.r_[np.bincount(feature, value * by_score[text], FEATURES), by_gap] / max(1, n)
+        up = np.r_[np.bincount(feature, value * by_score.astype(np.float32)[text], FEATURES), by_gap] / max(1, n)
         up[:FEATURES] -= 1e-6 * weights
         first, second = 0.9 * first + 0.1 * up, 0.99 * second + 0.01 * up**2
         step = 0.3 * first / (1 - 0.9**t) / (np.sqrt(second / (1 - 0.99**t)) + 1e-6)
@@ -111,10 +111,12 @@ def train(documents: DataFrame, labels: DataFrame) -> SeverityModel:
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS))
     rows = (documents.select("doc_id", F.substring(F.coalesce("text", F.lit("")).cast("binary"), 1, SAMPLE_BYTES).alias("text"))
             .join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(SAMPLE_DOCS).collect())
-    parts, toxic, done = [], np.array([r["toxic"] > 0 for r in rows], bool), 0
-    for first, part in chunks([bytes(r["text"]) for r in rows]):
+    parts, toxic = [], np.array([r["toxic"] > 0 for r in rows], bool)
+    texts = [bytes(r["text"]) for r in rows]
+    del rows
+    for first, part in chunks(texts, most=1 << 19):  # small pieces and numbers: this runs on the driver
         text, feature, value = text_features(part)
-        parts.append((text + first, feature, value))
+        parts.append(((text + first).astype(np.int32), feature.astype(np.int32), value.astype(np.float32)))
     if not toxic.any():
         return SeverityModel(np.zeros(FEATURES, np.float32), np.full(1, 60.0))
     text, feature, value = (np.concatenate(c) for c in zip(*parts))
