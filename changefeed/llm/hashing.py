@@ -13,7 +13,7 @@ import numpy as np
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 2**64)
 #: Bytes hashed at a time; bounds a task's memory whatever the batch holds.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 
 @lru_cache(maxsize=2)

@@ -6,8 +6,8 @@ first shingles are common takes a longer prefix and then must share more of them
 (Wang, Li and Feng, 2012).  Candidates are compared exactly.
 
 To group documents not every pair in a group of copies has to be compared: each
-prefix shingle first links its documents to a hub, the one with the fewest words
-of its own, and only documents that are still apart afterwards are paired with
+prefix shingle first links its documents to a hub, the one whose shingles
+the most others hold, and only documents that are still apart afterwards are paired with
 each other.
 """
 
@@ -143,44 +143,46 @@ def similar_groups(spark: SparkSession, documents: DataFrame, width: int = 5, pe
     sets = members.filter("n > 0").groupBy("key").agg(F.min(F.coalesce("doc_id", F.lit(2**63 - 1))).alias("first_id"), F.min_by("text_key", F.coalesce("doc_id", F.lit(2**63 - 1))).alias("text_key"))
 
     rows = staged(spark, docs.mapInArrow(_prefixes(width, percent, shared), "shingle long, key long, at int, n int, needed int"), "prefixes")
-    matched = rows.groupBy("shingle").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high").select("shingle")
+    matched = rows.groupBy("shingle").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("holders")).filter("low < high").select("shingle", "holders")
     postings = rows.join(matched, "shingle").dropDuplicates(["shingle", "key"])
     # What precedes a set's first matched shingle is its own, which bounds the size of any partner.
-    first = postings.groupBy("key").agg(F.min("at").alias("own"))
+    first = postings.groupBy("key").agg(F.min("at").alias("own"), F.expr("sum(log2(holders)) / first(n)").alias("common"))
     postings = (postings.join(first, "key").withColumn("most", F.expr(f"(n - own) * {100 + percent} div {percent} - n"))
                 .filter(f"most * 100 >= n * {percent}"))
     postings = staged(spark, postings, "postings")
 
-    def candidates(pairs: DataFrame) -> DataFrame:
-        fits = pairs.filter(f"x.n <= y.most and y.n <= x.most and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")
-        pair = fits.select(F.col("x.key").alias("a"), F.col("y.key").alias("b"), F.least("x.needed", "y.needed").alias("needed"),
-                           F.expr("least(x.n - x.at, y.n - y.at)").alias("left"), (F.col("x.n") + F.col("y.n")).alias("sizes"))
-        return (pair.groupBy("a", "b").agg(F.count("*").alias("shared"), F.max("left").alias("left"), F.first("needed").alias("needed"), F.first("sizes").alias("sizes"))
-                .filter(f"shared >= needed and left * {100 + percent} >= {percent} * sizes"))
+    def pairs(others: DataFrame, condition: str) -> DataFrame:
+        """Postings against ``others`` by shingle, where sizes allow a similar pair."""
+        fits = f"{condition} and x.n <= y.most and y.n <= x.most and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"
+        return apart.alias("x").join(others.alias("y"), "shingle").filter(fits).select(
+            F.col("x.key").alias("a"), F.col("y.key").alias("b"), F.least("x.needed", "y.needed").alias("needed"),
+            F.expr("least(x.n - x.at, y.n - y.at)").alias("left"), (F.col("x.n") + F.col("y.n")).alias("sizes"))
 
-    def linked(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = staged(spark, pairs, name)
-        wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct().join(sets, "key")
+    def linked(chosen: DataFrame, name: str) -> DataFrame:
+        chosen = staged(spark, chosen, name)
+        wanted = chosen.select(F.col("a").alias("key")).union(chosen.select("b")).distinct().join(sets, "key")
         found = (docs.withColumn("first_id", F.coalesce("doc_id", F.lit(2**63 - 1))).join(wanted, ["first_id", "text_key"])
                  .dropDuplicates(["key"]).select("key", "text").mapInArrow(_emit_sets(width), "key long, shingles binary"))
         found = staged(spark, found, name + "-sets")
-        both = (pairs.join(found.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a")
+        both = (chosen.join(found.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a")
                 .join(found.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b"))
         return staged(spark, both.mapInArrow(_compare(percent), "a long, b long"), name + "-links")
 
-    hubs = postings.groupBy("shingle").agg(F.min_by(F.struct("key", "at", "n", "needed", "most"), F.struct(F.expr("own / n"), "key")).alias("hub")).select("shingle", "hub.*")
+    hubs = postings.groupBy("shingle").agg(F.max_by(F.struct("key", "at", "n", "needed", "most"), F.struct("common", "key")).alias("hub")).select("shingle", "hub.*")
     links, joined = None, sets.select(F.col("key").alias("node"), F.col("key").alias("component")).limit(0)
     for step in ("nearest-hub", "hubs", "all"):
         named = postings.join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
         split = named.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("shingle")
         apart = staged(spark, named.join(split, "shingle"), "apart") if links is not None else postings
         if step == "all":
-            pairs = candidates(apart.alias("x").join(apart.alias("y"), "shingle").filter("x.key < y.key and x.component <> y.component"))
+            # The first shared shingles of a similar pair leave room for the overlap it needs; later ones are not counted.
+            early = pairs(apart, "x.key < y.key and x.component <> y.component").filter(f"(left + needed - 1) * {100 + percent} >= {percent} * sizes")
+            chosen = early.groupBy("a", "b").agg(F.count("*").alias("shared"), F.first("needed").alias("needed")).filter("shared >= needed")
         else:
-            pairs = candidates(apart.alias("x").join(hubs.alias("y"), "shingle").filter("x.key <> y.key"))
+            chosen = pairs(hubs, "x.key <> y.key").groupBy("a", "b").agg(F.max("left").alias("left"), F.count("*").alias("shared"))
         if step == "nearest-hub":
-            pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("left", "shared", "b")).alias("b"))
-        found = linked(pairs.select("a", "b"), step)
+            chosen = chosen.groupBy("a").agg(F.max_by("b", F.struct("shared", "left", "b")).alias("b"))
+        found = linked(chosen.select("a", "b"), step)
         links = links.unionByName(found) if links is not None else found
         joined = components(spark, links)
 
