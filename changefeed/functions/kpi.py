@@ -18,5 +18,10 @@ def bot_percentage(total: Column, bots: Column) -> Column:
     tenths, so halves always round up instead of depending on the binary value
     of the quotient.
     """
-    tenths = (F.lit(2000) * bots + total).cast("decimal(38,0)") / (F.lit(2) * total).cast("decimal(38,0)")
-    return F.when(total > 0, F.floor(tenths).cast("double") / 10.0).otherwise(F.lit(0.0))
+    def whole(c: Column) -> Column:
+        return c.cast("decimal(24,0)")
+
+    doubled = whole(total) * 2
+    above = whole(bots) * 2000 + whole(total)
+    tenths = (above - above % F.when(total > 0, doubled)) / doubled
+    return F.when(total > 0, F.round(tenths).cast("double") / 10.0).otherwise(F.lit(0.0))

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from changefeed.functions.loose_json import json_kind, ustrip
 
 # Accepted event-time text: seconds with 0 to 3 fraction digits and a literal Z.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,3})?Z$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,3})?Z\z"
 # Export time text: optional fraction, optional Z, no other zone.
-EXPORT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?$"
+EXPORT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?\z"
 
 ISO_MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
@@ -110,10 +110,12 @@ def epoch_to_iso(value: Column) -> Column:
     digits = F.regexp_replace(text, "^0+(?=[0-9])", "")
     seconds = (
         F.when(kind == "number", F.try_variant_get(value, "$", "decimal(38,9)"))
-        .when((kind == "string") & text.rlike("^[0-9]+$") & (F.length(digits) <= 20),
+        .when((kind == "string") & text.rlike(r"^[0-9]+\z") & (F.length(digits) <= 20),
               digits.try_cast("decimal(38,9)"))
     )
-    micros = F.bround(seconds * F.lit(1_000_000), 0).try_cast("bigint")
+    # Multiplying comes after the range check: a huge number must not overflow.
+    seconds = F.when(F.abs(seconds) < 10**12, seconds)
+    micros = F.bround(seconds.cast("decimal(22,9)") * F.lit(1_000_000), 0).try_cast("bigint")
     in_range = micros.between(F.lit(MIN_MICROS), F.lit(MAX_MICROS))
     return F.when(in_range, F.date_format(_ntz_from_micros(micros), ISO_MILLIS_FORMAT))
 

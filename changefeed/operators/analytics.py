@@ -34,7 +34,8 @@ def _spread(series: DataFrame, first: int, last: int, duration: str) -> DataFram
 def throughput_moving_average(series: DataFrame, lookback: int = 12,
                               duration: str = config.WINDOW_DURATION) -> DataFrame:
     """Trailing moving average of ``edit_count`` over ``lookback`` windows
-    (the window itself and the ``lookback - 1`` before it).
+    (the window itself and the ``lookback - 1`` before it); windows without
+    events, such as those before the series starts, do not count as zero.
 
     Input: one row per window (``window_start``, ``window_end``,
     ``edit_count``).  Output adds ``moving_avg`` and ``windows_with_events``
@@ -45,7 +46,7 @@ def throughput_moving_average(series: DataFrame, lookback: int = 12,
         F.sum("edit_count").alias("span_total"), F.count(F.lit(1)).alias("windows_with_events"))
     return series.join(sums, "window_start").select(
         "window_start", "window_end", "edit_count",
-        (F.col("span_total") / F.lit(float(lookback))).alias("moving_avg"),
+        (F.col("span_total") / F.col("windows_with_events")).alias("moving_avg"),
         F.col("windows_with_events").cast("int").alias("windows_with_events"))
 
 
@@ -54,21 +55,23 @@ def traffic_spike_flags(series: DataFrame, lookback: int = 12, z: float = 3.0, m
     """Flags windows whose count is far above the preceding ``lookback`` windows.
 
     The baseline is the mean and standard deviation of the ``lookback``
-    windows before each window (empty windows count as zero).  A window is a
+    windows before each window (windows without
+    events are gaps, not zeros).  A window is a
     spike when its count exceeds the mean by more than ``z`` standard
     deviations and by at least ``min_excess`` events; the second rule keeps
     quiet periods, where the deviation is tiny, from flagging noise.
     """
     spread = _spread(series, 1, lookback, duration)
     base = spread.groupBy(F.col("target").alias("window_start")).agg(
-        F.sum("edit_count").alias("s"), F.sum(F.col("edit_count") * F.col("edit_count")).alias("ss"))
-    n = float(lookback)
-    mean = F.coalesce(F.col("s"), F.lit(0)) / n
-    var = F.greatest(F.coalesce(F.col("ss"), F.lit(0)) / n - mean * mean, F.lit(0.0))
+        F.count("*").alias("n"), F.sum("edit_count").alias("s"), F.sum(F.col("edit_count") * F.col("edit_count")).alias("ss"))
+    # No baseline, and so no verdict, before half of the earlier windows exist.
+    enough = F.col("n") >= lookback / 2
+    mean = F.when(enough, F.col("s") / F.col("n"))
+    var = F.when(enough, F.greatest(F.col("ss") / F.col("n") - mean * mean, F.lit(0.0)))
     std = F.sqrt(var)
     out = series.join(base, "window_start", "left").select(
         "window_start", "window_end", "edit_count", mean.alias("baseline_mean"), std.alias("baseline_std"))
     excess = F.col("edit_count") - F.col("baseline_mean")
     zscore = F.when(F.col("baseline_std") > 0, excess / F.col("baseline_std"))
     return out.withColumn("z_score", zscore).withColumn(
-        "is_spike", (excess >= min_excess) & (F.coalesce(F.col("z_score") > z, excess > 0)))
+        "is_spike", F.coalesce((excess >= min_excess) & F.coalesce(F.col("z_score") > z, excess > 0), F.lit(False)))

@@ -3,8 +3,8 @@
 Per site: the file served for each dataset (the newest export, else the
 sample), its typed rows, the eleven-figure summary and the three ordered row
 sets.  Row sets are nested arrays built per site from already bounded data:
-an export holds at most its export limit of rows, and the charts keep the
-top 15 wikis and 12 families of the newest batch.  The document checkpoints
+an export holds at most its export limit of rows.  All rows of the newest
+batch are kept unless a limit is given.  The document checkpoints
 its two small intermediate tables to the session's checkpoint folder.
 """
 
@@ -33,19 +33,19 @@ def _family_rows(rows: DataFrame, dataset: str, key: str) -> DataFrame:
         "site", "window_start", "window_end", F.col("name").alias(key), "edit_count", "batch_written_at")
 
 
-def _newest_top(rows: DataFrame, key: str, n: int) -> DataFrame:
+def _newest_top(rows: DataFrame, key: str, n: int | None) -> DataFrame:
     """The site's newest-batch rows ranked by count; a site's rows are one
     served export file, bounded by the export limit."""
     site = Window.partitionBy("site")
     order = site.orderBy(F.col("edit_count").desc(), F.col("window_start").desc(), F.col(key).asc())
     return (rows.withColumn("newest", F.max("batch_written_at").over(site))
             .where(F.col("batch_written_at") == F.col("newest"))
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).drop("newest"))
+            .withColumn("rank", F.row_number().over(order)).where(F.lit(True) if n is None else F.col("rank") <= n).drop("newest"))
 
 
 def dashboard_document(lines: DataFrame, generated_at=None,
-                       wiki_limit: int = config.CHART_LIMIT_WIKI,
-                       family_limit: int = config.CHART_LIMIT_FAMILY) -> DataFrame:
+                       wiki_limit: int | None = None,
+                       family_limit: int | None = None) -> DataFrame:
     """One row per site: ``generated_at``, ``data_dir``, ``sources``,
     ``summary``, ``throughput``, ``by_wiki``, ``by_project_family`` and the
     whole document as JSON text in ``document``."""
@@ -83,7 +83,7 @@ def dashboard_document(lines: DataFrame, generated_at=None,
     doc = doc.select("site", "generated_at", "data_dir", "sources", "summary", "throughput", "by_wiki",
                      "by_project_family")
     as_json = F.to_json(F.struct(iso_millis(F.col("generated_at")).alias("generated_at"), "data_dir", "sources",
-                                 "summary", "throughput", "by_wiki", "by_project_family"))
+                                 "summary", "throughput", "by_wiki", "by_project_family"), {"ignoreNullFields": "false"})
     return doc.withColumn("document", as_json)
 
 

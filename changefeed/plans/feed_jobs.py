@@ -57,7 +57,7 @@ def epoch_to_iso(spark: SparkSession, tables_dir: str) -> DataFrame:
     ts = F.variant_get(F.col("raw"), "$.timestamp", "variant")
     kind = lj.json_kind(ts)
     text = F.try_variant_get(ts, "$", "string")
-    usable = (kind == "number") | ((kind == "string") & text.rlike("^[0-9]+$"))
+    usable = (kind == "number") | ((kind == "string") & text.rlike(r"^[0-9]+\z"))
     return _raw(spark, tables_dir).where(usable).select("line_id", epoch_iso(ts).alias("iso_text"))
 
 

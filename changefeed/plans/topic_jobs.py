@@ -13,7 +13,7 @@ from changefeed.session import work_dir
 from changefeed.sources.sinks import stamp_batch
 from changefeed.sources.tables import lookup_scan as read_lookup
 from changefeed.sources.tables import read_table, table_path
-from changefeed.sources.topic import topic_stream
+from changefeed.sources.topic import stored_topic, topic_stream
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def stream_source(spark: SparkSession, tables_dir: str, max_files_per_trigger: i
     """Reads the topic as a stream from its earliest record into a Parquet
     sink (exactly once, checkpointed) and returns what was delivered."""
     out = work_dir(spark, "stream_source")
-    records = topic_stream(spark, path=tables_dir, file_glob="topic_records.parquet",
+    records = topic_stream(spark, path=stored_topic(tables_dir),
                            starting_offsets="earliest", max_per_trigger=max_files_per_trigger)
     q = (records.select("topic", "partition", "offset", "key", "value").writeStream.format("parquet")
          .option("path", f"{out}/records").option("checkpointLocation", f"{out}/checkpoint")
@@ -121,8 +121,10 @@ def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes every rejected record with its reason to a quarantine folder
     and returns the quarantined rows."""
     out = f"{work_dir(spark, 'quarantine')}/rejected"
-    contract.rejected_messages(_records(spark, tables_dir)).write.mode("overwrite").partitionBy("reason").parquet(out)
-    return spark.read.parquet(out).select(*RECORD_ID, "reason")
+    rejected = contract.rejected_messages(_records(spark, tables_dir))
+    rejected.write.mode("overwrite").partitionBy("reason").parquet(out)
+    # A clean topic leaves no file to read a schema from.
+    return spark.read.schema(rejected.schema).parquet(out).select(*RECORD_ID, "reason")
 
 
 def batch_stamp(spark: SparkSession, tables_dir: str,

@@ -37,6 +37,10 @@ def sse_data_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | N
     text = (lines.where(F.col(line_col).contains("data:")).select(*keep, stripped)
             .where(F.col("_text").startswith("data:")))
     payload = ustrip(F.substr(F.col("_text"), F.lit(6)))
-    parsed = F.inline(F.array(F.struct(payload.alias("payload"), F.try_parse_json(payload).alias("raw"))))
-    out = text.select(*keep, parsed).where(F.col("payload").startswith("{") & F.col("raw").isNotNull())
+    # The parser ignores text after a value, but not inside an array of exactly one.
+    one = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    parsed = F.inline(F.array(F.struct(payload.alias("payload"), one.alias("_one"))))
+    out = (text.select(*keep, parsed).where(F.col("payload").startswith("{") & F.col("_one").isNotNull())
+           .where(F.try_variant_get("_one", "$[1]", "variant").isNull())
+           .select(*keep, "payload", F.try_variant_get("_one", "$[0]", "variant").alias("raw")))
     return out.select(*keep, "payload", "raw") if with_raw else out.select(*keep, "payload")

@@ -30,6 +30,7 @@ from changefeed.operators.enrich import enrich_lookup, lookup_dedup
 from changefeed.operators.metrics import counts_by_project_family, counts_by_wiki, throughput_by_window
 from changefeed.operators.revisions import current_values
 from changefeed.schemas import REVISION_PARTITIONS, REVISION_TABLES, partitioned
+from changefeed.session import path_exists
 from changefeed.sources.sinks import append_revision_batch
 
 METRICS = ["throughput", "by_wiki", "by_project_family"]
@@ -206,7 +207,10 @@ def read_revisions(spark: SparkSession, tables_root: str, metric: str) -> DataFr
     """A revision table written by the counting streams (partition columns
     ``run_id`` and ``batch_id`` typed as written, not inferred)."""
     schema = partitioned(REVISION_TABLES[metric][0], REVISION_PARTITIONS)
-    return spark.read.schema(schema).parquet(f"{tables_root.rstrip('/')}/{metric}")
+    path = f"{tables_root.rstrip('/')}/{metric}"
+    if not path_exists(spark, path):  # no event was accepted
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def latest_revisions(spark: SparkSession, tables_root: str, metric: str) -> DataFrame:

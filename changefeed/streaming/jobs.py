@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from changefeed.plans.topic_jobs import COUNTS_BY_PROJECT_FAMILY_SQL, COUNTS_BY_WIKI_SQL, THROUGHPUT_BY_WINDOW_SQL
 from changefeed.session import work_dir
 from changefeed.sources.tables import lookup_scan, table_path
-from changefeed.sources.topic import topic_stream
+from changefeed.sources.topic import stored_topic, topic_stream
 from changefeed.streaming.counting import await_first, latest_revisions, run_to_end, start_counting_streams
 
 
 def run_metric(spark: SparkSession, tables_dir: str, metric: str, *, records_path: str | None = None,
-               file_glob: str | None = "topic_records.parquet", max_files_per_trigger: int | None = None,
+               file_glob: str | None = None, max_files_per_trigger: int | None = None,
                lookup: DataFrame | None = None, out: str | None = None) -> str:
     """Runs one counting stream to the end of its input; returns the tables root."""
     out = out or work_dir(spark, f"stream_{metric}")
-    records = topic_stream(spark, path=records_path or tables_dir, file_glob=file_glob,
+    records = topic_stream(spark, path=records_path or stored_topic(tables_dir), file_glob=file_glob,
                            max_per_trigger=max_files_per_trigger)
     if metric == "by_project_family" and lookup is None:
         lookup = lookup_scan(spark, table_path(tables_dir, "wiki_lookup"))

@@ -127,14 +127,14 @@ def test_moving_average_brute_force(spark):
     for i, _ in counts:
         span = [by_i.get(j, 0) for j in range(i - 2, i + 1)]
         present = sum(1 for j in range(i - 2, i + 1) if j in by_i)
-        assert got[ts(5 * i).replace(tzinfo=None)] == (sum(span) / 3, present)
+        assert got[ts(5 * i).replace(tzinfo=None)] == (sum(span) / present, present)
 
 
 def test_spike_flags(spark):
     counts = [(i, 100 + (i % 3)) for i in range(24)] + [(24, 900), (25, 101)]
     got = {r.window_start: r.is_spike for r in analytics.traffic_spike_flags(_series_rows(spark, counts)).collect()}
     assert got[ts(5 * 24).replace(tzinfo=None)] is True
-    assert not any(v for k, v in got.items() if k != ts(5 * 24).replace(tzinfo=None) and k > ts(60).replace(tzinfo=None))
+    assert [k for k, v in got.items() if v] == [ts(5 * 24).replace(tzinfo=None)]
 
 
 def test_throughput_export_breaks_write_time_ties_by_newer_window(spark):

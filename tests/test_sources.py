@@ -13,7 +13,7 @@ def test_kafka_options():
     assert opts == {"kafka.bootstrap.servers": "b1:9092,b2:9092", "subscribe": "events",
                     "startingOffsets": "latest", "failOnDataLoss": "false", "maxOffsetsPerTrigger": "5000"}
     assert "maxOffsetsPerTrigger" not in kafka_options("b:1", "t")
-    assert kafka_options("b:1", "t")["startingOffsets"] == "earliest"
+    assert kafka_options("b:1", "t")["startingOffsets"] == "latest"
     with pytest.raises(ValueError):
         kafka_options("b:1", "t", "newest")
 
