@@ -55,6 +55,18 @@ def top_n_per_window(spark: SparkSession, tables_dir: str, n: int = config.TOP_P
     return rev.top_n_per_window(rev.current_wiki_counts(_w(spark, tables_dir)), "wiki", n)
 
 
+def current_family_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current count per window and project family, with the time it was written."""
+    return (rev.current_values(_f(spark, tables_dir), ["project_family"], ["edit_count"])
+            .select("window_start", "window_end", "project_family", "edit_count", "batch_written_at"))
+
+
+def top_families_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All project families of every window, ranked by current count."""
+    current = rev.current_values(_f(spark, tables_dir), ["project_family"], ["edit_count"])
+    return rev.top_n_per_window(current, "project_family", 2**31 - 1)
+
+
 def snapshot_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replays the throughput log as batches into a table partitioned by batch.
 
