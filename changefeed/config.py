@@ -29,7 +29,6 @@ EXPORT_LIMIT_WIKI = 25
 EXPORT_LIMIT_FAMILY = 25
 CHART_LIMIT_WIKI = 15
 CHART_LIMIT_FAMILY = 12
-TABLE_LIMIT_WIKI = 10
 RECENT_WINDOWS = 48
 PREVIEW_ROWS = 10
 TOP_PER_WINDOW = 10
@@ -42,10 +41,6 @@ INGEST_LIMIT = 1000
 # Pass ``clock=None`` to use the wall clock instead.
 REPLAY_CLOCK = "2026-04-01T00:00:00Z"
 
-# Largest lookup table that is broadcast to every task; a bigger one is
-# joined with a shuffle instead.
-BROADCAST_MAX_ROWS = 1_000_000
-
 # Producer settings for publishing to Kafka: wait for all in-sync replicas
 # and retry transient failures.
 KAFKA_PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "10"}

@@ -3,10 +3,10 @@
 A topic record's value is UTF-8 JSON with the 13 contract fields.  It is
 parsed once with ``from_json`` and the fixed schema, pruned to the fields a
 job needs.  Type mismatches give null for that field only, and text that is
-not a JSON object gives all-null fields.
+not exactly one JSON object gives all-null fields.
 
-The parsed message is unpacked with ``inline(array(...))``.  Filters on the
-unpacked columns cannot be pushed below that generator, so every record is
+The parsed message is unpacked with ``inline``.  Filters on the unpacked
+columns cannot be pushed below that generator, so every record is
 parsed exactly once; with a plain projection Catalyst would copy the parse
 into each predicate that reads a field (five parses for the checks below).
 
@@ -48,19 +48,52 @@ def contract_schema(fields: list[str] | None = None) -> T.StructType:
     return T.StructType([f for f in CONTRACT_SCHEMA.fields if f.name in fields])
 
 
-def parse_contract(records: DataFrame, keep: list[str] | None = None,
-                   fields: list[str] | None = None) -> DataFrame:
+def _text_or_number(text: Column, value: Column, name: str) -> Column:
+    """A text field as ``from_json`` read it, or null where the JSON holds neither text nor a number.
+
+    ``from_json`` gives the JSON text of any value.  Only text that could come
+    from another type is looked up again, by its type in the record.
+    """
+    doubtful = text.rlike(r"^(?:true$|false$|[\[{])")
+    kind = F.schema_of_variant(F.from_json(value, f"`{name}` variant")[name])
+    return F.when(doubtful & ~kind.eqNullSafe("STRING"), F.lit(None)).otherwise(text)
+
+
+def parse_contract(records: DataFrame, keep: list[str] | None = None, fields: list[str] | None = None,
+                   text_only: bool = False, with_is_object: bool = False) -> DataFrame:
     """Record identity plus the contract fields as flat columns.
 
     One row per record, unparsable ones included (all fields null); nothing
     is filtered.  ``keep`` lists extra record columns to carry along and
     ``fields`` limits the parse to some contract fields (default all 13).
+    A number in a text field gives its JSON text.  With ``text_only``, for the
+    acceptance checks, it gives null; only ``schema_version``, which is
+    compared with one value there, stays as read.  ``with_is_object`` adds
+    ``is_object``: whether the value is a JSON object at all.
     """
     carry = RECORD_ID + [c for c in (keep or []) if c not in RECORD_ID]
     schema = contract_schema(fields)
-    msg = F.from_json(decoded_value(F.col("value")), schema)
-    empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return records.select(*carry, F.inline(F.array(F.coalesce(msg, empty))))
+    value = decoded_value(F.col("value"))
+    # The parser ignores text after an object, but not between two elements of an array.
+    typed = {f.name for f in schema.fields if text_only and isinstance(f.dataType, T.StringType) and f.name != "schema_version"}
+    read_as = T.StructType([T.StructField(f.name, T.VariantType() if f.name in typed else f.dataType) for f in schema.fields])
+    parsed = F.from_json(F.concat(F.lit("["), value, F.lit(",{}]")), T.ArrayType(read_as))
+
+    def message(pair: Column) -> Column:
+        found = (F.size(pair) == 2) & pair[0].isNotNull()
+        columns = []
+        for f in schema.fields:
+            column = pair[0][f.name]
+            if f.name in typed:
+                column = F.when(F.schema_of_variant(column) == "STRING", F.try_variant_get(column, "$", "string"))
+            elif isinstance(f.dataType, T.StringType) and not text_only:
+                column = _text_or_number(column, value, f.name)
+            columns.append(F.when(found, column).alias(f.name))
+        if with_is_object:
+            columns.append(F.coalesce(found, F.lit(False)).alias("is_object"))
+        return F.struct(*columns)
+
+    return records.select(*carry, F.inline(F.transform(F.array(parsed), message)))
 
 
 def with_event_ts(parsed: DataFrame) -> DataFrame:
@@ -101,23 +134,16 @@ def accepted_events(records: DataFrame, keep: list[str] | None = None,
     """
     if fields is not None:
         fields = sorted(set(fields) | {"event_time", "schema_version", "wiki"}, key=CONTRACT_FIELDS.index)
-    parsed = parse_contract(records, keep, fields)
+    parsed = parse_contract(records, keep, fields, text_only=True)
     return filter_wiki(filter_event_time(with_event_ts(filter_schema_version(parsed))))
 
 
 def rejected_messages(records: DataFrame) -> DataFrame:
-    """Every record the counting jobs drop, with the first failed check.
-
-    ``not_json`` is decided only for records without a version, so the
-    second look at the text (``json_object_keys``, null unless the text is
-    a JSON object) runs on the rejected minority, not on every record.
-    """
-    parsed = parse_contract(records, keep=["value"], fields=["event_time", "schema_version", "wiki"])
+    """Every record the counting jobs drop, with the first failed check."""
+    parsed = parse_contract(records, fields=["event_time", "schema_version", "wiki"], text_only=True, with_is_object=True)
     parsed = parsed.withColumn("event_ts", parse_event_time(F.col("event_time")))
-    text = decoded_value(F.col("value"))
-    not_object = F.col("schema_version").isNull() & F.json_object_keys(text).isNull()
     reason = (
-        F.when(text.isNull() | not_object, F.lit("not_json"))
+        F.when(~F.col("is_object"), F.lit("not_json"))
         .when(~F.coalesce(version_ok(), F.lit(False)), F.lit("schema_version"))
         .when(F.col("event_ts").isNull(), F.lit("event_time"))
         .when(~F.coalesce(wiki_ok(), F.lit(False)), F.lit("wiki"))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from changefeed import config
 from changefeed.functions.kpi import bot_percentage, human_edit_count
 from changefeed.functions.timetext import iso_millis
-from changefeed.operators.joins import sized_broadcast
 from changefeed.operators.revisions import dashboard_summary
 from changefeed.sources.exports import csv_snapshot_read, export_files, source_status, typed_snapshot_rows
 
@@ -25,7 +24,27 @@ def served_rows(lines: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Typed rows of the file served for each site and dataset."""
     status = (status if status is not None else source_status(lines)).select("site", "dataset", "path",
                                                                              "using_fallback")
-    return typed_snapshot_rows(lines).join(sized_broadcast(status), ["path", "dataset"])
+    return typed_snapshot_rows(lines).join(status, ["path", "dataset"])
+
+
+def served_row_sets(lines: DataFrame) -> DataFrame:
+    """Every row that the dashboard serves, numbered in serving order per site and dataset, with its file.
+
+    Throughput is served whole, by window; the other sets hold the rows of the
+    file's newest batch (all, if no row has a write time), highest count
+    first.  Ties stay in line order.
+    """
+    rows = typed_snapshot_rows(lines).join(source_status(lines), ["path", "dataset"])
+    series = F.col("dataset") == "throughput"
+    served = Window.partitionBy("site", "dataset")
+    order = served.orderBy(F.when(series, F.col("window_start")).asc_nulls_first(),
+                           F.when(~series, F.col("edit_count")).desc_nulls_last(), "line_no")
+    return (rows.withColumn("newest", F.max("batch_written_at").over(served))
+            .where(series | F.col("newest").isNull() | (F.col("batch_written_at") == F.col("newest")))
+            .withColumn("position", F.row_number().over(order))
+            .withColumn("human_edit_count", F.when(series, human_edit_count(F.col("edit_count"), F.col("bot_edit_count"))))
+            .select("site", "dataset", "position", "window_start", "window_end", "name", "edit_count", "bot_edit_count",
+                    "human_edit_count", "batch_written_at", "path", "updated_at", "using_fallback"))
 
 
 def _family_rows(rows: DataFrame, dataset: str, key: str) -> DataFrame:

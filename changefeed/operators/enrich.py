@@ -1,9 +1,9 @@
 """Enrichment of events from the wiki lookup dimension.
 
-The lookup is small and static, so it is joined by broadcast.  The broadcast
-is behind a size check (``joins.sized_broadcast``): a lookup above the bound
-falls back to a shuffled join, which Catalyst and adaptive execution plan
-from statistics.
+Spark plans the join by the lookup's size in bytes
+(``spark.sql.autoBroadcastJoinThreshold``), in a stream anew for every
+micro-batch: a small lookup is broadcast, one above the threshold is joined
+by a shuffle.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefeed import config
-from changefeed.operators.joins import sized_broadcast
 
 
 def lookup_dedup(lookup: DataFrame) -> DataFrame:
@@ -26,14 +25,12 @@ def lookup_dedup(lookup: DataFrame) -> DataFrame:
     return lookup.groupBy("wiki").agg(best).select("wiki", "best.*")
 
 
-def enrich_lookup(events: DataFrame, lookup: DataFrame, *, dedup: bool = True,
-                  max_broadcast_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+def enrich_lookup(events: DataFrame, lookup: DataFrame, *, dedup: bool = True) -> DataFrame:
     """Left-joins events to the lookup on exact ``wiki`` and fills defaults.
 
     ``dedup=False`` is for a lookup already reduced to one row per wiki.
     """
     side = lookup_dedup(lookup) if dedup else lookup
-    side = sized_broadcast(side, max_broadcast_rows)
     return enrichment_defaults(events.join(side, on="wiki", how="left"))
 
 
@@ -47,10 +44,9 @@ def enrichment_defaults(joined: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_events(events: DataFrame, lookup: DataFrame,
-                     max_broadcast_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+def unmatched_events(events: DataFrame, lookup: DataFrame) -> DataFrame:
     """Events whose wiki equals no lookup wiki, with the enrichment defaults."""
-    keys = sized_broadcast(lookup.select("wiki").distinct(), max_broadcast_rows)
+    keys = lookup.select("wiki").distinct()
     return enrichment_defaults(
         events.join(keys, on="wiki", how="left_anti")
         .withColumn("project_family", F.lit(None).cast("string"))

@@ -4,9 +4,9 @@
 Here the distinct values are bucketed by day; each bucket is ranked on its
 own (a day holds at most one value per micro-batch) and offset by the
 number of values in earlier days, which is a running sum over one row per
-day.  The ranked distinct values are joined back by broadcast (after a size
-check), so a value that holds most rows, such as the first batch of a
-backfill, never lands in one shuffle task.
+day.  The ranked distinct values are joined back; they are small enough to
+broadcast unless the log has very many batches, and then adaptive execution
+splits a batch that holds most rows.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changefeed.operators.joins import sized_broadcast
 
 DAY_SECONDS = 86_400
 
@@ -30,4 +29,4 @@ def dense_rank_by_time(df: DataFrame, col: str, out: str, bucket_seconds: int =
                            F.lit(0)))
     ranks = local.join(offsets.select("_bucket", "_off"), "_bucket").select(
         col, (F.col("_off") + F.col("_r")).cast("bigint").alias(out))
-    return df.join(sized_broadcast(ranks), col)
+    return df.join(ranks, col)

@@ -169,13 +169,6 @@ def bot_vs_human_series(throughput_revisions: DataFrame) -> DataFrame:
                                  "human_edit_count", "bot_percentage")
 
 
-SUMMARY_COLUMNS = [
-    "latest_window_start", "latest_window_end", "latest_edit_count", "latest_bot_edit_count",
-    "latest_human_edit_count", "latest_bot_percentage", "latest_batch_written_at", "top_wiki",
-    "top_wiki_edit_count", "top_project_family", "top_project_family_edit_count",
-]
-
-
 def dashboard_summary(throughput: DataFrame, by_wiki: DataFrame, by_family: DataFrame,
                       group_cols: list[str] | None = None, prefer_newer_window: bool = False) -> DataFrame:
     """The dashboard's eleven figures, one row (or one per ``group_cols``).

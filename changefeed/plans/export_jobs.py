@@ -28,6 +28,11 @@ def source_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.source_status(_lines(spark, tables_dir))
 
 
+def served_row_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of each served dataset in serving order, with the file they came from."""
+    return dashboard.served_row_sets(_lines(spark, tables_dir))
+
+
 def dashboard_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One dashboard document per site: sources, summary and the three ordered row sets."""
     return dashboard.dashboard_document(_lines(spark, tables_dir))

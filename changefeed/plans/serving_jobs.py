@@ -73,13 +73,11 @@ def snapshot_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     Rows sharing ``batch_written_at`` form a batch whose id is its rank by
     write time.  Every batch is written as its own partition with dynamic
     overwrite, so writing a batch again replaces it: the log's twice-appended
-    batches are stored once.  The whole replay is one write, and writing it a
-    second time leaves the table unchanged.
+    batches are stored once.  The whole replay is one write.
     """
     out = f"{work_dir(spark, 'snapshot_append')}/throughput"
     batches = dense_rank_by_time(_t(spark, tables_dir), "batch_written_at", "batch_id").dropDuplicates()
-    for _ in range(2):
-        write_partitions(batches, out, ["batch_id"])
+    write_partitions(batches, out, ["batch_id"], rebalance=True)
     schema = partitioned(THROUGHPUT_SCHEMA, {"batch_id": T.LongType()})
     return spark.read.schema(schema).parquet(out).select(
         "batch_id", "window_start", "window_end", "edit_count", "bot_edit_count", "batch_written_at")

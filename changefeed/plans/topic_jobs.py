@@ -159,7 +159,7 @@ WITH rec AS (
   FROM parsed
 ), accepted AS (
   SELECT *, to_timestamp(floor(epoch_us(event_ts) / 300000000) * 300) AS window_start
-  FROM timed WHERE schema_version = '1.0' AND event_ts IS NOT NULL AND length(wiki) > 0
+  FROM timed WHERE schema_version = '1.0' AND event_ts IS NOT NULL AND length(wiki) > 0 AND json_type(j, '$.wiki') = 'VARCHAR'
 )
 """
 
@@ -210,7 +210,7 @@ SELECT topic, "partition", "offset",
        WHEN event_ts IS NULL THEN 'event_time'
        ELSE 'wiki' END AS reason
 FROM timed
-WHERE NOT (j IS NOT NULL AND schema_version = '1.0' AND event_ts IS NOT NULL AND coalesce(length(wiki), 0) > 0)
+WHERE NOT (j IS NOT NULL AND schema_version = '1.0' AND event_ts IS NOT NULL AND coalesce(length(wiki), 0) > 0 AND json_type(j, '$.wiki') = 'VARCHAR')
 """
 
 BATCH_STAMP_SQL = TOPIC_PARSED_CTE + """

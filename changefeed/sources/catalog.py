@@ -26,7 +26,7 @@ def _ddl_type(dt) -> str:
 
 def create_tables(spark: SparkSession, database: str, location_root: str) -> DataFrame:
     """Creates the database and the three tables if missing; returns their description."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location_root.rstrip('/')}'")
     for name, (schema, _key) in REVISION_TABLES.items():
         cols = ", ".join(f"`{f.name}` {_ddl_type(f.dataType)}" for f in schema.fields)
         spark.sql(
@@ -61,6 +61,8 @@ def append_batch(batch: DataFrame, database: str, table: str, run_id: str, batch
         rows = rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
     ordered = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], "run_id",
                           F.col("batch_id").cast("bigint"))
+    if batch_id is None:  # one file for each small batch, several for a large one
+        ordered = ordered.hint("rebalance", "batch_id")
     ordered.write.insertInto(f"`{database}`.`{table}`", overwrite=True)
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefeed.functions.loose_json import ustrip
-from changefeed.operators.joins import sized_broadcast
 from changefeed.functions.timetext import parse_export_time
 
 DATASETS = ["throughput", "by_wiki", "by_project_family"]
@@ -125,9 +124,7 @@ def csv_snapshot_read(lines: DataFrame) -> DataFrame:
                       F.when(F.col("primary_path").isNotNull(), F.lit("primary")).otherwise(F.lit("fallback"))
                       .alias("source"))
               .where(F.col("path").isNotNull()))
-    # The chosen files are few (three per export folder); broadcast them so
-    # that one very large file does not make a hot key in a shuffle join.
-    return data_lines(lines).join(sized_broadcast(chosen), "path").select(
+    return data_lines(lines).join(chosen, "path").select(
         "folder", "dataset", "source", "line_no", "line")
 
 

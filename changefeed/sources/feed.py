@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from changefeed.functions.loose_json import ustrip
 
 
-def read_feed_lines(spark, path: str) -> DataFrame:
-    """Feed lines stored as a Parquet table (``line_id``, ``received_at``, ``line``)."""
-    return spark.read.parquet(path)
+#: Without it an object that repeats a key counts as invalid JSON; with it the last value holds.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def sse_data_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None,
@@ -37,10 +36,16 @@ def sse_data_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | N
     text = (lines.where(F.col(line_col).contains("data:")).select(*keep, stripped)
             .where(F.col("_text").startswith("data:")))
     payload = ustrip(F.substr(F.col("_text"), F.lit(6)))
-    # The parser ignores text after a value, but not inside an array of exactly one.
-    one = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    parsed = F.inline(F.array(F.struct(payload.alias("payload"), one.alias("_one"))))
-    out = (text.select(*keep, parsed).where(F.col("payload").startswith("{") & F.col("_one").isNotNull())
-           .where(F.try_variant_get("_one", "$[1]", "variant").isNull())
-           .select(*keep, "payload", F.try_variant_get("_one", "$[0]", "variant").alias("raw")))
+    # The parser ignores text after a value, but not between two elements of an array.
+    pair = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(",0]")))
+    parsed = F.inline(F.array(F.struct(payload.alias("payload"), pair.alias("_pair"))))
+    before = text.sparkSession.conf.get(REPEATED_KEYS)
+    text.sparkSession.conf.set(REPEATED_KEYS, "true")  # read while the expression is built
+    try:
+        rows = text.select(*keep, parsed)
+    finally:
+        text.sparkSession.conf.set(REPEATED_KEYS, before)
+    out = (rows.where(F.col("payload").startswith("{") & F.try_variant_get("_pair", "$[1]", "variant").isNotNull())
+           .where(F.try_variant_get("_pair", "$[2]", "variant").isNull())
+           .select(*keep, "payload", F.try_variant_get("_pair", "$[0]", "variant").alias("raw")))
     return out.select(*keep, "payload", "raw") if with_raw else out.select(*keep, "payload")

@@ -57,14 +57,17 @@ def stamp_batch(rows: DataFrame, written_at: datetime | str | None = None) -> Da
     return rows.withColumn("batch_written_at", F.lit(written_at).cast("timestamp"))
 
 
-def write_partitions(rows: DataFrame, path: str, partition_cols: list[str]) -> None:
+def write_partitions(rows: DataFrame, path: str, partition_cols: list[str], rebalance: bool = False) -> None:
     """Writes ``rows`` so that each partition value replaces what was there.
 
     Dynamic partition overwrite makes a rewrite of the same partition
     idempotent and leaves every other partition untouched; an empty input
-    writes no file.  Rows are not shuffled by partition value first, so a
-    partition holding most rows is still written by many tasks.
+    writes no file.  With ``rebalance`` the rows of a partition value are first
+    brought together, so that a small one gives one file; a large one is
+    split over several tasks.
     """
+    if rebalance:
+        rows = rows.hint("rebalance", *partition_cols)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
@@ -82,7 +85,8 @@ def append_revision_batch(batch: DataFrame, path: str, run_id: str, batch_id: in
     The batch is materialised once (persist and count) so that the write and
     the optional preview do not recompute the stateful batch.  An empty
     batch writes nothing.  Rewriting the same batch id replaces its rows, so
-    a retried batch is stored once.  The batch is written as ``files`` files,
+    a retried batch is stored once.  Rows that carry ``batch_written_at`` keep
+    it unless ``written_at`` is given.  The batch is written as ``files`` files,
     or one per ``ROWS_PER_FILE`` rows if it is larger.  Returns the number of
     rows written.
     """
@@ -91,7 +95,8 @@ def append_revision_batch(batch: DataFrame, path: str, run_id: str, batch_id: in
         n = rows.count()
         if n == 0:
             return 0
-        out = (stamp_batch(rows, written_at).withColumn("run_id", F.lit(run_id))
+        stamped = written_at is None and "batch_written_at" in rows.columns
+        out = ((rows if stamped else stamp_batch(rows, written_at)).withColumn("run_id", F.lit(run_id))
                .withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")))
         parts = max(int(files), -(-n // ROWS_PER_FILE))
         write_partitions(out.coalesce(parts), path, ["run_id", "batch_id"])

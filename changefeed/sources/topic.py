@@ -60,8 +60,3 @@ def topic_stream(spark: SparkSession, *, path: str | None = None, file_glob: str
     if max_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(int(max_per_trigger)))
     return reader.parquet(path)
-
-
-def topic_batch(spark: SparkSession, path: str) -> DataFrame:
-    """The topic's stored records as a batch DataFrame."""
-    return spark.read.parquet(path)

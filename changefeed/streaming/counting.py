@@ -18,7 +18,6 @@ own partition instead of appending twice.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,7 +89,7 @@ class RevisionWriter:
     """``foreachBatch`` callback that appends a batch's changed keys.
 
     Empty batches are skipped; every row of a batch shares one
-    ``batch_written_at``; the batch is stored as partition
+    ``batch_written_at``, the time of its trigger, which a retry keeps; the batch is stored as partition
     ``(run_id, batch_id)`` so a retried batch replaces itself.  With
     ``preview_rows`` the batch is also shown, ordered by the columns of
     ``preview_order``, each descending.
@@ -101,16 +100,13 @@ class RevisionWriter:
     files: int = 1
     preview_rows: int = 0
     preview_order: list = field(default_factory=list)
-    clock: Callable | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         preview = None
         if self.preview_rows > 0:
             def preview(df: DataFrame) -> None:
                 df.orderBy(*[F.col(c).desc() for c in self.preview_order]).show(self.preview_rows, truncate=False)
-        written_at = self.clock() if self.clock is not None else None
-        append_revision_batch(batch, self.path, self.run_id, batch_id, written_at=written_at,
-                              files=self.files, preview=preview)
+        append_revision_batch(batch, self.path, self.run_id, batch_id, files=self.files, preview=preview)
 
 
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
@@ -170,7 +166,8 @@ def start_counting_streams(records: DataFrame, lookup: DataFrame | None, tables_
             ckpt = f"{checkpoint_root.rstrip('/')}/{metric}"
             writer = RevisionWriter(f"{tables_root.rstrip('/')}/{metric}", run_id_for(ckpt), files=files,
                                     preview_rows=preview_rows, preview_order=PREVIEW_ORDER[metric])
-            queries[metric] = (agg.writeStream.queryName(f"{name_prefix}_{metric}").outputMode("update")
+            queries[metric] = (agg.withColumn("batch_written_at", F.current_timestamp())
+                               .writeStream.queryName(f"{name_prefix}_{metric}").outputMode("update")
                                .option("checkpointLocation", ckpt).trigger(**trig)
                                .foreachBatch(writer).start())
         if quarantine_path is not None:
@@ -214,12 +211,14 @@ def read_revisions(spark: SparkSession, tables_root: str, metric: str) -> DataFr
 
 
 def latest_revisions(spark: SparkSession, tables_root: str, metric: str) -> DataFrame:
-    """The latest revision of every key of a revision table (the latest
-    write; counts only rise within a run, so ties take the greatest)."""
+    """The latest revision of every key of a revision table: that of the
+    greatest batch id within a run, and of several runs the latest write."""
     df = read_revisions(spark, tables_root, metric)
     key = {"throughput": [], "by_wiki": ["wiki"], "by_project_family": ["project_family"]}[metric]
     vals = ["edit_count", "bot_edit_count"] if metric == "throughput" else ["edit_count"]
-    return current_values(df, key, vals).select("window_start", "window_end", *key, *vals)
+    last = [F.max_by(c, "batch_id").alias(c) for c in ["window_end", *vals, "batch_written_at"]]
+    per_run = df.groupBy("window_start", *key, "run_id").agg(*last)
+    return current_values(per_run, key, vals).select("window_start", "window_end", *key, *vals)
 
 
 def _stop_others(queries: dict[str, object], failed) -> None:

@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 
 from changefeed.plans import feed_jobs
+from changefeed.sources.feed import sse_data_lines
 
 CLOCK = "2026-04-01T00:00:00.000Z"
 
@@ -66,3 +67,10 @@ def test_fields(spark, folder):
             got.setdefault(r["line_id"], {}).update(r.asDict())
     first = len(EVENT_TIMES)
     assert [tuple(got[first + i][n] for n in names) for i in range(len(FIELDS))] == [want for _, want in FIELDS]
+
+
+def test_repeated_keys_take_the_last_value_and_text_after_an_object_drops_the_line(spark):
+    payloads = ['{"title": "a", "title": "b"}', '{"title": "a"} junk', '{"title": "a"}}', '{"title": "a"}]', '{"title": "a"}, {}']
+    lines = spark.createDataFrame([(i, f"data: {p}") for i, p in enumerate(payloads)], "line_id long, line string")
+    found = sse_data_lines(lines, with_raw=True).selectExpr("line_id", "variant_get(raw, '$.title', 'string')").collect()
+    assert [tuple(r) for r in found] == [(0, "b")]

@@ -100,6 +100,31 @@ def test_restart_resumes_counts(spark, scratch):
     assert latest == {"12:00": 4, "12:05": 1, "12:10": 1, "12:20": 1}
 
 
+def test_a_retried_batch_leaves_the_same_rows(spark, scratch):
+    topic = f"{scratch}/topic"
+    for i in (0, 1):
+        write_batch(spark, topic, i, BATCHES[i])
+    options = {"metrics": ["throughput"], "file_glob": "b*.parquet"}
+    tables = run_streams(spark, topic, None, f"{scratch}/run", name_prefix="retry1", **options)
+    before = sorted(map(tuple, read_revisions(spark, tables, "throughput").collect()))
+    # Without its commit the last batch counts as failed after the write and runs again.
+    commits = f"{scratch}/run/checkpoints/throughput/commits"
+    for name in ("1", ".1.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.unlink(f"{commits}/{name}")
+    run_streams(spark, topic, None, f"{scratch}/run", name_prefix="retry2", **options)
+    assert os.path.exists(f"{commits}/1")
+    assert sorted(map(tuple, read_revisions(spark, tables, "throughput").collect())) == before
+
+
+def test_the_newest_batch_wins_over_a_later_clock(spark, scratch):
+    rows = "timestamp'2026-03-02 12:00:00' window_start, timestamp'2026-03-02 12:05:00' window_end, {} edit_count, 0L bot_edit_count"
+    for batch, count, minute in ((3, "5L", 9), (4, "8L", 2)):
+        append_revision_batch(spark.sql("select " + rows.format(count)), f"{scratch}/throughput", "run", batch,
+                              written_at=datetime(2026, 3, 2, 12, minute, tzinfo=timezone.utc))
+    assert [r.edit_count for r in latest_revisions(spark, scratch, "throughput").collect()] == [8]
+
+
 def test_replayed_batch_is_stored_once_and_empty_batch_writes_nothing(spark, scratch):
     path = f"{scratch}/table"
     rows = spark.createDataFrame([(datetime(2026, 3, 2, 12, tzinfo=timezone.utc), 5)], "window_start timestamp, edit_count long")
