@@ -4,6 +4,7 @@ Each table projects unit vectors on random directions and cuts every projection
 into cells.  A query visits its own bucket and those around it in order of
 estimated success, nearest cell walls first (Lv et al., 2007).  Buckets rank
 their members exactly and pass on a few, so candidates are never written out.
+A query that meets too few rows in its buckets is compared with the whole table.
 """
 
 from __future__ import annotations
@@ -16,10 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from changefeed.llm.staging import staged
 from changefeed.llm.vectors import matrix, unit, usable_vectors
 
 #: Rows of one bucket that meet its queries in one task, about; larger buckets are dealt to several.
 BUCKET_ROWS = 20_000
+#: Rows that a query has to meet in each hash table on average, for the index alone to answer it.
+LEAST_MET = 2_000
 
 
 class Tables:
@@ -64,9 +68,9 @@ def _hashed(tables: Tables, probe: bool):
 
 
 def _nearest(count: int):
-    """The ``count`` rows nearest to each query of a bucket."""
+    """The ``count`` rows nearest to each query of a bucket; the first of them also says how many rows the query met."""
     def run(queries: pa.Table, rows: pa.Table) -> pa.Table:
-        out = [[], [], [], []]
+        out = [[], [], [], [], []]
         if len(queries) and len(rows):
             x, y = unit(matrix(queries.column("embedding"))), unit(matrix(rows.column("embedding")))
             own, row, vec = queries.column("row").to_numpy(), rows.column("row").to_numpy(), rows.column("vec_id").to_numpy()
@@ -79,34 +83,46 @@ def _nearest(count: int):
                     close = np.flatnonzero((scores >= bound - 1e-12) & (scores > -np.inf))
                     exact = (y[close] * x[i]).sum(axis=1)
                     best = np.lexsort((row[close], vec[close], -exact))[:count]
-                    for column, values in zip(out, (np.full(len(best), own[i]), row[close[best]], vec[close[best]], exact[best])):
+                    met = np.where(np.arange(len(best)) == 0, (scores > -np.inf).sum(), 0)
+                    for column, values in zip(out, (np.full(len(best), own[i]), row[close[best]], vec[close[best]], exact[best], met)):
                         column.append(values)
         columns = [np.concatenate(c) if c else np.zeros(0) for c in out]
-        return pa.table({n: pa.array(c, t) for n, c, t in zip(("query", "row", "vec_id", "score"), columns, (pa.int64(), pa.int64(), pa.int64(), pa.float64()))})
+        return pa.table({n: pa.array(c, t) for n, c, t in zip(("query", "row", "vec_id", "score", "met"), columns, (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int64()))})
     return run
 
 
+def _ranked(asked: DataFrame, members: DataFrame, keys: list[str], count: int, shares: int) -> DataFrame:
+    """The ``count`` best members for each query among those with its keys: query, row, vec_id, score, met (in all), rank."""
+    members = members.withColumn("share", F.pmod(F.xxhash64("row"), F.lit(shares)))
+    asked = asked.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)).cast("array<long>")))
+    keys = [*keys, "share"]
+    found = asked.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInArrow(_nearest(count), "query long, row long, vec_id long, score double, met long")
+    best = found.groupBy("query", "row").agg(F.first("vec_id").alias("vec_id"), F.max("score").alias("score"), F.sum("met").alias("met"))
+    best = best.withColumn("met", F.sum("met").over(Window.partitionBy("query")))
+    return best.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id", "row"))).filter(F.col("rank") <= count)
+
+
 def nearest_neighbours(spark: SparkSession, embeddings: DataFrame, queries: str, count: int = 5,
                        tables: int = 4, width: int = 4, cell: float = 1.2, probes: int = 40) -> DataFrame:
     """The ``count`` nearest other rows by cosine for each row that meets the SQL condition ``queries``.
 
     Returns query_id, rank (from 1), vec_id, score; ties go to the smaller
-    vec_id.  Rows without a usable vector or id take no part.  With fewer rows than
-    ``count`` all are returned if a probe reaches them; small tables are therefore
-    searched as one bucket.
+    vec_id.  Rows without a usable vector or id take no part.  The index may miss
+    a neighbour; queries that met fewer than LEAST_MET rows there, or found fewer
+    than ``count``, are answered exactly.
     """
     vectors = usable_vectors(spark, embeddings, "vectors").filter("embedding is not null and vec_id is not null")
     rows = vectors.count()
     first = vectors.first()
-    dims = len(first["embedding"]) if first else 1
-    index = Tables(dims, *((1, 1, 1e9, 1) if rows <= BUCKET_ROWS // 10 else (tables, width, cell, probes)))
+    index = Tables(len(first["embedding"]) if first else 1, tables, width, cell, probes)
     schema = "table int, bucket long, row long, vec_id long, embedding array<double>"
-    shares = max(1, -(-rows // (4 * BUCKET_ROWS)))
-    keys = ["table", "bucket", "share"]
-    members = vectors.mapInArrow(_hashed(index, probe=False), schema).withColumn("share", F.pmod(F.xxhash64("row"), F.lit(shares)))
-    asked = vectors.filter(queries).mapInArrow(_hashed(index, probe=True), schema).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)).cast("array<long>")))
-    found = asked.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInArrow(_nearest(count), "query long, row long, vec_id long, score double")
-    best = found.groupBy("query", "row").agg(F.first("vec_id").alias("vec_id"), F.max("score").alias("score"))
-    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id", "row"))).filter(F.col("rank") <= count)
-    ids = vectors.filter(queries).select(F.col("row").alias("query"), F.col("vec_id").alias("query_id"))
+    asking = vectors.filter(queries)
+    members, asked = vectors.mapInArrow(_hashed(index, probe=False), schema), asking.mapInArrow(_hashed(index, probe=True), schema)
+    ranked = staged(spark, _ranked(asked, members, ["table", "bucket"], count, max(1, -(-rows // (4 * BUCKET_ROWS)))), "nearest")
+    served = ranked.filter((F.col("rank") == count) & (F.col("met") >= LEAST_MET * tables)).select(F.col("query").alias("row"))
+    short = staged(spark, asking.join(served, "row", "left_anti"), "short-queries")
+    if not short.isEmpty():
+        whole = _ranked(short, vectors, [], count, -(-10 * rows // BUCKET_ROWS))
+        ranked = ranked.join(short.select(F.col("row").alias("query")), "query", "left_anti").unionByName(whole)
+    ids = asking.select(F.col("row").alias("query"), F.col("vec_id").alias("query_id"))
     return ranked.join(ids, "query").select("query_id", "rank", "vec_id", "score")

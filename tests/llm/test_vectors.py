@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from changefeed.llm import vector_groups
+from changefeed.llm import neighbours, vector_groups
 from changefeed.llm.neighbours import nearest_neighbours
 from changefeed.llm.vector_groups import near_groups
 from tests.conftest import data_dir
@@ -61,7 +61,9 @@ def test_small_search_is_exact(spark):
     assert {q: [r["vec_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["query_id"] == q] for q in want} == want
 
 
-def test_recall_of_the_index(spark):
+@pytest.mark.parametrize("least_met", [neighbours.LEAST_MET, 0])
+def test_recall_of_the_index(spark, monkeypatch, least_met):
+    monkeypatch.setattr(neighbours, "LEAST_MET", least_met)  # at 0 the index answers alone
     table = spark.read.parquet(data_dir("sf0.1") + "/embeddings.parquet")
     data = table.toPandas()
     x = np.stack(data["embedding"]).astype(float)
@@ -76,6 +78,18 @@ def test_recall_of_the_index(spark):
     assert len(got & want) >= 0.9 * len(want)
 
 
+def test_remote_queries_get_all_their_rows(spark):
+    """A made-up dense cluster, and queries so far from it that their buckets hold none of its rows."""
+    r = np.random.default_rng(6)
+    x = np.eye(16)[0] + r.normal(size=(2500, 16)) * 0.01
+    x[:150:50] = -x[:150:50]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = nearest_neighbours(spark, table, "vec_id < 150 and vec_id % 50 = 0", probes=1).collect()
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    want = {(q, rank, int(j)) for q in (0, 50, 100) for rank, j in enumerate([j for j in np.argsort(-(x @ x[q]), kind="stable") if j != q][:5], 1)}
+    assert {(r["query_id"], r["rank"], r["vec_id"]) for r in got} == want
+
+
 def test_empty_and_tiny_tables(spark):
     for rows in ([], [(1, None)], [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (7, [0.0, 1.0])]):
         table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
