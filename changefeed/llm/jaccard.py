@@ -122,14 +122,16 @@ def _compare(percent: int):
     return run
 
 
-def similar_groups(spark: SparkSession, documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def keyed_groups(spark: SparkSession, documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents linked by a Jaccard similarity of ``percent`` or more between their ``width``-word shingle sets.
 
     Words are lower-cased (A-Z) runs of anything but ASCII white space.  A text
     with fewer words is one shingle; null and blank texts have none and link
     with nothing.  Returns one row per row of ``documents``: doc_id, n_shingles,
-    component_id (smallest doc_id reachable by links) and text_key (a hash of
-    the text, for rows that share an id).  Other columns are ignored.
+    component_id (smallest doc_id reachable by links), text_key (a hash of the
+    text, for rows that share an id) and group_key, which tells groups apart even
+    if their ids are missing or repeated (null without shingles).  Other columns
+    are ignored.
     """
     text = F.coalesce("text", F.lit(""))
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
@@ -188,6 +190,11 @@ def similar_groups(spark: SparkSession, documents: DataFrame, width: int = 5, pe
 
     groups = sets.join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    of_set = groups.join(smallest, "component").select("key", F.expr("nullif(component_id, 9223372036854775807L)").alias("component_id"))
+    of_set = groups.join(smallest, "component").select("key", F.expr("nullif(component_id, 9223372036854775807L)").alias("component_id"), F.col("component").alias("group_key"))
     return members.join(of_set, "key", "left").select(
-        "doc_id", F.col("n").cast("long").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "text_key")
+        "doc_id", F.col("n").cast("long").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "text_key", "group_key")
+
+
+def similar_groups(spark: SparkSession, documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The groups of ``keyed_groups`` by their smallest doc_id alone."""
+    return keyed_groups(spark, documents, width, percent).drop("group_key")

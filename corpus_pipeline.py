@@ -32,12 +32,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document, that of the smallest id, of each group linked by five-word shingles at 0.8 or more."""
-    groups = jaccard.similar_groups(spark, docs, width=5, percent=80)
-    firsts = groups.filter("n_shingles > 0 and doc_id <=> component_id").groupBy("doc_id").agg(F.min("text_key").alias("text_key"))
-    kept = firsts.unionByName(groups.filter("n_shingles = 0").select("doc_id", "text_key").distinct()).withColumnsRenamed({"doc_id": "kept_id", "text_key": "kept_key"})
-    keyed = docs.withColumn("kept_key", F.xxhash64(F.coalesce("text", F.lit(""))))
-    return keyed.join(kept, (keyed["doc_id"].eqNullSafe(kept["kept_id"])) & (keyed["kept_key"] == kept["kept_key"])).drop(kept["kept_key"]).dropDuplicates(["kept_id", "kept_key"]).select(*docs.columns)
+    """Keeps one document, that of the smallest id, of each group linked by five-word shingles at 0.8 or more.
+
+    Blank documents are in no group and all stay.
+    """
+    groups = jaccard.keyed_groups(spark, docs, width=5, percent=80)
+    firsts = groups.filter("n_shingles > 0 and doc_id <=> component_id").groupBy("group_key", "doc_id").agg(F.min("text_key").alias("text_key"))
+    blanks = groups.filter("n_shingles = 0").select("doc_id", "text_key").distinct()
+    kept = firsts.select("doc_id", "text_key", F.lit(False).alias("kept_blank")).unionByName(blanks.withColumn("kept_blank", F.lit(True))).withColumnsRenamed({"doc_id": "kept_id", "text_key": "kept_key"})
+    keyed = docs.withColumns({"kept_key": F.xxhash64(F.coalesce("text", F.lit(""))), "kept_row": F.monotonically_increasing_id()})
+    found = keyed.join(kept, (keyed["doc_id"].eqNullSafe(kept["kept_id"])) & (keyed["kept_key"] == kept["kept_key"])).drop(kept["kept_key"])
+    return found.withColumn("kept_row", F.when(F.col("kept_blank"), F.col("kept_row"))).dropDuplicates(["kept_id", "kept_key", "kept_row"]).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -45,6 +45,17 @@ def test_stages_take_effect(spark, folder):
     assert {r["doc_id"] for r in packed.collect()} == kept[3].keys()
 
 
+def test_unrelated_documents_stay_whatever_their_ids(spark):
+    """Made-up texts without an id, and unrelated ones under one id."""
+    a, b, c, d, e = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcde")
+    rows = [(None, a), (None, b), (None, b), (None, b + " tail"), (7, c), (7, d), (7, d), (8, d), (9, e), (None, e), (None, ""), (None, ""), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert len(kept) == 8
+    assert {(i, t) for i, t in kept if t not in (b, b + " tail")} == {(None, a), (7, c), (7, d), (9, e), (None, ""), (5, None)}
+    assert sum(t in (b, b + " tail") for _, t in kept) == 1
+
+
 def test_whole_run_and_empty_table(spark, folder, tmp_path):
     assert corpus_pipeline.run(spark, folder).count() > 0
     for name in ("documents", "labels"):
