@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from changefeed.llm.staging import staged
 from changefeed.llm.vectors import matrix, unit, usable_vectors
 
-#: Rows of one bucket that meet its queries in one task, about; larger buckets are dealt to several.
+#: Queries of one bucket that one task compares with up to four times as many of its rows, about; larger buckets are dealt to several.
 BUCKET_ROWS = 20_000
 #: Rows that a query has to meet in each hash table on average, for the index alone to answer it.
 LEAST_MET = 2_000
@@ -91,11 +91,16 @@ def _nearest(count: int):
     return run
 
 
-def _ranked(asked: DataFrame, members: DataFrame, keys: list[str], count: int, shares: int) -> DataFrame:
-    """The ``count`` best members for each query among those with its keys: query, row, vec_id, score, met (in all), rank."""
-    members = members.withColumn("share", F.pmod(F.xxhash64("row"), F.lit(shares)))
-    asked = asked.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)).cast("array<long>")))
-    keys = [*keys, "share"]
+def _ranked(asked: DataFrame, members: DataFrame, keys: list[str], count: int, shares: int, parts: int) -> DataFrame:
+    """The ``count`` best members for each query among those with its keys: query, row, vec_id, score, met (in all), rank.
+
+    Members are dealt to ``shares`` and queries to ``parts``; each part meets each share in one group.
+    """
+    dealt = lambda n: F.pmod(F.xxhash64("row"), F.lit(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>"))
+    members = members.withColumn("share", dealt(shares)).withColumn("part", every(parts))
+    asked = asked.withColumn("share", every(shares)).withColumn("part", dealt(parts))
+    keys = [*keys, "share", "part"]
     found = asked.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInArrow(_nearest(count), "query long, row long, vec_id long, score double, met long")
     best = found.groupBy("query", "row").agg(F.first("vec_id").alias("vec_id"), F.max("score").alias("score"), F.sum("met").alias("met"))
     best = best.withColumn("met", F.sum("met").over(Window.partitionBy("query")))
@@ -118,11 +123,11 @@ def nearest_neighbours(spark: SparkSession, embeddings: DataFrame, queries: str,
     schema = "table int, bucket long, row long, vec_id long, embedding array<double>"
     asking = vectors.filter(queries)
     members, asked = vectors.mapInArrow(_hashed(index, probe=False), schema), asking.mapInArrow(_hashed(index, probe=True), schema)
-    ranked = staged(spark, _ranked(asked, members, ["table", "bucket"], count, max(1, -(-rows // (4 * BUCKET_ROWS)))), "nearest")
+    ranked = staged(spark, _ranked(asked, members, ["table", "bucket"], count, max(1, -(-rows // (4 * BUCKET_ROWS))), max(1, -(-asking.count() // BUCKET_ROWS))), "nearest")
     served = ranked.filter((F.col("rank") == count) & (F.col("met") >= LEAST_MET * tables)).select(F.col("query").alias("row"))
     short = staged(spark, asking.join(served, "row", "left_anti"), "short-queries")
-    if not short.isEmpty():
-        whole = _ranked(short, vectors, [], count, -(-10 * rows // BUCKET_ROWS))
+    if left := short.count():
+        whole = _ranked(short, vectors, [], count, -(-10 * rows // BUCKET_ROWS), -(-left // BUCKET_ROWS))
         ranked = ranked.join(short.select(F.col("row").alias("query")), "query", "left_anti").unionByName(whole)
     ids = asking.select(F.col("row").alias("query"), F.col("vec_id").alias("query_id"))
     return ranked.join(ids, "query").select("query_id", "rank", "vec_id", "score")

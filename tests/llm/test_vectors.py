@@ -90,6 +90,25 @@ def test_remote_queries_get_all_their_rows(spark):
     assert {(r["query_id"], r["rank"], r["vec_id"]) for r in got} == want
 
 
+def test_groups_hold_bounded_blocks(spark, monkeypatch):
+    """A made-up dense cluster in which every row is a query."""
+    nearest = neighbours._nearest
+
+    def bounded(count):
+        def run(queries, rows):
+            assert len(queries) <= 200 and len(rows) <= 800
+            return nearest(count)(queries, rows)
+        return run
+
+    monkeypatch.setattr(neighbours, "BUCKET_ROWS", 100)
+    monkeypatch.setattr(neighbours, "LEAST_MET", 0)
+    monkeypatch.setattr(neighbours, "_nearest", bounded)
+    x = np.eye(8)[0] + np.random.default_rng(7).normal(size=(600, 8)) * 1e-3
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = nearest_neighbours(spark, table, "true", probes=2).collect()
+    assert len({(r["query_id"], r["rank"]) for r in got}) == len(got) == 5 * len(x)
+
+
 def test_empty_and_tiny_tables(spark):
     for rows in ([], [(1, None)], [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (7, [0.0, 1.0])]):
         table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
