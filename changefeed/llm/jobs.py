@@ -44,7 +44,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, with counts of those that one source alone holds and of widely copied ones."""
     found = credentials.find_secrets(spark, _table(spark, folder, "documents"), owner="source", repository="concat_ws('/', source, lang)")
     return found.select("doc_id", *(spans.of_kind(F.col("base"), k).alias(f"n_{k}") for k in ("assign", "access", "hex")),
-                        F.sha2(spans.written(F.col("base")), 256).alias("base_sha256"), spans.written(F.col("found")).alias("spans"), "n_owner_only", "n_copied")
+                        F.sha2(spans.written(F.col("base")), 256).alias("base_sha256"), spans.written(F.col("found")).alias("spans"), "n_owner_only", "n_copied", "n_repositories")
 
 
 def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
