@@ -16,3 +16,14 @@ def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, f"llm/{name}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def staged_by(spark: SparkSession, df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+    """Like ``staged``, and known to be dealt by ``key``: grouping or joining by it moves none of these rows.
+
+    Tables of this kind are registered with the session's catalog, which holds no data of theirs.
+    """
+    path = work_dir(spark, f"llm/{name}")
+    table = f"{name.replace('-', '_')}_{path.rsplit('/', 1)[-1]}"
+    df.write.bucketBy(buckets, key).option("path", path).saveAsTable(table)
+    return spark.table(table)
