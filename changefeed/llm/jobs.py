@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefeed.llm import credentials, encoding, jaccard, neighbours, packing, personal, repeats, severity, spans, vector_groups
+from changefeed.llm import credentials, encoding, exact_copies, jaccard, lexical_search, neighbours, packing, personal, repeats, resampling, severity, spans, vector_groups
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +72,18 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other embeddings of every fiftieth one."""
     return neighbours.nearest_neighbours(spark, _table(spark, folder, "embeddings"), queries="vec_id % 50 = 0", count=5)
+
+
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and a tenth of the documents drawn by it."""
+    return resampling.resample(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def lexical_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark text best."""
+    return lexical_search.search(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that are equal but for white space, and which one of each stays."""
+    return exact_copies.group_copies(spark, _table(spark, folder, "documents"))

@@ -41,9 +41,10 @@ def _count_buckets(longest: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
         for batch in batches:
+            found: Counter[int] = Counter()
             for text in text_bytes(batch):
-                for h, n in Counter(feature_hashes(split_words(text), longest)).items():
-                    counts[h % buckets] += n
+                found.update(feature_hashes(split_words(text), longest))
+            np.add.at(counts, np.fromiter(found, np.int64) % buckets, np.fromiter(found.values(), np.int64))
         yield pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), pa.array(counts)], names=["bucket", "n"])
     return run
 
@@ -100,10 +101,11 @@ def resample(spark: SparkSession, documents: DataFrame, target: DataFrame, perce
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     gains = spark.sparkContext.broadcast(bucket_gains(bucket_counts(docs, longest), bucket_counts(target, longest)))
     scored = docs.mapInArrow(_score(gains, longest, seed), "doc_id long, n_words long, n_features long, weight long, score long")
+    scored = staged(spark, scored, "scored")  # the sort below reads it twice
     # Sorted by ranges over all tasks; a row's place is its place in its part plus the size of the parts before.
     order = [F.col("drawable").desc(), F.col("score").desc(), F.col("doc_id").asc_nulls_last()]
     ordered = scored.withColumn("drawable", F.col("n_words") >= least_words).orderBy(*order)
-    placed = staged(spark, ordered.withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}), "scored")
+    placed = staged(spark, ordered.withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}), "ranked")
     sizes = placed.groupBy("part").agg(F.count("*").alias("n"), F.min("place").alias("first"), F.count_if("drawable").alias("drawable")).orderBy("part").collect()
     drawn = percent * sum(r["drawable"] for r in sizes) // 100
     before, shifts = 0, []
