@@ -34,6 +34,10 @@ def decoded_value(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+# JSON as its standard defines it: double quotes only, and no NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+SEAL = "_seal"
+
 # Fields the acceptance checks and the counts read.
 COUNTING_FIELDS = ["event_time", "schema_version", "wiki", "bot"]
 
@@ -55,7 +59,7 @@ def _text_or_number(text: Column, value: Column, name: str) -> Column:
     from another type is looked up again, by its type in the record.
     """
     doubtful = text.rlike(r"^(?:true$|false$|[\[{])")
-    kind = F.schema_of_variant(F.from_json(value, f"`{name}` variant")[name])
+    kind = F.schema_of_variant(F.from_json(value, f"`{name}` variant", STRICT_JSON)[name])
     return F.when(doubtful & ~kind.eqNullSafe("STRING"), F.lit(None)).otherwise(text)
 
 
@@ -74,13 +78,16 @@ def parse_contract(records: DataFrame, keep: list[str] | None = None, fields: li
     carry = RECORD_ID + [c for c in (keep or []) if c not in RECORD_ID]
     schema = contract_schema(fields)
     value = decoded_value(F.col("value"))
-    # The parser ignores text after an object, but not between two elements of an array.
     typed = {f.name for f in schema.fields if text_only and isinstance(f.dataType, T.StringType) and f.name != "schema_version"}
     read_as = T.StructType([T.StructField(f.name, T.VariantType() if f.name in typed else f.dataType) for f in schema.fields])
-    parsed = F.from_json(F.concat(F.lit("["), value, F.lit(",{}]")), T.ArrayType(read_as))
+    # The parser ignores text after an object, but not between two elements of an array.  The second one holds a
+    # hash of the value, which text that closes the array early cannot hold.
+    seal = F.xxhash64(value).cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), value, F.lit(',{"' + SEAL + '":"'), seal, F.lit('"}]')),
+                         T.ArrayType(T.StructType([*read_as.fields, T.StructField(SEAL, T.StringType())])), STRICT_JSON)
 
     def message(pair: Column) -> Column:
-        found = (F.size(pair) == 2) & pair[0].isNotNull()
+        found = (F.size(pair) == 2) & pair[0].isNotNull() & pair[1][SEAL].eqNullSafe(seal)
         columns = []
         for f in schema.fields:
             column = pair[0][f.name]

@@ -36,8 +36,10 @@ def sse_data_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | N
     text = (lines.where(F.col(line_col).contains("data:")).select(*keep, stripped)
             .where(F.col("_text").startswith("data:")))
     payload = ustrip(F.substr(F.col("_text"), F.lit(6)))
-    # The parser ignores text after a value, but not between two elements of an array.
-    pair = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(",0]")))
+    # The parser ignores text after a value, but not between two elements of an array.  The second one is a hash of
+    # the payload, which text that closes the array early cannot hold.
+    seal = F.xxhash64(payload)
+    pair = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), seal.cast("string"), F.lit("]")))
     parsed = F.inline(F.array(F.struct(payload.alias("payload"), pair.alias("_pair"))))
     before = text.sparkSession.conf.get(REPEATED_KEYS)
     text.sparkSession.conf.set(REPEATED_KEYS, "true")  # read while the expression is built
@@ -45,7 +47,8 @@ def sse_data_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | N
         rows = text.select(*keep, parsed)
     finally:
         text.sparkSession.conf.set(REPEATED_KEYS, before)
-    out = (rows.where(F.col("payload").startswith("{") & F.try_variant_get("_pair", "$[1]", "variant").isNotNull())
+    sealed = F.try_variant_get("_pair", "$[1]", "bigint").eqNullSafe(F.xxhash64("payload"))
+    out = (rows.where(F.col("payload").startswith("{") & sealed)
            .where(F.try_variant_get("_pair", "$[2]", "variant").isNull())
            .select(*keep, "payload", F.try_variant_get("_pair", "$[0]", "variant").alias("raw")))
     return out.select(*keep, "payload", "raw") if with_raw else out.select(*keep, "payload")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from changefeed.operators.contract import accepted_events, filter_wiki, parse_contract, rejected_messages
+from changefeed.operators.metrics import throughput_by_window
 
 HEAD = '"schema_version": "1.0", "event_time": "2026-03-02T10:00:00Z", "wiki": '
 
@@ -25,6 +26,11 @@ VALUES = [
     ("{" + HEAD + '"a"}]', None, "not_json"),
     ("{" + HEAD + '"a"}, {}', None, "not_json"),
     ("[{" + HEAD + '"a"}]', None, "not_json"),
+    ("{" + HEAD + '"a"},{}] junk', None, "not_json"),
+    ("{" + HEAD + '"a"},{"_seal":"1"}] {"x":1}', None, "not_json"),
+    ("{" + HEAD.replace('"', "'") + "'a'}", None, "not_json"),
+    ("{" + HEAD + '"a", "minor": NaN}', None, "not_json"),
+    ("{" + HEAD + '"a", "minor": -Infinity}', None, "not_json"),
     ("{}", None, "schema_version"),
     ("null", None, "not_json"),
     ("", None, "not_json"),
@@ -47,4 +53,6 @@ def test_parsed_wiki(records):
 def test_rejection_reasons(records):
     reasons = {r.offset: r.reason for r in rejected_messages(records).collect()}
     assert reasons == {i: reason for i, (_, _, reason) in enumerate(VALUES) if reason}
-    assert {r.offset for r in accepted_events(records, keep=["offset"]).collect()} == set(range(len(VALUES))) - set(reasons)
+    accepted = {i for i, (_, _, reason) in enumerate(VALUES) if not reason}
+    assert {r.offset for r in accepted_events(records, keep=["offset"]).collect()} == accepted
+    assert throughput_by_window(accepted_events(records)).first().edit_count == len(accepted)

@@ -38,7 +38,8 @@ FIELDS = [
 ]
 
 #: Lines that hold no event.
-NO_EVENTS = ["", ":ok", "event: message", "data:", "data: [DONE]", "data: null", "data: [{}]", 'data: {"a": 1} junk', 'data: {"a": 1}}', 'data: {"a": 1}, {"b": 2}', 'data: {"a"']
+NO_EVENTS = ["", ":ok", "event: message", "data:", "data: [DONE]", "data: null", "data: [{}]", 'data: {"a": 1} junk', 'data: {"a": 1}}', 'data: {"a": 1}, {"b": 2}', 'data: {"a"',
+             'data: {"a": 1},0] junk', 'data: {"a": 1}, 5]', "data: {'a': 1}", 'data: {"a": NaN}']
 
 
 @pytest.fixture(scope="module")
