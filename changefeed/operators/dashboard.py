@@ -53,15 +53,26 @@ def _family_rows(rows: DataFrame, dataset: str, key: str) -> DataFrame:
 
 
 def _newest_top(rows: DataFrame, key: str, n: int | None) -> DataFrame:
-    """The site's newest-batch rows ranked by count; a site's rows are one
-    served export file, bounded by the export limit."""
+    """The site's newest-batch rows ranked by count (all its rows, if none has
+    a write time); a site's rows are one served export file, bounded by the
+    export limit."""
     site = Window.partitionBy("site")
     order = site.orderBy(F.col("edit_count").desc(), F.col("window_start").desc(), F.col(key).asc())
     return (rows.withColumn("newest", F.max("batch_written_at").over(site))
-            .where(F.col("batch_written_at") == F.col("newest"))
+            .where(F.col("newest").isNull() | (F.col("batch_written_at") == F.col("newest")))
             .withColumn("rank", F.row_number().over(order)).where(F.lit(True) if n is None else F.col("rank") <= n).drop("newest"))
 
 
+#: Figures that are 0, not null, where nothing was served.
+_ZERO_FIGURES = {"latest_edit_count": 0, "latest_bot_edit_count": 0, "latest_human_edit_count": 0, "latest_bot_percentage": 0.0,
+                 "top_wiki_edit_count": 0, "top_project_family_edit_count": 0}
+
+
+def summary_per(groups: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """The summary of every group, also of those whose files hold no rows."""
+    return groups.join(summary, key, "left").fillna(_ZERO_FIGURES)
+
+
 def dashboard_document(lines: DataFrame, generated_at=None,
                        wiki_limit: int | None = None,
                        family_limit: int | None = None) -> DataFrame:
@@ -77,14 +88,14 @@ def dashboard_document(lines: DataFrame, generated_at=None,
         "site", "window_start", "window_end", "edit_count", F.col("bot_edit_count"), "batch_written_at")
     wik = _family_rows(rows, "by_wiki", "wiki")
     fam = _family_rows(rows, "by_project_family", "project_family")
-    summary = dashboard_summary(thr, wik, fam, ["site"])
+    summary = summary_per(status.select("site").distinct(), dashboard_summary(thr, wik, fam, ["site"]), "site")
     summary = summary.select("site", F.struct(*[c for c in summary.columns if c != "site"]).alias("summary"))
 
     series = thr.withColumn("human_edit_count", human_edit_count(F.col("edit_count"), F.col("bot_edit_count"))) \
         .withColumn("bot_percentage", bot_percentage(F.col("edit_count"), F.col("bot_edit_count")))
-    series_sets = series.groupBy("site").agg(F.sort_array(F.collect_list(F.struct(
-        "window_start", (-F.unix_micros("batch_written_at")).alias("order_newest_first"), "window_end",
-        "edit_count", "bot_edit_count", "human_edit_count", "bot_percentage", "batch_written_at"))).alias("throughput"))
+    shown = ["window_start", "window_end", "edit_count", "bot_edit_count", "human_edit_count", "bot_percentage", "batch_written_at"]
+    ordered = F.sort_array(F.collect_list(F.struct("window_start", (-F.unix_micros("batch_written_at")).alias("newest_first"), F.struct(*shown).alias("row"))))
+    series_sets = series.groupBy("site").agg(F.transform(ordered, lambda x: x["row"]).alias("throughput"))
     wiki_sets = _newest_top(wik, "wiki", wiki_limit).groupBy("site").agg(F.sort_array(F.collect_list(F.struct(
         "rank", "wiki", "edit_count", "window_start", "window_end", "batch_written_at"))).alias("by_wiki"))
     fam_sets = _newest_top(fam, "project_family", family_limit).groupBy("site").agg(F.sort_array(F.collect_list(
@@ -117,9 +128,4 @@ def dashboard_from_exports(lines: DataFrame) -> DataFrame:
     wik = typed.where(F.col("dataset") == "by_wiki").withColumnRenamed("name", "wiki")
     fam = typed.where(F.col("dataset") == "by_project_family").withColumnRenamed("name", "project_family")
     folders = export_files(lines).where(~F.col("is_sample")).select("folder").distinct()
-    summary = dashboard_summary(thr, wik, fam, ["folder"])
-    out = folders.join(summary, "folder", "left")
-    for c in ["latest_edit_count", "latest_bot_edit_count", "latest_human_edit_count",
-              "top_wiki_edit_count", "top_project_family_edit_count"]:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0).cast("bigint")))
-    return out.withColumn("latest_bot_percentage", F.coalesce(F.col("latest_bot_percentage"), F.lit(0.0)))
+    return summary_per(folders, dashboard_summary(thr, wik, fam, ["folder"]), "folder")

@@ -15,7 +15,7 @@ from changefeed.operators import analytics, revisions as rev
 from changefeed.operators.ranking import dense_rank_by_time
 from changefeed.schemas import THROUGHPUT_SCHEMA, partitioned
 from changefeed.session import work_dir
-from changefeed.sources.exports import read_export_lines, typed_snapshot_rows
+from changefeed.sources.exports import read_published
 from changefeed.sources.sinks import publish_csv_set, write_partitions
 from changefeed.sources.tables import read_table
 
@@ -204,10 +204,7 @@ def export_dashboard_csvs(spark: SparkSession, tables_dir: str, stamp: str | Non
     for name, (df, key, n) in sets.items():
         frames[name] = rev.top_slice(df, rev.export_order(key), n).select(*_csv_fields(df, key))
     folder = publish_csv_set(spark, frames, root, stamp)
-    typed = typed_snapshot_rows(read_export_lines(spark, folder), quoted=True)
-    return typed.select(
-        "dataset", F.col("line_no").__sub__(1).cast("int").alias("row_no"), "window_start", "window_end", "name",
-        "edit_count", "bot_edit_count", "batch_written_at")
+    return read_published(spark, folder)
 
 
 # Expected-result SQL (DuckDB, tables as views under their names) for the jobs

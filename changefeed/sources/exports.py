@@ -19,6 +19,34 @@ from changefeed.functions.timetext import parse_export_time
 DATASETS = ["throughput", "by_wiki", "by_project_family"]
 
 
+#: How exports are written and read back: standard quoting, and empty fields for nulls (empty text is quoted).
+CSV_FORMAT = {"header": "true", "quote": '"', "escape": '"',
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def read_published(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of the three files of one published export, numbered in file order.
+
+    Fields may hold commas, quotes and line breaks.  Each file is bounded by
+    its export limit and read by one task, which numbers its rows.
+    """
+    out = None
+    for dataset in DATASETS:
+        key = [] if dataset == "throughput" else ["name"]
+        names = ["window_start", "window_end", *key, "edit_count", *([] if key else ["bot_edit_count"]), "batch_written_at"]
+        raw = (spark.read.schema(", ".join(f"{n} string" for n in names)).options(**CSV_FORMAT).option("multiLine", True)
+               .option("nullValue", "\x00")  # any but "", which would also turn quoted empty text into null
+               .csv(f"{folder}/{dataset}.csv"))
+        rows = raw.select(
+            F.lit(dataset).alias("dataset"), (F.monotonically_increasing_id() + 1).cast("int").alias("row_no"),
+            parse_export_time(F.col("window_start")).alias("window_start"), parse_export_time(F.col("window_end")).alias("window_end"),
+            (F.col("name") if key else F.lit(None).cast("string")).alias("name"), F.col("edit_count").try_cast("bigint").alias("edit_count"),
+            (F.lit(None) if key else F.col("bot_edit_count")).try_cast("bigint").alias("bot_edit_count"),
+            parse_export_time(F.col("batch_written_at")).alias("batch_written_at"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def read_export_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines of every CSV file under ``root`` with path and modification time."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
@@ -73,23 +101,16 @@ def _count(field: Column) -> Column:
     return F.coalesce(F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint")), F.lit(0).cast("bigint"))
 
 
-def typed_snapshot_rows(lines: DataFrame, quoted: bool = False) -> DataFrame:
+def typed_snapshot_rows(lines: DataFrame) -> DataFrame:
     """Each data line as a typed row of its dataset.
 
-    Fields split on commas, missing trailing fields empty; with ``quoted``
-    the line is parsed as CSV, so quoted fields may hold commas.  Times take
+    Fields split on commas, missing trailing fields empty.  Times take
     ``yyyy-MM-ddTHH:mm:ss[.fraction]`` with or without ``Z`` (zone-less is
     UTC); other text is null.  A count that is empty or not an optionally
     signed integer is 0.
     """
     d = data_lines(lines).withColumn("dataset", dataset_of(F.col("path"))).where(F.col("dataset").isin(DATASETS))
-    if quoted:
-        parsed = F.from_csv(F.col("line"), ", ".join(f"f{i} STRING" for i in range(5)),
-                            {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
-        fields = F.array(*[F.col("_csv").getField(f"f{i}") for i in range(5)])
-        d = d.withColumn("_csv", parsed)
-    else:
-        fields = F.split(F.col("line"), ",", -1)
+    fields = F.split(F.col("line"), ",", -1)
 
     def fld(i: int) -> Column:
         return F.coalesce(F.get(fields, i), F.lit(""))

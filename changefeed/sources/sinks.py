@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from changefeed import config
 from changefeed.session import delete_own, list_files, path_exists, rename
+from changefeed.sources.exports import CSV_FORMAT
 
 
 def publish_records(records: DataFrame, *, path: str | None = None, brokers: str | None = None,
@@ -124,9 +125,7 @@ def publish_csv_set(spark: SparkSession, datasets: dict[str, DataFrame], exports
         raise FileExistsError(target)
     try:
         for name, df in datasets.items():
-            (df.coalesce(1).write.mode("overwrite").option("header", True).option("nullValue", "")
-             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-             .csv(f"{staging}/{name}"))
+            df.coalesce(1).write.mode("overwrite").options(**CSV_FORMAT).csv(f"{staging}/{name}")
         for name in datasets:
             parts = list_files(spark, f"{staging}/{name}", ".csv")
             if len(parts) != 1:

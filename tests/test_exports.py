@@ -79,7 +79,19 @@ def test_dashboard_per_export(spark, site_lines):
     assert got["A"].latest_edit_count == 7 and got["A"].top_wiki is None
     assert got["B"].top_wiki == "w.example" and got["B"].top_wiki_edit_count == 3
     doc = dashboard.dashboard_document(site_lines).collect()
-    assert len(doc) == 1 and doc[0].summary.latest_edit_count in (0, 9) and '"summary"' in doc[0].document
+    assert len(doc) == 1 and doc[0].summary.latest_edit_count == 0 and '"summary"' in doc[0].document
+    assert [(r.edit_count, r.batch_written_at) for r in doc[0].throughput] == [(9, None), (0, datetime(2026, 3, 2, 10, 10, 30))]
+    assert "newest_first" not in doc[0].document
+
+
+def test_document_of_header_only_files_and_of_rows_without_write_time(spark):
+    files = [("/h/exports/A/throughput.csv", M1, [HEAD_T]), ("/h/exports/A/by_wiki.csv", M1, [HEAD_W]),
+             ("/u/exports/A/by_wiki.csv", M1, [HEAD_W, "2026-03-02T10:00:00,2026-03-02T10:05:00,b,3,", "2026-03-02T10:00:00,2026-03-02T10:05:00,a,4,junk"])]
+    docs = {r.site: r for r in dashboard.dashboard_document(lines_df(spark, files)).collect()}
+    empty = docs["/h"].summary.asDict()
+    assert {k for k, v in empty.items() if v == 0} == {k for k in empty if "count" in k or "percentage" in k}
+    assert all(v in (0, None) for v in empty.values()) and docs["/h"].throughput == []
+    assert [(r.rank, r.wiki) for r in docs["/u"].by_wiki] == [(1, "a"), (2, "b")]
 
 
 def test_export_round_trip(spark, sf001):
@@ -101,6 +113,17 @@ def test_export_round_trip(spark, sf001):
         assert sorted(out, key=repr) == sorted(src, key=repr)
 
 
+def test_names_with_breaks_quotes_and_commas_survive_the_export(spark, tmp_path):
+    # Made-up wiki names.
+    names = ["a\nb", 'say "hi", x', "back\\slash", " edge ", "plain", "line\r\nbreak", ""]
+    rows = [(M1, M2, n, i, M2) for i, n in enumerate(names)]
+    spark.createDataFrame(rows, "window_start timestamp, window_end timestamp, wiki string, edit_count long, batch_written_at timestamp").write.parquet(f"{tmp_path}/wiki_revisions.parquet")
+    for table, key in (("throughput", "bot_edit_count long"), ("family", "project_family string")):
+        spark.createDataFrame([], f"window_start timestamp, window_end timestamp, {key}, edit_count long, batch_written_at timestamp").write.parquet(f"{tmp_path}/{table}_revisions.parquet")
+    got = serving_jobs.export_dashboard_csvs(spark, str(tmp_path)).orderBy("row_no").collect()
+    assert [(r.dataset, r.row_no, r.name, r.edit_count) for r in got] == [("by_wiki", 7 - i, n, i) for i, n in reversed([*enumerate(names)])]
+
+
 def test_failed_export_publishes_nothing(spark, tmp_path):
     root = str(tmp_path / "exports")
     ok = spark.createDataFrame([("1",)], "a string")
