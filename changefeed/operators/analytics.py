@@ -75,3 +75,19 @@ def traffic_spike_flags(series: DataFrame, lookback: int = 12, z: float = 3.0, m
     zscore = F.when(F.col("baseline_std") > 0, excess / F.col("baseline_std"))
     return out.withColumn("z_score", zscore).withColumn(
         "is_spike", F.coalesce((excess >= min_excess) & F.coalesce(F.col("z_score") > z, excess > 0), F.lit(False)))
+
+
+def hourly_trend(current: DataFrame, key: str) -> DataFrame:
+    """Per clock hour and ``key``: its count and that of the hour 24 hours earlier, 0 where it was silent.
+
+    ``current`` has one row per window and key.  A key appears in an hour if it
+    has windows in one of the two; hours after the last one of the table are
+    left out.  Each hour's total is copied a day forward, so nothing is joined.
+    """
+    hours = current.groupBy(F.timestamp_seconds(F.floor(F.unix_seconds("window_start") / 3600) * 3600).alias("hour_start"), key).agg(F.sum("edit_count").alias("n"))
+    day = F.expr("interval 24 hours")
+    copies = F.inline(F.array(F.struct(F.col("hour_start"), F.col("n").alias("edit_count"), F.lit(0).cast("long").alias("day_before_count")),
+                              F.struct((F.col("hour_start") + day).alias("hour_start"), F.lit(0).cast("long").alias("edit_count"), F.col("n").alias("day_before_count"))))
+    both = hours.select(key, copies).groupBy("hour_start", key).agg(F.sum("edit_count").alias("edit_count"), F.sum("day_before_count").alias("day_before_count"))
+    last = current.select(F.max("window_start")).scalar()
+    return both.where(F.col("hour_start") <= last).select("hour_start", key, "edit_count", "day_before_count")

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from changefeed import config
 from changefeed.functions.kpi import bot_percentage, human_edit_count as humans
 from changefeed.functions.timetext import csv_timestamp_text, time_label
-from changefeed.operators import analytics, revisions as rev
+from changefeed.operators import analytics, reconcile, revisions as rev
 from changefeed.operators.ranking import dense_rank_by_time
 from changefeed.schemas import THROUGHPUT_SCHEMA, partitioned
 from changefeed.session import work_dir
@@ -67,6 +67,16 @@ def top_families_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rev.top_n_per_window(current, "project_family", 2**31 - 1)
 
 
+def metric_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows of the three metric tables side by side, with the gaps between their current counts."""
+    return reconcile.metric_reconciliation(_t(spark, tables_dir), _w(spark, tables_dir), _f(spark, tables_dir))
+
+
+def hourly_wiki_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each wiki's events per clock hour beside those of the same hour of the day before."""
+    return analytics.hourly_trend(rev.current_wiki_counts(_w(spark, tables_dir)), "wiki")
+
+
 def snapshot_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replays the throughput log as batches into a table partitioned by batch.
 
@@ -238,6 +248,36 @@ SELECT window_start, rank, wiki, edit_count FROM (
   FROM cur) WHERE rank <= 10
 """
 
+METRIC_RECONCILIATION_SQL = """
+WITH t AS (
+  SELECT window_start, edit_count FROM throughput_revisions
+  QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY batch_written_at DESC, edit_count DESC) = 1
+), w AS (
+  SELECT window_start, sum(edit_count)::BIGINT AS wiki_edit_count FROM (
+    SELECT window_start, edit_count FROM wiki_revisions
+    QUALIFY row_number() OVER (PARTITION BY window_start, wiki ORDER BY batch_written_at DESC, edit_count DESC) = 1) GROUP BY ALL
+), f AS (
+  SELECT window_start, sum(edit_count)::BIGINT AS family_edit_count FROM (
+    SELECT window_start, edit_count FROM family_revisions
+    QUALIFY row_number() OVER (PARTITION BY window_start, project_family ORDER BY batch_written_at DESC, edit_count DESC) = 1) GROUP BY ALL
+)
+SELECT window_start, edit_count, wiki_edit_count, family_edit_count,
+       edit_count - wiki_edit_count AS wiki_gap, edit_count - family_edit_count AS family_gap
+FROM t FULL JOIN w USING (window_start) FULL JOIN f USING (window_start)
+"""
+
+HOURLY_WIKI_TREND_SQL = """
+WITH hours AS (
+  SELECT to_timestamp(floor(epoch(window_start) / 3600) * 3600) AS hour_start, wiki, sum(edit_count) AS n FROM (
+    SELECT window_start, wiki, edit_count FROM wiki_revisions
+    QUALIFY row_number() OVER (PARTITION BY window_start, wiki ORDER BY batch_written_at DESC, edit_count DESC) = 1) GROUP BY ALL
+)
+SELECT coalesce(a.hour_start, b.hour_start + INTERVAL 24 HOUR) AS hour_start, coalesce(a.wiki, b.wiki) AS wiki,
+       coalesce(a.n, 0)::BIGINT AS edit_count, coalesce(b.n, 0)::BIGINT AS day_before_count
+FROM hours a FULL JOIN hours b ON a.wiki = b.wiki AND a.hour_start = b.hour_start + INTERVAL 24 HOUR
+WHERE coalesce(a.hour_start, b.hour_start + INTERVAL 24 HOUR) <= (SELECT max(hour_start) FROM hours)
+"""
+
 SNAPSHOT_APPEND_SQL = """
 SELECT DISTINCT dense_rank() OVER (ORDER BY batch_written_at)::BIGINT AS batch_id,
        window_start, window_end, edit_count, bot_edit_count, batch_written_at

@@ -9,7 +9,7 @@ from datetime import date, datetime, timezone
 
 import duckdb
 
-TABLES = ["topic_records", "feed_lines", "wiki_lookup", "throughput_revisions", "wiki_revisions",
+TABLES = ["topic_records", "trigger_offsets", "feed_lines", "wiki_lookup", "throughput_revisions", "wiki_revisions",
           "family_revisions", "export_lines"]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from changefeed.plans import export_jobs, feed_jobs, serving_jobs, topic_jobs
+from changefeed.plans import export_jobs, feed_jobs, serving_jobs, topic_jobs, trigger_jobs
 from changefeed.streaming import jobs as stream_jobs
 from tests.compare import assert_matches_sql
 
@@ -45,6 +45,10 @@ CASES = [
     (topic_jobs.lookup_dedup, topic_jobs.LOOKUP_DEDUP_SQL),
     (topic_jobs.enrich_lookup, topic_jobs.ENRICH_LOOKUP_SQL),
     (topic_jobs.counts_by_project_family, topic_jobs.COUNTS_BY_PROJECT_FAMILY_SQL),
+    (trigger_jobs.late_events_by_window, trigger_jobs.LATE_EVENTS_BY_WINDOW_SQL),
+    (trigger_jobs.stream_progress, trigger_jobs.STREAM_PROGRESS_SQL),
+    (serving_jobs.metric_reconciliation, serving_jobs.METRIC_RECONCILIATION_SQL),
+    (serving_jobs.hourly_wiki_trend, serving_jobs.HOURLY_WIKI_TREND_SQL),
     (stream_jobs.stream_throughput_table, stream_jobs.STREAM_THROUGHPUT_TABLE_SQL),
     (stream_jobs.stream_wiki_table, stream_jobs.STREAM_WIKI_TABLE_SQL),
     (stream_jobs.stream_family_table, stream_jobs.STREAM_FAMILY_TABLE_SQL),
