@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefeed import config
+from changefeed.functions.loose_json import ustrip
 
 
 def lookup_dedup(lookup: DataFrame) -> DataFrame:
@@ -25,13 +26,22 @@ def lookup_dedup(lookup: DataFrame) -> DataFrame:
     return lookup.groupBy("wiki").agg(best).select("wiki", "best.*")
 
 
-def enrich_lookup(events: DataFrame, lookup: DataFrame, *, dedup: bool = True) -> DataFrame:
+def enrich_lookup(events: DataFrame, lookup: DataFrame, *, dedup: bool = True, spread: int = 1) -> DataFrame:
     """Left-joins events to the lookup on exact ``wiki`` and fills defaults.
 
     ``dedup=False`` is for a lookup already reduced to one row per wiki.
+
+    ``spread`` is for streams with a lookup above the broadcast threshold, where
+    all events of a wiki would meet in one task: each wiki's events are dealt to
+    that many groups by their event time, and each lookup row is copied to all of
+    them.  Batch counts need none; see ``family_counts``.
     """
     side = lookup_dedup(lookup) if dedup else lookup
-    return enrichment_defaults(events.join(side, on="wiki", how="left"))
+    if spread == 1:
+        return enrichment_defaults(events.join(side, on="wiki", how="left"))
+    dealt = events.withColumn("_share", F.pmod(F.xxhash64("event_ts"), F.lit(spread)).cast("int"))
+    copies = side.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    return enrichment_defaults(dealt.join(copies, on=["wiki", "_share"], how="left").drop("_share"))
 
 
 def enrichment_defaults(joined: DataFrame) -> DataFrame:
@@ -53,3 +63,18 @@ def unmatched_events(events: DataFrame, lookup: DataFrame) -> DataFrame:
         .withColumn("language", F.lit(None).cast("string"))
         .withColumn("region", F.lit(None).cast("string"))
     )
+
+
+def unmapped_wikis(events: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Wikis whose events count under the default family because no lookup row gives them one.
+
+    Returns wiki, edit_count, last_event_at and similar_wiki: the mapped lookup
+    wiki that differs only in case or surrounding white space, if any.  An
+    empty family maps a wiki too.  Both joins see one row per wiki.
+    """
+    mapped = lookup.filter("wiki is not null and project_family is not null").select("wiki").distinct()
+    traffic = events.groupBy("wiki").agg(F.count("*").alias("edit_count"), F.max("event_ts").alias("last_event_at"))
+    plain = F.lower(ustrip(F.col("wiki")))
+    likely = mapped.groupBy(plain.alias("_plain")).agg(F.min("wiki").alias("similar_wiki"))
+    return (traffic.join(mapped, "wiki", "left_anti").withColumn("_plain", plain).join(likely, "_plain", "left")
+            .select("wiki", "edit_count", "last_event_at", "similar_wiki"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefeed import config
+from changefeed.operators.enrich import enrich_lookup
 
 
 def tumbling_window(events: DataFrame, duration: str = config.WINDOW_DURATION,
@@ -50,3 +51,15 @@ def counts_by_project_family(enriched: DataFrame, duration: str = config.WINDOW_
                              time_col: str = "event_ts") -> DataFrame:
     """Per window and project family, after enrichment."""
     return _count_by(enriched, ["project_family"], duration, time_col, with_bots=False)
+
+
+def family_counts(events: DataFrame, lookup: DataFrame, duration: str = config.WINDOW_DURATION,
+                  time_col: str = "event_ts") -> DataFrame:
+    """Per window and project family, for batch tables.
+
+    Events are first counted per window and wiki, so the lookup meets one row
+    for each of those however hot a wiki is.  A stream cannot count twice; it
+    enriches its events and then counts them (``counts_by_project_family``).
+    """
+    per_wiki = enrich_lookup(counts_by_wiki(events, duration, time_col), lookup)
+    return per_wiki.groupBy("window_start", "window_end", "project_family").agg(F.sum("edit_count").alias("edit_count"))

@@ -113,8 +113,12 @@ def counts_by_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def counts_by_project_family(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted events per 5-minute window and project family, after enrichment."""
-    enriched = enrich.enrich_lookup(accepted(spark, tables_dir), _lookup(spark, tables_dir))
-    return metrics.counts_by_project_family(enriched)
+    return metrics.family_counts(accepted(spark, tables_dir), _lookup(spark, tables_dir))
+
+
+def unmapped_wikis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wikis of accepted events that the lookup gives no family, with their traffic and the lookup wiki they may stand for."""
+    return enrich.unmapped_wikis(accepted(spark, tables_dir), _lookup(spark, tables_dir))
 
 
 def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,6 +260,14 @@ SELECT wiki, project_family, language, region FROM (
   FROM wiki_lookup) WHERE rn = 1
 """
 
+UNMAPPED_WIKIS_SQL = TOPIC_PARSED_CTE + r"""
+SELECT wiki, count(*)::BIGINT AS edit_count, max(event_ts) AS last_event_at,
+  (SELECT min(l.wiki COLLATE "C") FROM wiki_lookup l
+   WHERE l.project_family IS NOT NULL AND lower(regexp_replace(l.wiki, '^\s+|\s+$', '', 'g')) = lower(regexp_replace(a.wiki, '^\s+|\s+$', '', 'g'))) AS similar_wiki
+FROM accepted a
+WHERE NOT EXISTS (SELECT 1 FROM wiki_lookup l WHERE l.wiki = a.wiki AND l.project_family IS NOT NULL) GROUP BY wiki
+"""
+
 ENRICH_LOOKUP_SQL = TOPIC_PARSED_CTE + """, lookup AS (""" + LOOKUP_DEDUP_SQL + """)
 SELECT a.topic, a."partition", a."offset", a.wiki,
        coalesce(l.project_family, 'Other') AS project_family,

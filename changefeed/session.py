@@ -56,6 +56,12 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
                   if st.isFile() and str(st.getPath().getName()).endswith(suffix))
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Folders directly under ``folder``, sorted."""
+    fs, p = _fs(spark, folder)
+    return sorted(str(st.getPath().toString()) for st in fs.listStatus(p) if st.isDirectory())
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Deletes a path this job created itself in the same run."""
     fs, p = _fs(spark, path)

@@ -57,7 +57,7 @@ def counting_aggregates(records: DataFrame, lookup: DataFrame | None, *,
                         window: str = config.WINDOW_DURATION,
                         delay: str = config.WATERMARK_DELAY,
                         metrics: list[str] | None = None,
-                        cache_lookup: bool = False, parsed: bool = False) -> dict[str, DataFrame]:
+                        cache_lookup: bool = False, parsed: bool = False, lookup_spread: int = 1) -> dict[str, DataFrame]:
     """The streaming aggregates by metric name (a subset with ``metrics``).
 
     ``records`` are topic records, or with ``parsed=True`` accepted events
@@ -65,7 +65,8 @@ def counting_aggregates(records: DataFrame, lookup: DataFrame | None, *,
 
     The static lookup is read again for every micro-batch, so edits to it
     apply to the next batch; ``cache_lookup`` keeps the deduplicated lookup
-    in memory instead, saving that scan per batch.
+    in memory instead, saving that scan per batch.  ``lookup_spread`` deals each
+    wiki's events to that many tasks when the lookup is too large to broadcast.
     """
     wanted = metrics or METRICS
     events = records.withWatermark("event_ts", delay) if parsed else watermarked_events(records, delay)
@@ -80,7 +81,7 @@ def counting_aggregates(records: DataFrame, lookup: DataFrame | None, *,
         side = lookup_dedup(lookup)
         if cache_lookup:
             side = side.persist()
-        out["by_project_family"] = counts_by_project_family(enrich_lookup(events, side, dedup=False), window)
+        out["by_project_family"] = counts_by_project_family(enrich_lookup(events, side, dedup=False, spread=lookup_spread), window)
     return out
 
 
@@ -122,7 +123,8 @@ def start_counting_streams(records: DataFrame, lookup: DataFrame | None, tables_
                            preview_rows: int = 0, files: int = 1,
                            no_data_batches: bool = False, state_partitions: int | None = None,
                            rocksdb: bool = False, cache_lookup: bool = False,
-                           quarantine_path: str | None = None, parsed: bool = False) -> dict[str, object]:
+                           quarantine_path: str | None = None, parsed: bool = False,
+                           lookup_spread: int = 1) -> dict[str, object]:
     """Starts one named update-mode query per metric; returns them by metric.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: every
@@ -150,7 +152,7 @@ def start_counting_streams(records: DataFrame, lookup: DataFrame | None, tables_
     if parsed and quarantine_path is not None:
         raise ValueError("an event log holds no rejected records; quarantine the topic instead")
     aggs = counting_aggregates(records, lookup, window=window, delay=delay, metrics=metrics,
-                               cache_lookup=cache_lookup, parsed=parsed)
+                               cache_lookup=cache_lookup, parsed=parsed, lookup_spread=lookup_spread)
     spark = records.sparkSession
     settings = {NO_DATA_BATCHES: str(no_data_batches).lower()}
     if state_partitions is not None:

@@ -45,6 +45,7 @@ CASES = [
     (topic_jobs.lookup_dedup, topic_jobs.LOOKUP_DEDUP_SQL),
     (topic_jobs.enrich_lookup, topic_jobs.ENRICH_LOOKUP_SQL),
     (topic_jobs.counts_by_project_family, topic_jobs.COUNTS_BY_PROJECT_FAMILY_SQL),
+    (topic_jobs.unmapped_wikis, topic_jobs.UNMAPPED_WIKIS_SQL),
     (trigger_jobs.late_events_by_window, trigger_jobs.LATE_EVENTS_BY_WINDOW_SQL),
     (trigger_jobs.stream_progress, trigger_jobs.STREAM_PROGRESS_SQL),
     (serving_jobs.metric_reconciliation, serving_jobs.METRIC_RECONCILIATION_SQL),

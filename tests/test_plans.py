@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from changefeed.operators.enrich import enrich_lookup
+from changefeed.operators.metrics import family_counts
 from changefeed.plans import export_jobs, feed_jobs, serving_jobs, topic_jobs
 
 READ_ONLY_JOBS = [
@@ -67,3 +70,24 @@ def test_ranks_within_windows_use_a_group_limit(spark, sf001):
 def test_summary_needs_no_join(spark, sf001):
     p = plan(serving_jobs.dashboard_summary(spark, sf001))
     assert "Join" not in p and "CartesianProduct" not in p
+
+
+def test_a_hot_wiki_is_spread_over_tasks_when_the_lookup_is_not_broadcast(spark):
+    events = spark.range(9000).select(F.timestamp_seconds(F.col("id")).alias("event_ts"), F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("w"), "id")).alias("wiki"))
+    lookup = spark.createDataFrame([("hot", "F", "en", "x"), ("hot", "G", "en", "x"), ("w1", "H", None, "x")], "wiki string, project_family string, language string, region string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        spread = enrich_lookup(events, lookup, spread=16)
+        assert "SortMergeJoin" in plan(spread)
+        tasks = spread.filter("wiki = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+        assert len(tasks) > 4 and max(r["count"] for r in tasks) < 1500
+        assert spread.groupBy("wiki", "project_family", "language").count().exceptAll(enrich_lookup(events, lookup).groupBy("wiki", "project_family", "language").count()).count() == 0
+        # In batch the join comes after a count per wiki.
+        p = plan(family_counts(events, lookup))
+        assert p.index("SortMergeJoin") < p.index("partial_count(1)")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
