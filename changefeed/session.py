@@ -62,6 +62,16 @@ def list_folders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(st.getPath().toString()) for st in fs.listStatus(p) if st.isDirectory())
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small text file, replacing one of the same name."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Deletes a path this job created itself in the same run."""
     fs, p = _fs(spark, path)

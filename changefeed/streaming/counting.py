@@ -223,6 +223,14 @@ def latest_revisions(spark: SparkSession, tables_root: str, metric: str) -> Data
     return current_values(per_run, key, vals).select("window_start", "window_end", *key, *vals)
 
 
+def held_counts(spark: SparkSession, checkpoint_root: str, metric: str) -> DataFrame:
+    """The counts that a stream's checkpoint holds for windows it has not closed: window_start, key, state_count."""
+    state = spark.read.format("statestore").load(f"{checkpoint_root.rstrip('/')}/{metric}")
+    key = REVISION_TABLES[metric][1]
+    count = F.col("value").cast("struct<n: bigint, bots: bigint>" if key is None else "struct<n: bigint>")["n"]
+    return state.select(F.col("key.window.start").alias("window_start"), (F.col(f"key.{key}") if key else F.lit(None).cast("string")).alias("key"), count.alias("state_count"))
+
+
 def _stop_others(queries: dict[str, object], failed) -> None:
     for other in queries.values():
         if other is not failed and other.isActive:
