@@ -33,7 +33,10 @@ def feed_counts(lines: DataFrame, lookup: DataFrame, clock: str | datetime | Non
     the events costs no more than any other.
     """
     events = normalize_events(sse_data_lines(lines, keep=[], with_raw=True), clock)
-    events = tumbling_window(events.select("wiki", "bot", parse_event_time(F.col("event_time")).alias("event_ts")), window)
+    # Each generator fixes its columns, so later expressions do not repeat the long one that finds the event time.
+    events = events.select(F.inline(F.array(F.struct("wiki", "bot", "event_time"))))
+    events = events.select(F.inline(F.array(F.struct("wiki", "bot", parse_event_time(F.col("event_time")).alias("event_ts")))))
+    events = tumbling_window(events, window)
     counts = events.groupBy("window_start", "window_end", "wiki").agg(F.count("*").alias("edit_count"), F.count_if("bot").alias("bot_edit_count"))
     return enrich_lookup(counts, lookup).select("window_start", "window_end", "wiki", "project_family", "edit_count", "bot_edit_count")
 
