@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changefeed.session import work_dir
+from changefeed.session import delete_own, work_dir
 
 
 def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -18,6 +18,24 @@ def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Staged tables of one job, each removed once the steps that read it are written."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.root, self.paths = spark, work_dir(spark, f"llm/{job}"), {}
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` as read back from a folder of this job."""
+        self.paths[name] = f"{self.root}/{name}"
+        df.write.parquet(self.paths[name])
+        return self.spark.read.schema(df.schema).parquet(self.paths[name])
+
+    def drop(self, *names: str) -> None:
+        """Removes the tables of these names."""
+        for name in names:
+            delete_own(self.spark, self.paths.pop(name))
+
+
 def staged_by(spark: SparkSession, df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
     """Like ``staged``, and known to be dealt by ``key``: grouping or joining by it moves none of these rows.
 
