@@ -21,8 +21,8 @@ from changefeed.llm.hashing import chunks, word_edges
 
 FEATURES = 1 << 16
 STEM_BYTES = 4
-#: Most labelled documents that the model is fitted on, and how many bytes of each are read for it.
-SAMPLE_DOCS, SAMPLE_BYTES = 8_000, 20_000
+#: Most labelled documents that the model is fitted on.
+SAMPLE_DOCS = 8_000
 #: Toxic documents are graded 1 to TOXIC_GRADES by how dense their toxic vocabulary is.
 TOXIC_GRADES = 3
 #: Probability of a grade above 0 from which a document counts as toxic; below one half, as toxic documents are rare.
@@ -101,25 +101,40 @@ def fit_severity(text: np.ndarray, feature: np.ndarray, value: np.ndarray, grade
     return SeverityModel((weights * odds).astype(np.float32), np.cumsum(np.r_[gaps[0], np.exp(gaps[1:])]))
 
 
+def _sparse_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's features and their values, as bytes of 16-bit numbers and 32-bit fractions."""
+    for batch in batches:
+        features, values = [], []
+        for _, part in chunks([t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]):
+            text, feature, value = text_features(part)
+            cuts = np.searchsorted(text, np.arange(1, len(part)))
+            features += [f.astype(np.uint16).tobytes() for f in np.split(feature, cuts)]
+            values += [v.astype(np.float32).tobytes() for v in np.split(value, cuts)]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(features, pa.binary()), pa.array(values, pa.binary())], names=["doc_id", "text_key", "toxic", "features", "values"])
+
+
 def train(documents: DataFrame, labels: DataFrame) -> SeverityModel:
-    """Fits on at most ``SAMPLE_DOCS`` labelled documents, chosen by a hash of their id.
+    """Fits on the whole texts of at most ``SAMPLE_DOCS`` labelled documents, chosen by a hash of their id.
+
+    Tasks turn the texts into sparse features, of which a text has at most
+    ``FEATURES``; only those reach the driver.
 
     ``labels`` has doc_id and toxic (0 or 1); rows without a label are left out.
     Without any labels every document scores as clean.
     """
     chosen = (labels.filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS))
-    rows = (documents.select("doc_id", F.substring(F.coalesce("text", F.lit("")).cast("binary"), 1, SAMPLE_BYTES).alias("text"))
-            .join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(SAMPLE_DOCS).collect())
-    parts, toxic = [], np.array([r["toxic"] > 0 for r in rows], bool)
-    texts = [bytes(r["text"]) for r in rows]
-    del rows
-    for first, part in chunks(texts, most=1 << 19):  # small pieces and numbers: this runs on the driver
-        text, feature, value = text_features(part)
-        parts.append(((text + first).astype(np.int32), feature.astype(np.int32), value.astype(np.float32)))
+    chosen = F.broadcast(chosen.select("doc_id", F.expr("toxic > 0").alias("toxic")))  # two small columns of at most SAMPLE_DOCS rows
+    texts = documents.join(chosen, "doc_id").select(F.col("doc_id").cast("string").alias("doc_id"), F.xxhash64("text").alias("text_key"), "toxic", "text")
+    rows = (texts.mapInArrow(_sparse_features, "doc_id string, text_key long, toxic boolean, features binary, values binary")
+            .orderBy(F.xxhash64("doc_id"), "text_key").limit(SAMPLE_DOCS).select("toxic", "features", "values").toArrow())
+    toxic = rows.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
     if not toxic.any():
         return SeverityModel(np.zeros(FEATURES, np.float32), np.full(1, 60.0))
-    text, feature, value = (np.concatenate(c) for c in zip(*parts))
+    features, values = ([np.frombuffer(b, t) for b in rows.column(c).to_pylist()] for c, t in (("features", np.uint16), ("values", np.float32)))
+    text = np.repeat(np.arange(len(toxic), dtype=np.int32), [len(f) for f in features])
+    feature, value = np.concatenate(features).astype(np.int32), np.concatenate(values)
+    del rows, features, values
     return fit_severity(text, feature, value, toxic_grades(text, feature, value, toxic))
 
 

@@ -72,3 +72,13 @@ def test_held_out_toxicity(spark):
     clean = [r["is_toxic"] for r in rows if not r["toxic"]]
     assert np.mean(toxic) > 0.75 and np.mean(clean) < 0.01
     assert np.mean([r["severity"] for r in rows if r["toxic"]]) > 10 * np.mean([r["severity"] for r in rows if not r["toxic"]])
+
+
+def test_toxic_words_late_in_a_long_text_are_learnt(spark):
+    """Made-up texts whose insults come after more than 100,000 clean characters."""
+    r = np.random.default_rng(8)
+    words = lambda n: " ".join(f"word{i}" for i in r.integers(0, 300, n))
+    texts = [(i, words(12_000) + (" " + " ".join(r.choice(INSULTS, 3000)) if i % 3 == 0 else "")) for i in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
+    model = severity.train(docs.filter("doc_id < 45"), spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(45)], "doc_id long, toxic int"))
+    assert {r["doc_id"] for r in severity.score(spark, docs.filter("doc_id >= 45"), model).collect() if r["is_toxic"]} == {45, 48, 51, 54, 57}
