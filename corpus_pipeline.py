@@ -19,42 +19,55 @@ from changefeed.llm.staging import staged
 REPEATED_BYTES = 200
 
 
-def _with_text(docs: DataFrame, like: DataFrame) -> DataFrame:
-    """``docs`` with the columns of ``like`` and a character count that fits the text."""
-    count = {"n_chars": F.length("text").cast(like.schema["n_chars"].dataType)} if "n_chars" in like.columns else {}
-    return docs.withColumns(count).select(*like.columns)
+def _packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text and all further columns in one, so that no operator's own columns can clash with them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", (F.struct(*others) if others else F.lit(0)).alias("others"))
+
+
+def _unpacked(found: DataFrame, like: DataFrame) -> DataFrame:
+    """The columns of ``like``, with a character count that fits the text."""
+    def column(name: str):
+        if name in ("doc_id", "text"):
+            return F.col(name)
+        return (F.length("text").cast(like.schema[name].dataType) if name == "n_chars" else F.col(f"others.`{name}`")).alias(name)
+    return found.select(*map(column, like.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that a severity model fitted on the labels table takes for toxic."""
+    """Drops documents that a severity model fitted on the labels table takes for toxic.
+
+    Documents without text stay, and so do all if none is labelled toxic.
+    """
     model = severity.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return severity.score(spark, docs, model).filter("not is_toxic").select(*docs.columns)
+    scored = severity.score(spark, docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others"), "text"), model).filter("not is_toxic")
+    return scored.select(*(F.col("text") if c == "text" else F.col(f"others.`{c}`").alias(c) for c in docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document, that of the smallest id, of each group linked by five-word shingles at 0.8 or more.
 
-    Blank documents are in no group and all stay.
+    Blank documents are in no group and all stay.  Ids may be missing or repeated.
     """
     groups = jaccard.keyed_groups(spark, docs, width=5, percent=80)
     firsts = groups.filter("n_shingles > 0 and doc_id <=> component_id").groupBy("group_key", "doc_id").agg(F.min("text_key").alias("text_key"))
     blanks = groups.filter("n_shingles = 0").select("doc_id", "text_key").distinct()
-    kept = firsts.select("doc_id", "text_key", F.lit(False).alias("kept_blank")).unionByName(blanks.withColumn("kept_blank", F.lit(True))).withColumnsRenamed({"doc_id": "kept_id", "text_key": "kept_key"})
-    keyed = docs.withColumns({"kept_key": F.xxhash64(F.coalesce("text", F.lit(""))), "kept_row": F.monotonically_increasing_id()})
-    found = keyed.join(kept, (keyed["doc_id"].eqNullSafe(kept["kept_id"])) & (keyed["kept_key"] == kept["kept_key"])).drop(kept["kept_key"])
-    return found.withColumn("kept_row", F.when(F.col("kept_blank"), F.col("kept_row"))).dropDuplicates(["kept_id", "kept_key", "kept_row"]).select(*docs.columns)
+    kept = firsts.select("doc_id", "text_key", F.lit(False).alias("blank")).unionByName(blanks.withColumn("blank", F.lit(True))).withColumnsRenamed({"doc_id": "kept_id", "text_key": "kept_key"})
+    keyed = _packed(docs).withColumns({"text_key": F.xxhash64(F.coalesce("text", F.lit(""))), "row": F.monotonically_increasing_id()})
+    found = keyed.join(kept, keyed["doc_id"].eqNullSafe(kept["kept_id"]) & (keyed["text_key"] == kept["kept_key"]))
+    found = found.withColumn("row", F.when(F.col("blank"), F.col("row"))).dropDuplicates(["doc_id", "text_key", "row"])
+    return found.select(*(F.col(c) if c in ("doc_id", "text") else F.col(f"others.`{c}`").alias(c) for c in docs.columns))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts passages that occur more than once; documents of which nothing is left go."""
-    cut = repeats.remove_repeats(spark, docs, window=REPEATED_BYTES).filter("n_removed = 0 or trim(kept) <> ''")
-    others = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
-    return _with_text(cut.select("doc_id", F.col("kept").alias("text"), *others), docs)
+    """Cuts passages that occur more than once; documents of which nothing is left go.  Null texts become empty."""
+    cut = repeats.remove_repeats(spark, _packed(docs), window=REPEATED_BYTES).filter("n_removed = 0 or trim(kept) <> ''")
+    return _unpacked(cut.select("doc_id", F.col("kept").alias("text"), F.col("row.others").alias("others")), docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replaces personal data by the name of its kind."""
-    return _with_text(personal.redact(personal.find_personal_data(docs)), docs)
+    """Replaces personal data by the name of its kind.  Null texts become empty."""
+    return _unpacked(personal.redact(personal.find_personal_data(_packed(docs))), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -72,7 +85,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents table of ``folder``; returns the placed pieces."""
+    """All stages over the documents table of ``folder``; returns the placed pieces.
+
+    The table has doc_id and text; further columns of any name pass through
+    unchanged, but n_chars, which is kept at the text's length.  An empty table gives
+    no pieces, a blank document a piece of its own.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
         docs = staged(spark, stage(spark, docs, folder), name)
