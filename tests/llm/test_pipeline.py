@@ -82,3 +82,14 @@ def test_toxic_words_late_in_a_long_text_are_learnt(spark):
     docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
     model = severity.train(docs.filter("doc_id < 45"), spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(45)], "doc_id long, toxic int"))
     assert {r["doc_id"] for r in severity.score(spark, docs.filter("doc_id >= 45"), model).collect() if r["is_toxic"]} == {45, 48, 51, 54, 57}
+
+
+def test_columns_named_like_the_operators_own_pass_through(spark, folder):
+    names = ["email", "phone", "base", "found", "kept_key", "row", "others", "is_toxic", "severity", "text_key", "a.b"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").filter("doc_id in (1, 5, 311)")
+    docs = docs.withColumns({n: F.concat(F.lit(n), "doc_id") for n in names}).cache()
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, folder)
+        assert out.dtypes == docs.dtypes
+        assert sorted(tuple(r)[5:] for r in out.collect()) == sorted(tuple(r)[5:] for r in docs.collect())
+    docs.unpersist()
