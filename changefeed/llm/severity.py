@@ -45,6 +45,15 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
 
 
+def _sums(by: np.ndarray, size: int, value: np.ndarray, table: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Sums of ``value * table[at]`` by ``by``, in pieces: this runs on the driver."""
+    out, table = np.zeros(size), table.astype(np.float32)
+    for a in range(0, len(by), 1 << 18):
+        part = slice(a, a + (1 << 18))
+        out += np.bincount(by[part], value[part] * table[at[part]], size)
+    return out
+
+
 def text_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, feature, value) of the texts' words and word beginnings; a value is the root of the feature's share."""
     hashes, starts, ends, bounds = word_edges(texts)
@@ -81,7 +90,7 @@ def fit_severity(text: np.ndarray, feature: np.ndarray, value: np.ndarray, grade
     first, second = np.zeros(FEATURES + top), np.zeros(FEATURES + top)
     for t in range(1, steps + 1):
         thresholds = np.cumsum(np.r_[gaps[0], np.exp(gaps[1:])])
-        edge = _sigmoid(np.bincount(text, value * weights.astype(np.float32)[feature], n)[:, None] - thresholds)
+        edge = _sigmoid(_sums(text, n, value, weights, feature)[:, None] - thresholds)
         # P(grade = g) is the difference of two neighbouring edges.
         full = np.c_[np.ones(n), edge, np.zeros(n)]
         slope = full * (1 - full)
@@ -93,7 +102,7 @@ def fit_severity(text: np.ndarray, feature: np.ndarray, value: np.ndarray, grade
         by_edge[rows, grade + 1] += slope[rows, grade + 1] / p
         by_threshold = by_edge[:, 1:-1].sum(axis=0)
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.r_[1.0, np.exp(gaps[1:])]
-        up = np.r_[np.bincount(feature, value * by_score.astype(np.float32)[text], FEATURES), by_gap] / max(1, n)
+        up = np.r_[_sums(feature, FEATURES, value, by_score, text), by_gap] / max(1, n)
         up[:FEATURES] -= 1e-6 * weights
         first, second = 0.9 * first + 0.1 * up, 0.99 * second + 0.01 * up**2
         step = 0.3 * first / (1 - 0.9**t) / (np.sqrt(second / (1 - 0.99**t)) + 1e-6)
