@@ -40,6 +40,8 @@ SEAL = "_seal"
 
 # Fields the acceptance checks and the counts read.
 COUNTING_FIELDS = ["event_time", "schema_version", "wiki", "bot"]
+# Checked fields that have to be JSON text.
+CHECKED_TEXT = ["event_time", "wiki"]
 
 
 def contract_schema(fields: list[str] | None = None) -> T.StructType:
@@ -64,7 +66,7 @@ def _text_or_number(text: Column, value: Column, name: str) -> Column:
 
 
 def parse_contract(records: DataFrame, keep: list[str] | None = None, fields: list[str] | None = None,
-                   text_only: bool = False, with_is_object: bool = False) -> DataFrame:
+                   text_only: bool | list[str] = False, with_is_object: bool = False) -> DataFrame:
     """Record identity plus the contract fields as flat columns.
 
     One row per record, unparsable ones included (all fields null); nothing
@@ -72,13 +74,15 @@ def parse_contract(records: DataFrame, keep: list[str] | None = None, fields: li
     ``fields`` limits the parse to some contract fields (default all 13).
     A number in a text field gives its JSON text.  With ``text_only``, for the
     acceptance checks, it gives null; only ``schema_version``, which is
-    compared with one value there, stays as read.  ``with_is_object`` adds
+    compared with one value there, stays as read.  A list limits that to the
+    fields it names.  ``with_is_object`` adds
     ``is_object``: whether the value is a JSON object at all.
     """
     carry = RECORD_ID + [c for c in (keep or []) if c not in RECORD_ID]
     schema = contract_schema(fields)
     value = decoded_value(F.col("value"))
-    typed = {f.name for f in schema.fields if text_only and isinstance(f.dataType, T.StringType) and f.name != "schema_version"}
+    strict = set(schema.names if text_only is True else text_only or []) - {"schema_version"}
+    typed = {f.name for f in schema.fields if f.name in strict and isinstance(f.dataType, T.StringType)}
     read_as = T.StructType([T.StructField(f.name, T.VariantType() if f.name in typed else f.dataType) for f in schema.fields])
     # The parser ignores text after an object, but not between two elements of an array.  The second one holds a
     # hash of the value, which text that closes the array early cannot hold.
@@ -93,7 +97,7 @@ def parse_contract(records: DataFrame, keep: list[str] | None = None, fields: li
             column = pair[0][f.name]
             if f.name in typed:
                 column = F.when(F.schema_of_variant(column) == "STRING", F.try_variant_get(column, "$", "string"))
-            elif isinstance(f.dataType, T.StringType) and not text_only:
+            elif isinstance(f.dataType, T.StringType) and not (text_only and f.name == "schema_version"):
                 column = _text_or_number(column, value, f.name)
             columns.append(F.when(found, column).alias(f.name))
         if with_is_object:
@@ -134,14 +138,16 @@ def filter_wiki(parsed: DataFrame) -> DataFrame:
 
 
 def accepted_events(records: DataFrame, keep: list[str] | None = None,
-                    fields: list[str] | None = None) -> DataFrame:
+                    fields: list[str] | None = None, text_only: bool | list[str] = True) -> DataFrame:
     """Parsed records that pass all three checks, with ``event_ts``.
 
     ``fields`` limits the parse (the checked fields are always included).
+    ``text_only`` is as in ``parse_contract`` and has to cover the checked
+    fields; ``CHECKED_TEXT`` leaves numbers in all others.
     """
     if fields is not None:
         fields = sorted(set(fields) | {"event_time", "schema_version", "wiki"}, key=CONTRACT_FIELDS.index)
-    parsed = parse_contract(records, keep, fields, text_only=True)
+    parsed = parse_contract(records, keep, fields, text_only=text_only)
     return filter_wiki(filter_event_time(with_event_ts(filter_schema_version(parsed))))
 
 
