@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changefeed.llm.staging import staged
-from changefeed.llm.vectors import matrix, unit, usable_vectors
+from changefeed.llm.vectors import by_length, matrix, unit, usable_vectors
 
 #: Queries of one bucket that one task compares with up to four times as many of its rows, about; larger buckets are dealt to several.
 BUCKET_ROWS = 20_000
@@ -54,16 +54,25 @@ class Tables:
             yield self._key(cells[:, None] + step[best])
 
 
-def _hashed(tables: Tables, probe: bool):
-    """A row for each table and bucket of every vector."""
+def _hashed(settings: dict, probe: bool):
+    """A row for each table and bucket of every vector, or for each that it probes: dims (its length), table, bucket and its columns.
+
+    Given nothing but embeddings it leaves them out, for counts.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
-                x = unit(matrix(part.column("embedding")))
-                for t, keys in enumerate(tables.probed(x) if probe else tables.buckets(x)):
+        indexes: dict[int, Tables] = {}
+        for dims, batch in by_length(batches):
+            if dims not in indexes:
+                indexes[dims] = Tables(dims, **settings)
+            index = indexes[dims]
+            carried = batch if batch.num_columns > 1 else batch.select([])
+            for part in range(0, len(batch), 500):
+                x = unit(matrix(batch.column("embedding").slice(part, 500)))
+                for t, keys in enumerate(index.probed(x) if probe else index.buckets(x)):
                     keys = keys.reshape(len(x), -1)
-                    rows = part.take(pa.array(np.repeat(np.arange(len(x)), keys.shape[1])))
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(keys.size, t, np.int32)), pa.array(keys.ravel()), *rows.columns], names=["table", "bucket", *part.schema.names])
+                    rows = pa.array(part + np.repeat(np.arange(len(x)), keys.shape[1]))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(keys.size, dims, np.int32)), pa.array(np.full(keys.size, t, np.int32)), pa.array(keys.ravel()), *(c.take(rows) for c in carried.columns)],
+                                                     names=["dims", "table", "bucket", *carried.schema.names])
     return run
 
 
@@ -91,15 +100,24 @@ def _nearest(count: int):
     return run
 
 
-def _ranked(asked: DataFrame, members: DataFrame, keys: list[str], count: int, shares: int, parts: int) -> DataFrame:
+def _crowded(spark: SparkSession, asked: DataFrame, members: DataFrame, keys: list[str], share_rows: int) -> DataFrame:
+    """Groups too large for one task, with the number of ``parts`` their queries and of ``shares`` their members are dealt to."""
+    both = asked.select(*keys, F.lit(1).alias("asks"), F.lit(0).alias("holds")).unionByName(members.select(*keys, F.lit(0).alias("asks"), F.lit(1).alias("holds")))
+    tasks = lambda c, rows: F.greatest(F.lit(1), F.ceil(F.sum(c) / F.lit(rows))).cast("long")
+    sizes = both.groupBy(*keys).agg(tasks("asks", BUCKET_ROWS).alias("parts"), tasks("holds", share_rows).alias("shares"))
+    return staged(spark, sizes.filter("parts > 1 or shares > 1"), "crowded")
+
+
+def _ranked(asked: DataFrame, members: DataFrame, keys: list[str], count: int, crowded: DataFrame) -> DataFrame:
     """The ``count`` best members for each query among those with its keys: query, row, vec_id, score, met (in all), rank.
 
-    Members are dealt to ``shares`` and queries to ``parts``; each part meets each share in one group.
+    In ``crowded`` groups each part of the queries meets each share of the members; all others are compared in one go.
     """
-    dealt = lambda n: F.pmod(F.xxhash64("row"), F.lit(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>"))
-    members = members.withColumn("share", dealt(shares)).withColumn("part", every(parts))
-    asked = asked.withColumn("share", every(shares)).withColumn("part", dealt(parts))
+    dealt = lambda n: F.pmod(F.xxhash64("row"), F.coalesce(n, F.lit(1)))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(n, F.lit(1)) - 1))
+    parts, shares = F.col("parts"), F.col("shares")
+    members = members.join(crowded, keys, "left").withColumn("share", dealt(shares)).withColumn("part", every(parts)).drop("parts", "shares")
+    asked = asked.join(crowded, keys, "left").withColumn("share", every(shares)).withColumn("part", dealt(parts)).drop("parts", "shares")
     keys = [*keys, "share", "part"]
     found = asked.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInArrow(_nearest(count), "query long, row long, vec_id long, score double, met long")
     best = found.groupBy("query", "row").agg(F.first("vec_id").alias("vec_id"), F.max("score").alias("score"), F.sum("met").alias("met"))
@@ -112,22 +130,26 @@ def nearest_neighbours(spark: SparkSession, embeddings: DataFrame, queries: str,
     """The ``count`` nearest other rows by cosine for each row that meets the SQL condition ``queries``.
 
     Returns query_id, rank (from 1), vec_id, score; ties go to the smaller
-    vec_id.  Rows without a usable vector or id take no part.  The index may miss
-    a neighbour; queries that met fewer than LEAST_MET rows there, or found fewer
-    than ``count``, are answered exactly.
+    vec_id.  Rows without a usable vector or id take no part, and vectors are
+    compared with those of their own length.  An empty table gives no rows;
+    further columns are ignored.  The index may miss a neighbour; queries that
+    met fewer than LEAST_MET rows there, or found fewer than ``count``, are
+    answered exactly.
     """
     vectors = usable_vectors(spark, embeddings, "vectors").filter("embedding is not null and vec_id is not null")
-    rows = vectors.count()
-    first = vectors.first()
-    index = Tables(len(first["embedding"]) if first else 1, tables, width, cell, probes)
-    schema = "table int, bucket long, row long, vec_id long, embedding array<double>"
+    settings = {"tables": tables, "width": width, "cell": cell, "probes": probes}
+    keys, key_types = ["dims", "table", "bucket"], "dims int, table int, bucket long"
     asking = vectors.filter(queries)
-    members, asked = vectors.mapInArrow(_hashed(index, probe=False), schema), asking.mapInArrow(_hashed(index, probe=True), schema)
-    ranked = staged(spark, _ranked(asked, members, ["table", "bucket"], count, max(1, -(-rows // (4 * BUCKET_ROWS))), max(1, -(-asking.count() // BUCKET_ROWS))), "nearest")
+    hashed = lambda rows, probe: rows.mapInArrow(_hashed(settings, probe), f"{key_types}, row long, vec_id long, embedding array<double>")
+    bare = lambda rows, probe: rows.select("embedding").mapInArrow(_hashed(settings, probe), key_types)
+    crowded = _crowded(spark, bare(asking, True), bare(vectors, False), keys, 4 * BUCKET_ROWS)
+    ranked = staged(spark, _ranked(hashed(asking, True), hashed(vectors, False), keys, count, crowded), "nearest")
     served = ranked.filter((F.col("rank") == count) & (F.col("met") >= LEAST_MET * tables)).select(F.col("query").alias("row"))
     short = staged(spark, asking.join(served, "row", "left_anti"), "short-queries")
-    if left := short.count():
-        whole = _ranked(short, vectors, [], count, -(-10 * rows // BUCKET_ROWS), -(-left // BUCKET_ROWS))
+    if not short.isEmpty():
+        sized = lambda rows: rows.withColumn("dims", F.size("embedding"))
+        crowded = _crowded(spark, sized(short), sized(vectors), ["dims"], BUCKET_ROWS // 10)
+        whole = _ranked(sized(short), sized(vectors), ["dims"], count, crowded)
         ranked = ranked.join(short.select(F.col("row").alias("query")), "query", "left_anti").unionByName(whole)
     ids = asking.select(F.col("row").alias("query"), F.col("vec_id").alias("query_id"))
     return ranked.join(ids, "query").select("query_id", "rank", "vec_id", "score")

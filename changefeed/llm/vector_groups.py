@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from changefeed.llm.components import components
 from changefeed.llm.staging import staged
-from changefeed.llm.vectors import matrix, unit, usable_vectors
+from changefeed.llm.vectors import by_length, matrix, unit, usable_vectors
 
 BLOCK_ROWS = 4096
 #: Principal directions that bound blocks, of which the first GRID order the sequence.
@@ -28,41 +28,54 @@ SAMPLE_ROWS = 10_000
 _LEAF = 512
 
 
-def principal_directions(vectors: DataFrame) -> np.ndarray:
+class Directions(dict):
+    """Directions that bound vectors, by vector length: fitted ones, or the first axes where there are none."""
+
+    def __missing__(self, dims: int) -> np.ndarray:
+        return np.eye(dims)[:, :DIRECTIONS]
+
+
+def principal_directions(vectors: DataFrame) -> Directions:
     """Leading directions of at most SAMPLE_ROWS vectors, chosen by a hash; any directions give right results."""
     rows = vectors.orderBy(F.xxhash64("embedding"), "row").limit(SAMPLE_ROWS).select("embedding").toArrow()
-    if not len(rows):
-        return np.zeros((1, 1))
-    x = unit(matrix(rows.column("embedding")))
-    return np.linalg.eigh(np.cov(x.T).reshape(x.shape[1], -1) + 1e-12 * np.eye(x.shape[1]))[1][:, ::-1][:, :DIRECTIONS]
+    samples: dict[int, list[np.ndarray]] = {}
+    for dims, part in by_length(rows.to_batches()):
+        samples.setdefault(dims, []).append(unit(matrix(part.column("embedding"))))
+    stacked = {dims: np.concatenate(parts) for dims, parts in samples.items()}
+    return Directions({dims: np.linalg.eigh(np.cov(x.T).reshape(dims, -1) + 1e-12 * np.eye(dims))[1][:, ::-1][:, :DIRECTIONS] for dims, x in stacked.items() if len(x) > 1})
 
 
-def _cells(directions: np.ndarray, epsilon: float):
+def _cells(directions: Directions, epsilon: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = np.floor(unit(matrix(batch.column("embedding"))) @ directions[:, :GRID] / epsilon).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([*cells], pa.list_(pa.int32()))], names=[*batch.schema.names, "cell"])
+        for dims, batch in by_length(batches):
+            cells = np.floor(unit(matrix(batch.column("embedding"))) @ directions[dims][:, :GRID] / epsilon).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(batch), dims, np.int32)), pa.array([*cells], pa.list_(pa.int32()))], names=[*batch.schema.names, "dims", "cell"])
     return run
 
 
-def _blocks(directions: np.ndarray):
-    """Cuts each sorted partition into blocks with the bounds of their projections."""
+def _blocks(directions: Directions):
+    """Cuts each sorted partition into blocks of one vector length with the bounds of their projections."""
     def block(rows: pa.Table) -> pa.RecordBatch:
         x = unit(matrix(rows.column("embedding")))
-        y = x @ directions
+        y = x @ directions[x.shape[1]]
         numbers = rows.column("row").to_numpy()
-        return pa.RecordBatch.from_arrays([pa.array([int(numbers[0])]), pa.array([y.min(axis=0)]), pa.array([y.max(axis=0)]), pa.array([numbers.tobytes()]), pa.array([x.tobytes()])],
-                                          names=["block", "low", "high", "rows", "vectors"])
+        return pa.RecordBatch.from_arrays([pa.array([int(numbers[0])]), pa.array([x.shape[1]], pa.int32()), pa.array([y.min(axis=0)]), pa.array([y.max(axis=0)]), pa.array([numbers.tobytes()]), pa.array([x.tobytes()])],
+                                          names=["block", "dims", "low", "high", "rows", "vectors"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
-        for batch in batches:
+        length = None
+        for dims, batch in by_length(batches):
+            if waiting and dims != length:
+                yield block(pa.Table.from_batches(waiting))
+                waiting = []
+            length = dims
             waiting.append(batch)
             while sum(map(len, waiting)) >= BLOCK_ROWS:
                 table = pa.Table.from_batches(waiting)
                 yield block(table.slice(0, BLOCK_ROWS))
-                waiting = table.slice(BLOCK_ROWS).to_batches()
-        if sum(map(len, waiting)):
+                waiting = [b for b in table.slice(BLOCK_ROWS).to_batches() if len(b)]
+        if waiting:
             yield block(pa.Table.from_batches(waiting))
     return run
 
@@ -88,7 +101,7 @@ def join_intervals(x: np.ndarray, y: np.ndarray, px: np.ndarray, py: np.ndarray,
         stack += [(s, t, u, v) for s, t in ((a, m), (m, b)) for u, v in ((c, n), (n, d)) if s < t and u < v]
 
 
-def _link(directions: np.ndarray, cosine: float):
+def _link(directions: Directions, cosine: float):
     """Per block pair: how many links each row has, and one row it is connected to."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,7 +111,7 @@ def _link(directions: np.ndarray, cosine: float):
                 rows = np.frombuffer(pair["a_rows"], np.int64), np.frombuffer(pair["b_rows"], np.int64)
                 x, y = (np.frombuffer(pair[c], float).reshape(len(n), -1) for c, n in zip(("a_vectors", "b_vectors"), rows))
                 near = np.zeros((len(x), len(y)), bool)
-                for i, j, part in join_intervals(x, y, x @ directions, y @ directions, cosine, same):
+                for i, j, part in join_intervals(x, y, x @ directions[x.shape[1]], y @ directions[x.shape[1]], cosine, same):
                     near[i : i + len(part), j : j + part.shape[1]] = part
                 if same:
                     near |= near.T
@@ -127,25 +140,26 @@ def near_groups(spark: SparkSession, embeddings: DataFrame, cosine: float = 0.9)
     Returns one row per row of ``embeddings``: vec_id, n_links (other vectors
     linked directly), component_id (smallest vec_id reachable), kept (that is
     this row's id).  Vectors without a cosine (null, zero, null or non-finite
-    components) link with nothing.
+    components) link with nothing, and others only with those of their length.
+    An empty table gives no rows; further columns are ignored.
     """
     rows = usable_vectors(spark, embeddings, "vectors")
     vectors = rows.filter("embedding is not null").select("row", "embedding")
     directions = principal_directions(vectors)
     epsilon = float(np.sqrt(2 - 2 * cosine))
-    ordered = vectors.mapInArrow(_cells(directions, epsilon), "row long, embedding array<double>, cell array<int>")
+    ordered = vectors.mapInArrow(_cells(directions, epsilon), "row long, embedding array<double>, dims int, cell array<int>")
     parts = max(1, vectors.count() // (4 * BLOCK_ROWS))
-    blocks = (ordered.repartitionByRange(parts, "cell", "row").sortWithinPartitions("cell", "row").drop("cell")
-              .mapInArrow(_blocks(directions), "block long, low array<double>, high array<double>, rows binary, vectors binary"))
+    blocks = (ordered.repartitionByRange(parts, "dims", "cell", "row").sortWithinPartitions("dims", "cell", "row").drop("dims", "cell")
+              .mapInArrow(_blocks(directions), "block long, dims int, low array<double>, high array<double>, rows binary, vectors binary"))
     blocks = staged(spark, blocks, "vector-blocks")
 
     # Blocks meet by the cells they cover on the first direction, one further on the left.
-    bounds = blocks.select("block", "low", "high")
+    bounds = blocks.select("block", "dims", "low", "high")
     cell = lambda c: F.floor(F.col(c)[0] / epsilon)
-    left = bounds.select(F.col("block").alias("a"), F.col("low").alias("a_low"), F.col("high").alias("a_high"), F.explode(F.sequence(cell("low") - 1, cell("high") + 1)).alias("cell"))
-    right = bounds.select(F.col("block").alias("b"), F.col("low").alias("b_low"), F.col("high").alias("b_high"), F.explode(F.sequence(cell("low"), cell("high"))).alias("cell"))
+    left = bounds.select("dims", F.col("block").alias("a"), F.col("low").alias("a_low"), F.col("high").alias("a_high"), F.explode(F.sequence(cell("low") - 1, cell("high") + 1)).alias("cell"))
+    right = bounds.select("dims", F.col("block").alias("b"), F.col("low").alias("b_low"), F.col("high").alias("b_high"), F.explode(F.sequence(cell("low"), cell("high"))).alias("cell"))
     gap = "aggregate(zip_with(arrays_zip(a_low, a_high), arrays_zip(b_low, b_high), (x, y) -> greatest(0D, x.a_low - y.b_high, y.b_low - x.a_high)), 0D, (s, g) -> s + g * g)"
-    pairs = left.join(right, "cell").filter("a <= b").filter(f"{gap} <= {epsilon ** 2 + 1e-9}").select("a", "b").distinct()
+    pairs = left.join(right, ["dims", "cell"]).filter("a <= b").filter(f"{gap} <= {epsilon ** 2 + 1e-9}").select("a", "b").distinct()
     side = lambda s: blocks.select(F.col("block").alias(s), F.col("rows").alias(f"{s}_rows"), F.col("vectors").alias(f"{s}_vectors"))
     spread = max(2 * spark.sparkContext.defaultParallelism, parts)
     joined = pairs.join(side("a"), "a").join(side("b"), "b").repartition(spread, "a", "b")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +16,22 @@ from changefeed.llm.staging import staged
 def usable_vectors(spark: SparkSession, embeddings: DataFrame, name: str) -> DataFrame:
     """(row, vec_id, embedding) with a number for each row; embedding (array<double>) is null where no cosine exists.
 
-    That is for null and zero vectors, null or non-finite components, and
-    lengths other than the most common one.
+    That is for null, empty and zero vectors and null or non-finite components.
+    Vectors of different lengths have no cosine either: see ``by_length``.
     """
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-    length = rows.groupBy(F.size("embedding").alias("n")).count().filter("n > 0").orderBy(F.desc("count"), "n").first()
-    finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity')) and exists(embedding, x -> x <> 0)"
-    good = F.expr(f"size(embedding) = {length['n'] if length else 0} and {finite}")
+    good = F.expr("forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity')) and exists(embedding, x -> x <> 0)")
     return staged(spark, rows.select(F.monotonically_increasing_id().alias("row"), "vec_id", F.when(good, F.col("embedding")).alias("embedding")), name)
 
 
+def by_length(batches: Iterator[pa.RecordBatch], column: str = "embedding") -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of ``batches`` in parts whose vectors have one length, with that length."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch.column(column)).to_numpy(zero_copy_only=False)
+        for n in np.unique(lengths):
+            yield int(n), batch if (lengths == n).all() else batch.filter(pa.array(lengths == n))
+
+
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A list column without nulls as one matrix of doubles."""
     if isinstance(column, pa.ChunkedArray):

@@ -22,14 +22,16 @@ def vectors(seed=0, n=700):
     x[100:110] = x[100]
     rows = [(int(i), v.tolist(), "r", 1) for i, v in zip(r.permutation(n), x)]
     bad = [None, [0.0] * 24, [None] + [1.0] * 23, [float("nan")] + [1.0] * 23, [float("inf")] * 24, [], [1.0, 2.0]]
+    bad += [[*v, 1.0] for v in x[:30, :8].tolist() * 2]  # vectors of another length link with each other only
     return rows + [(n + i, v, None, None) for i, v in enumerate(bad)]
 
 
 def cosines(rows):
-    good = [(i, v) for i, v, *_ in rows if v and len(v) == 24 and all(c is not None and np.isfinite(c) for c in v) and any(v)]
-    x = np.array([v for _, v in good])
-    x /= np.linalg.norm(x, axis=1, keepdims=True)
-    return np.array([i for i, _ in good]), x @ x.T
+    """Ids of the usable vectors and all their cosines, -2 between different lengths."""
+    good = [(i, np.array(v)) for i, v, *_ in rows if v and all(c is not None and np.isfinite(c) for c in v) and any(v)]
+    padded = np.array([np.pad(v / np.linalg.norm(v), (0, 24 - len(v))) for _, v in good])
+    lengths = np.array([len(v) for _, v in good])
+    return np.array([i for i, _ in good]), np.where(lengths[:, None] == lengths, padded @ padded.T, -2)
 
 
 @pytest.mark.parametrize("block", [4096, 100])
@@ -56,7 +58,7 @@ def test_small_search_is_exact(spark):
     got = nearest_neighbours(spark, spark.createDataFrame(rows, SCHEMA).repartition(3), "vec_id % 50 = 0").collect()
     want = {}
     for k in np.flatnonzero(ids % 50 == 0):
-        order = sorted((-round(c, 12), i) for i, c in zip(ids, near[k]) if i != ids[k])[:5]
+        order = sorted((-round(c, 12), i) for i, c in zip(ids, near[k]) if i != ids[k] and c > -2)[:5]
         want[ids[k]] = [i for _, i in order]
     assert {q: [r["vec_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["query_id"] == q] for q in want} == want
 
