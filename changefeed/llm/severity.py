@@ -46,7 +46,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _sums(by: np.ndarray, size: int, value: np.ndarray, table: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Sums of ``value * table[at]`` by ``by``, in pieces: this runs on the driver."""
+    """Sums of ``value * table[at]`` by ``by``, in pieces, which bounds the memory for what is in between."""
     out, table = np.zeros(size), table.astype(np.float32)
     for a in range(0, len(by), 1 << 18):
         part = slice(a, a + (1 << 18))
@@ -122,11 +122,31 @@ def _sparse_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(features, pa.binary()), pa.array(values, pa.binary())], names=["doc_id", "text_key", "toxic", "features", "values"])
 
 
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One model, fitted on all rows of toxic, features and values; nothing if none is toxic."""
+    toxic, texts, features, values, rows = [], [], [], [], 0
+    for batch in batches:
+        toxic.append(batch.column("toxic").to_numpy(zero_copy_only=False).astype(bool))
+        for f, v in zip(batch.column("features"), batch.column("values")):
+            features.append(np.frombuffer(f.as_py(), np.uint16))
+            values.append(np.frombuffer(v.as_py(), np.float32))
+            texts.append(np.full(len(features[-1]), rows, np.int32))
+            rows += 1
+    if not any(t.any() for t in toxic):
+        return
+    toxic, text, feature, value = map(np.concatenate, (toxic, texts, features, values))
+    del texts, features, values
+    feature = feature.astype(np.int32)
+    model = fit_severity(text, feature, value, toxic_grades(text, feature, value, toxic))
+    yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()], pa.binary()), pa.array([model.thresholds.tolist()])], names=["weights", "thresholds"])
+
+
 def train(documents: DataFrame, labels: DataFrame) -> SeverityModel:
     """Fits on the whole texts of at most ``SAMPLE_DOCS`` labelled documents, chosen by a hash of their id.
 
     Tasks turn the texts into sparse features, of which a text has at most
-    ``FEATURES``; only those reach the driver.
+    ``FEATURES``, and one task fits the model on this bounded sample; only the
+    weights and thresholds reach the driver.
 
     ``labels`` has doc_id and toxic (0 or 1); rows without a label are left out.
     Without any labels every document scores as clean.
@@ -135,16 +155,12 @@ def train(documents: DataFrame, labels: DataFrame) -> SeverityModel:
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS))
     chosen = F.broadcast(chosen.select("doc_id", F.expr("toxic > 0").alias("toxic")))  # two small columns of at most SAMPLE_DOCS rows
     texts = documents.join(chosen, "doc_id").select(F.col("doc_id").cast("string").alias("doc_id"), F.xxhash64("text").alias("text_key"), "toxic", "text")
-    rows = (texts.mapInArrow(_sparse_features, "doc_id string, text_key long, toxic boolean, features binary, values binary")
-            .orderBy(F.xxhash64("doc_id"), "text_key").limit(SAMPLE_DOCS).select("toxic", "features", "values").toArrow())
-    toxic = rows.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
-    if not toxic.any():
+    sample = (texts.mapInArrow(_sparse_features, "doc_id string, text_key long, toxic boolean, features binary, values binary")
+              .orderBy(F.xxhash64("doc_id"), "text_key").limit(SAMPLE_DOCS).select("toxic", "features", "values"))
+    fitted = sample.coalesce(1).mapInArrow(_fit, "weights binary, thresholds array<double>").first()
+    if fitted is None:
         return SeverityModel(np.zeros(FEATURES, np.float32), np.full(1, 60.0))
-    features, values = ([np.frombuffer(b, t) for b in rows.column(c).to_pylist()] for c, t in (("features", np.uint16), ("values", np.float32)))
-    text = np.repeat(np.arange(len(toxic), dtype=np.int32), [len(f) for f in features])
-    feature, value = np.concatenate(features).astype(np.int32), np.concatenate(values)
-    del rows, features, values
-    return fit_severity(text, feature, value, toxic_grades(text, feature, value, toxic))
+    return SeverityModel(np.frombuffer(fitted["weights"], np.float32), np.array(fitted["thresholds"]))
 
 
 def score(spark: SparkSession, documents: DataFrame, model: SeverityModel) -> DataFrame:
