@@ -59,7 +59,7 @@ def sequence_packing(spark: SparkSession, folder: str, vocabulary: str | None =
 
 def personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts by kind, a digest of the pattern matches, and all spans."""
-    found = personal.find_personal_data(_table(spark, folder, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    found = personal.find_personal_data(_table(spark, folder, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), "text"), with_text=False)
     return found.select("doc_id", *(spans.of_kind(F.col("base"), k).alias(f"n_{k}") for k in personal.BASE),
                         F.sha2(spans.written(F.col("base")), 256).alias("base_sha256"), spans.written(F.col("found")).alias("spans"))
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefeed.llm import spans
+from changefeed.llm.staging import staged
 
 # \G lets a match follow the one before directly; otherwise matches start where a run of such characters does.
 PATTERNS = {
@@ -83,12 +84,13 @@ def _vote(yes: Column, no: Column) -> Column:
 
 
 def annotate(documents: DataFrame) -> DataFrame:
-    """``documents`` with base (valid spans of the base kinds, by kind) and proposed (other spans, outside those)."""
-    df = documents.withColumn("text", F.coalesce("text", F.lit(""))).drop("base", "proposed", *KINDS)
+    """``documents`` with base (valid spans of the base kinds, by kind), proposed (other spans, outside those) and votes on both in turn."""
+    df = documents.withColumn("text", F.coalesce("text", F.lit(""))).drop("base", "proposed", "votes", *KINDS)
     df = spans.with_spans(df, "text", PATTERNS)
     base = F.concat(*(_valid_spans(k) for k in BASE))
     loose = F.concat(*(F.col(k) for k in KINDS if k not in BASE))
-    return df.withColumn("base", base).withColumn("proposed", spans.apart(loose, F.col("base"))).drop(*KINDS)
+    df = df.withColumn("base", base).withColumn("proposed", spans.apart(loose, F.col("base"))).drop(*KINDS)
+    return df.withColumn("votes", F.transform(F.concat("base", "proposed"), lambda s: F.struct(*(v.cast("int").alias(k) for k, v in _votes(F.col("text"), s).items()))))
 
 
 def _votes(text: Column, span: Column) -> dict[str, Column]:
@@ -144,31 +146,33 @@ def estimate(patterns: list[tuple[str, tuple[int | None, ...], int]], rounds: in
 
 def train(annotated: DataFrame) -> SpanModel:
     """Fits on the votes over all spans of an annotated table; only counts by vote pattern reach the driver."""
-    each = annotated.filter("size(base) + size(proposed) > 0").select("text", F.explode(F.concat("base", "proposed")).alias("span"))
-    votes = each.select(F.col("span.kind").alias("kind"), *(v.alias(k) for k, v in _votes(F.col("text"), F.col("span")).items()))
-    rows = votes.groupBy("kind", *LABELERS).count().collect()
+    each = annotated.filter("size(votes) > 0").select(F.explode(F.arrays_zip(F.concat("base.kind", "proposed.kind").alias("kind"), "votes")).alias("span"))
+    rows = each.groupBy("span.kind", *(F.col(f"span.votes.{x}").alias(x) for x in LABELERS)).count().collect()
     return estimate(sorted(((r["kind"], tuple(r[x] for x in LABELERS), r["count"]) for r in rows), key=str))
 
 
 def decide(annotated: DataFrame, model: SpanModel) -> DataFrame:
     """``annotated`` with found: the base spans and the proposed ones that the classifier takes for personal data."""
-    def personal(span: Column) -> Column:
+    def personal(span: Column, votes: Column) -> Column:
         score = F.lit(0.0)
         for k in KINDS:
             score = F.when(span["kind"] == k, F.lit(model.weights.get(k, 0.0))).otherwise(score)
-        for name, vote in _votes(F.col("text"), span).items():
-            score = score + F.when(vote == 1, model.weights.get(f"{name}1", 0.0)).when(vote == 0, model.weights.get(f"{name}0", 0.0)).otherwise(0.0)
+        for x in LABELERS:
+            score = score + F.when(votes[x] == 1, model.weights.get(f"{x}1", 0.0)).when(votes[x] == 0, model.weights.get(f"{x}0", 0.0)).otherwise(0.0)
         return score > 0
-    chosen = F.when(F.size("proposed") > 0, F.filter("proposed", personal)).otherwise(spans.none())
-    return annotated.withColumn("found", F.concat("base", chosen))
+    chosen = F.filter("proposed", lambda s, i: personal(s, F.get("votes", F.size("base") + i)))
+    return annotated.withColumn("found", F.concat("base", F.when(F.size("proposed") > 0, chosen).otherwise(spans.none()))).drop("votes")
 
 
-def find_personal_data(documents: DataFrame) -> DataFrame:
+def find_personal_data(documents: DataFrame, with_text: bool = True) -> DataFrame:
     """``documents`` with base, proposed and found spans (kind, start, stop, value); see the module's description.
 
-    Null texts become empty.  Columns of ``documents`` with these names are replaced.
+    The spans and the votes on them are written once, so each pattern runs once
+    over every text; the texts come along unless ``with_text`` is false.  Null texts become
+    empty.  Columns of ``documents`` with these names, or named votes or like a kind, are replaced or dropped.
     """
     annotated = annotate(documents)
+    annotated = staged(documents.sparkSession, annotated if with_text else annotated.drop("text"), "personal-spans")
     return decide(annotated, train(annotated))
 
 
