@@ -54,21 +54,24 @@ def with_trigger(records: DataFrame, ranges: DataFrame, block: int = BLOCK_OFFSE
     return found.filter("mark is null and offset < read.end_offset").select(F.col("read.batch_id").alias("batch_id"), *_PART, "offset", *rest)
 
 
-def trigger_counts(records: DataFrame, triggers: DataFrame, window: str = config.WINDOW_DURATION) -> tuple[DataFrame, DataFrame]:
+def trigger_counts(records: DataFrame, triggers: DataFrame, window: str = config.WINDOW_DURATION, ahead: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(counts, ranges): records per trigger, partition and event-time window, and ``trigger_ranges``.
 
     Records that the counting streams reject have a null window.  ``top`` is the
-    greatest event time of the group with the lowest offset that has it.
+    greatest event time of the group with the lowest offset that has it.  With
+    ``ahead`` the counts are also split by ``is_ahead``: whether the event's time
+    lies more than that after the record was appended.
     """
-    parsed = parse_contract(records, fields=["event_time", "schema_version", "wiki"], text_only=True)
+    parsed = parse_contract(records, ["timestamp"] if ahead else None, fields=["event_time", "schema_version", "wiki"], text_only=True)
     event_ts = F.when(version_ok() & wiki_ok(), parse_event_time(F.col("event_time")))
     # Windowing drops rows without a time, so rejected records get a stand-in first and lose its window again.
-    events = parsed.select(*_PART, "offset", event_ts.alias("event_ts")).withColumn("at", F.coalesce("event_ts", F.timestamp_seconds(F.lit(0))))
+    flag = {"is_ahead": F.coalesce(F.col("event_ts") > F.col("timestamp") + F.expr(f"interval {ahead}"), F.lit(False))} if ahead else {}
+    events = parsed.withColumn("event_ts", event_ts).select(*_PART, "offset", "event_ts", *(c.alias(k) for k, c in flag.items())).withColumn("at", F.coalesce("event_ts", F.timestamp_seconds(F.lit(0))))
     known = {c: F.when(F.col("event_ts").isNotNull(), F.col(c)) for c in ("window_start", "window_end")}
     events = tumbling_window(events, window, "at").withColumns(known).drop("at")
     ranges = trigger_ranges(triggers, records.groupBy(*_PART).agg(F.min("offset").alias("first_offset")))
     top = F.expr(f"cast(unix_millis(event_ts) + {_YEAR_ONE_MILLIS} as decimal(38, 0)) * {_OFFSETS} + ({_OFFSETS - 1} - offset)")
-    counts = with_trigger(events, ranges).groupBy("batch_id", *_PART, "window_start", "window_end").agg(
+    counts = with_trigger(events, ranges).groupBy("batch_id", *_PART, "window_start", "window_end", *flag).agg(
         F.count("*").alias("n"), F.max(top.cast("decimal(38,0)")).alias("top"))
     return counts, ranges
 
@@ -115,3 +118,23 @@ def stream_progress(records: DataFrame, triggers: DataFrame, window: str = confi
     out = marks.join(read, "batch_id", "left").join(spans, "batch_id", "left").fillna(0, ["read_count", "accepted_count", "late_count", "offsets"])
     return out.select("batch_id", "read_count", (F.col("offsets") - F.col("read_count")).alias("lost_count"), "accepted_count",
                       "watermark", "watermark_partition", "watermark_offset", "late_count")
+
+
+def watermark_delays(counts: DataFrame, triggers: DataFrame, minutes: list[int]) -> DataFrame:
+    """What a stream with these triggers would have dropped under each watermark delay of ``minutes``.
+
+    ``counts`` comes from ``trigger_counts``.  Returns delay_minutes, accepted_count,
+    late_edit_count and late_window_count (windows that miss events), also for
+    delays that drop nothing.  An event is late under every delay up to the time by which
+    its window's end lies behind the stream's greatest event time, so one pass serves all delays.
+    """
+    delays = F.array(*map(F.lit, sorted(set(minutes))))
+    known = counts.filter("window_end is not null").join(watermarks(counts, triggers, "0 minutes").select("batch_id", "watermark"), "batch_id")
+    behind = F.floor((F.unix_micros("watermark") - F.unix_micros("window_end")) / F.lit(60_000_000))
+    lost = known.select("window_start", "n", behind.alias("behind")).groupBy("window_start", "behind").agg(F.sum("n").alias("n"))
+    lost = lost.select("window_start", "n", F.explode(F.filter(delays, lambda d: d <= F.col("behind"))).alias("delay_minutes"))
+    lost = lost.groupBy("delay_minutes", "window_start").agg(F.sum("n").alias("n")).groupBy("delay_minutes").agg(
+        F.sum("n").alias("late_edit_count"), F.count("*").alias("late_window_count"))
+    accepted = counts.agg(F.coalesce(F.sum(F.when(F.col("window_end").isNotNull(), F.col("n"))), F.lit(0)).alias("accepted_count"))
+    return (accepted.select(F.explode(delays).alias("delay_minutes"), "accepted_count").join(lost, "delay_minutes", "left")
+            .fillna(0, ["late_edit_count", "late_window_count"]))

@@ -48,6 +48,7 @@ CASES = [
     (topic_jobs.unmapped_wikis, topic_jobs.UNMAPPED_WIKIS_SQL),
     (trigger_jobs.late_events_by_window, trigger_jobs.LATE_EVENTS_BY_WINDOW_SQL),
     (trigger_jobs.stream_progress, trigger_jobs.STREAM_PROGRESS_SQL),
+    (trigger_jobs.watermark_delays, trigger_jobs.WATERMARK_DELAYS_SQL),
     (serving_jobs.metric_reconciliation, serving_jobs.METRIC_RECONCILIATION_SQL),
     (serving_jobs.hourly_wiki_trend, serving_jobs.HOURLY_WIKI_TREND_SQL),
     (stream_jobs.stream_throughput_table, stream_jobs.STREAM_THROUGHPUT_TABLE_SQL),

@@ -63,6 +63,21 @@ def test_matches_a_trace(spark, monkeypatch, seed):
     assert sorted(map(utc, triggers.stream_progress(topic, offsets).collect())) == progress
     got = triggers.late_events_by_window(topic, offsets).select("window_start", "watermark", "late_edit_count").collect()
     assert late and sorted(map(utc, got)) == late
+    delays = triggers.watermark_delays(triggers.trigger_counts(topic, offsets)[0], offsets, [10, 600]).orderBy("delay_minutes").collect()
+    accepted = sum(row[3] for row in progress)
+    assert list(map(tuple, delays)) == [(10, accepted, sum(n for *_, n in late), len({w for w, *_ in late})), (600, accepted, 0, 0)]
+
+
+def test_an_event_from_the_future_is_told_apart(spark):
+    """Made-up records: the first is dated a day ahead, and all later ones are late because of it."""
+    dated = lambda at: bytearray(message(at.strftime("%Y-%m-%dT%H:%M:%SZ")))
+    times = [START + timedelta(days=1), *(START + timedelta(minutes=i) for i in range(4))]
+    topic = spark.createDataFrame([("t", 0, i, dated(at), START + timedelta(minutes=i)) for i, at in enumerate(times)],
+                                  "topic string, partition int, offset long, value binary, timestamp timestamp")
+    offsets = spark.createDataFrame([(i, "t", 0, i + 1) for i in range(5)], "batch_id long, topic string, partition long, end_offset long")
+    counts = triggers.trigger_counts(topic, offsets, ahead="1 hour")[0]
+    assert [tuple(r) for r in triggers.watermark_delays(counts, offsets, [10]).collect()] == [(10, 5, 4, 1)]
+    assert [tuple(r) for r in triggers.watermark_delays(counts.filter("not is_ahead"), offsets, [10]).collect()] == [(10, 4, 0, 0)]
 
 
 def test_no_triggers(spark):
