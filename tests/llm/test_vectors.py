@@ -5,6 +5,7 @@ import pytest
 
 from changefeed.llm import neighbours, vector_groups
 from changefeed.llm.neighbours import nearest_neighbours
+from changefeed.llm.staging import staged
 from changefeed.llm.vector_groups import near_groups
 from tests.conftest import data_dir
 
@@ -52,6 +53,15 @@ def test_groups_match_all_pairs(spark, monkeypatch, block):
     assert sorted(map(tuple, near_groups(spark, spark.createDataFrame(rows, SCHEMA).repartition(3)).collect())) == want
 
 
+def test_blocks_meet_once_and_without_a_shuffle(spark):
+    """Made-up blocks on a line, one apart; the last has vectors of another length."""
+    rows = [(i, 2 if i < 9 else 3, [float(i)], [i + 0.5], b"", b"") for i in range(10)]
+    blocks = staged(spark, spark.createDataFrame(rows, "block long, dims int, low array<double>, high array<double>, rows binary, vectors binary"), "test-blocks")
+    pairs = vector_groups.block_pairs(blocks, 0.6)
+    assert sorted(tuple(sorted((r["a"], r["b"]))) for r in pairs.collect()) == sorted([(i, i) for i in range(10)] + [(i, i + 1) for i in range(8)])
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_small_search_is_exact(spark):
     rows = vectors()
     ids, near = cosines(rows)
