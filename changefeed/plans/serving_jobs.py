@@ -87,7 +87,7 @@ def snapshot_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out = f"{work_dir(spark, 'snapshot_append')}/throughput"
     batches = dense_rank_by_time(_t(spark, tables_dir), "batch_written_at", "batch_id").dropDuplicates()
-    write_partitions(batches, out, ["batch_id"], rebalance=True)
+    write_partitions(batches, out, ["batch_id"], deal=True)
     schema = partitioned(THROUGHPUT_SCHEMA, {"batch_id": T.LongType()})
     return spark.read.schema(schema).parquet(out).select(
         "batch_id", "window_start", "window_end", "edit_count", "bot_edit_count", "batch_written_at")

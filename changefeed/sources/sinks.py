@@ -58,26 +58,42 @@ def stamp_batch(rows: DataFrame, written_at: datetime | str | None = None) -> Da
     return rows.withColumn("batch_written_at", F.lit(written_at).cast("timestamp"))
 
 
-def write_partitions(rows: DataFrame, path: str, partition_cols: list[str], rebalance: bool = False) -> None:
+# Rows per output file of a revision batch; a usual micro-batch is far
+# smaller and gives one file, a backfill batch is spread over several tasks.
+ROWS_PER_FILE = 1_000_000
+
+
+def deal_partitions(rows: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Brings the rows of each partition value together, dealt over all shuffle partitions.
+
+    Writing small partitions takes time per file, not per byte.  Rebalancing
+    goes by bytes and would leave thousands of small files to one task, so the
+    number of tasks is fixed here.  A value with more than ``ROWS_PER_FILE``
+    rows is split over several tasks.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = rows.withColumn("_value", F.xxhash64(*partition_cols))
+    large = (keyed.groupBy("_value").agg(F.ceil(F.count(F.lit(1)) / F.lit(ROWS_PER_FILE)).alias("_pieces"))
+             .where(F.col("_pieces") > 1))
+    piece = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_pieces", F.lit(1)))
+    return (keyed.join(F.broadcast(large), "_value", "left").repartition(tasks, F.col("_value"), piece)
+            .select(*rows.columns))
+
+
+def write_partitions(rows: DataFrame, path: str, partition_cols: list[str], deal: bool = False) -> None:
     """Writes ``rows`` so that each partition value replaces what was there.
 
     Dynamic partition overwrite makes a rewrite of the same partition
     idempotent and leaves every other partition untouched; an empty input
-    writes no file.  With ``rebalance`` the rows of a partition value are first
-    brought together, so that a small one gives one file; a large one is
-    split over several tasks.
+    writes no file.  With ``deal`` the rows are first dealt by partition value
+    (see ``deal_partitions``), so that a small one gives one file.
     """
-    if rebalance:
-        rows = rows.hint("rebalance", *partition_cols)
+    if deal:
+        rows = deal_partitions(rows, partition_cols)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
-# Rows per output file of a revision batch; a usual micro-batch is far
-# smaller and gives one file, a backfill batch is spread over several tasks.
-ROWS_PER_FILE = 1_000_000
-
-
 def append_revision_batch(batch: DataFrame, path: str, run_id: str, batch_id: int,
                           written_at: datetime | str | None = None, files: int = 1,
                           preview=None) -> int:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from changefeed import config
+from changefeed.session import work_dir
+from changefeed.sources import sinks
 from changefeed.sources.topic import kafka_options, topic_stream
 
 
@@ -29,3 +32,20 @@ def test_folder_topic_arguments(spark, sf001):
 
 def test_producer_settings_wait_for_all_replicas():
     assert config.KAFKA_PRODUCER_OPTIONS == {"kafka.acks": "all", "kafka.retries": "10"}
+
+
+def test_many_small_partitions_are_written_by_several_tasks(spark):
+    out = work_dir(spark, "dealt")
+    sinks.write_partitions(spark.range(120).selectExpr("id", "id div 3 as batch_id"), out, ["batch_id"], deal=True)
+    written = spark.read.parquet(out).select("id", "batch_id", F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("task")).collect()
+    assert sorted((r.id, r.batch_id) for r in written) == [(i, i // 3) for i in range(120)]
+    assert len({(r.batch_id, r.task) for r in written}) == 40  # one file a batch
+    assert len({r.task for r in written}) > 1
+
+
+def test_large_partition_is_split_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_FILE", 100)
+    rows = spark.range(1000).selectExpr("id", "if(id < 990, null, id) as batch_id")
+    dealt = sinks.deal_partitions(rows, ["batch_id"])
+    assert dealt.columns == rows.columns and sorted(r.id for r in dealt.collect()) == list(range(1000))
+    assert dealt.where("batch_id is null").select(F.spark_partition_id()).distinct().count() > 1
