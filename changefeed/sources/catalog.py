@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefeed.schemas import REVISION_TABLES
-from changefeed.sources.sinks import stamp_batch
+from changefeed.sources.sinks import deal_partitions, stamp_batch
 
 PARTITION_COLUMNS = ["run_id", "batch_id"]
 
@@ -62,7 +62,7 @@ def append_batch(batch: DataFrame, database: str, table: str, run_id: str, batch
     ordered = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], "run_id",
                           F.col("batch_id").cast("bigint"))
     if batch_id is None:  # one file for each small batch, several for a large one
-        ordered = ordered.hint("rebalance", "batch_id")
+        ordered = deal_partitions(ordered, ["batch_id"])
     ordered.write.insertInto(f"`{database}`.`{table}`", overwrite=True)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.sql import functions as F
+
 from changefeed.operators import revisions as rev
 from changefeed.plans import serving_jobs
 from changefeed.schemas import THROUGHPUT_SCHEMA
@@ -30,6 +32,17 @@ def test_create_twice_and_replace_a_batch(spark):
     assert counts["throughput"] == (2, 2)
 
 
+def test_many_batches_are_written_by_several_tasks(spark):
+    db = "cf_test_" + uuid.uuid4().hex[:8]
+    catalog.create_tables(spark, db, work_dir(spark, "catalog_test"))
+    rows = spark.range(40).select(F.lit(T0).alias("window_start"), F.lit(T0).alias("window_end"), F.col("id").alias("edit_count"),
+                                  F.lit(0).alias("bot_edit_count"), F.col("id").alias("batch_id"))
+    catalog.append_batch(rows, db, "throughput", "run", written_at=T0)
+    written = spark.table(f"{db}.throughput").select("batch_id", F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("task")).collect()
+    assert sorted(r.batch_id for r in written) == list(range(40))
+    assert len({r.task for r in written}) > 1
+
+
 def test_replay_report(spark, sf001):
     got = {r.table_name: r for r in serving_jobs.create_tables(spark, sf001).collect()}
     snap = serving_jobs.snapshot_append(spark, sf001)
